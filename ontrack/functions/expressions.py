@@ -31,7 +31,7 @@ def parse_int(c) -> Column:
 
 def parse_flight_date(c) -> Column:
     """Strict ``yyyy-mm-dd`` text to a date; anything else is null."""
-    return F.try_to_date(_col(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(c), "yyyy-MM-dd")
 
 
 def parse_request_date(c) -> Column:
@@ -45,7 +45,7 @@ def parse_request_date(c) -> Column:
         F.lpad(F.regexp_extract(text, pattern, 2), 2, "0"),
         F.regexp_extract(text, pattern, 3),
     )
-    return F.when(text.rlike(pattern), F.try_to_date(padded, F.lit("MM/dd/yyyy")))
+    return F.when(text.rlike(pattern), F.try_to_date(padded, "MM/dd/yyyy"))
 
 
 def normalize_code(c) -> Column:
