@@ -22,25 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack.functions import sql_quote
+from ontrack.sources.files import list_names, touch
 
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, f"{path.rstrip('/')}/{COMMITS}")
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+    return list_names(spark, f"{path.rstrip('/')}/{COMMITS}")
 
 
 def publish_table(df: DataFrame, path: str, keys: Sequence[str],
@@ -54,8 +46,7 @@ def publish_table(df: DataFrame, path: str, keys: Sequence[str],
     base = path.rstrip("/")
     ordered = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ordered.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(f"{base}/v={version}")
-    fs, marker = _fs(spark, f"{base}/{COMMITS}/{version}")
-    fs.create(marker, False).close()
+    touch(spark, f"{base}/{COMMITS}/{version}")
     return version
 
 
