@@ -1,0 +1,818 @@
+WITH movements AS (
+  SELECT origin AS airport FROM ontime_flights WHERE origin IS NOT NULL
+  UNION ALL
+  SELECT dest AS airport FROM ontime_flights WHERE dest IS NOT NULL
+), traffic AS (
+  SELECT airport, count(*) AS flights FROM movements GROUP BY airport
+), ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY flights DESC, airport DESC) AS INTEGER) AS rank,
+         airport, CAST(flights AS BIGINT) AS flights
+  FROM traffic
+), allvals AS (SELECT 0 AS g, flights AS x FROM ranked),
+wvals AS (
+  SELECT g, CAST(x AS DOUBLE) AS x FROM allvals WHERE x > 0
+), wst AS (
+  SELECT g, count(*) AS n, max(x) AS mx, min(x) AS mn, stddev_pop(ln(x)) AS sd
+  FROM wvals GROUP BY g
+), wu AS (
+  SELECT v.g, v.x, ln(v.x / s.mx) AS u FROM wvals v JOIN wst s ON s.g = v.g
+), wmu AS (
+  SELECT g, avg(u) AS mu FROM wu GROUP BY g
+), k0 AS (
+  SELECT g, CASE WHEN mn < mx AND sd > 0 THEN 1.2 / sd END AS k, false AS done FROM wst
+),
+s1 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k0 p ON p.g = u.g GROUP BY u.g
+), n1 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k0 p LEFT JOIN s1 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k1 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n1
+),
+s2 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k1 p ON p.g = u.g GROUP BY u.g
+), n2 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k1 p LEFT JOIN s2 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k2 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n2
+),
+s3 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k2 p ON p.g = u.g GROUP BY u.g
+), n3 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k2 p LEFT JOIN s3 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k3 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n3
+),
+s4 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k3 p ON p.g = u.g GROUP BY u.g
+), n4 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k3 p LEFT JOIN s4 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k4 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n4
+),
+s5 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k4 p ON p.g = u.g GROUP BY u.g
+), n5 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k4 p LEFT JOIN s5 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k5 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n5
+),
+s6 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k5 p ON p.g = u.g GROUP BY u.g
+), n6 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k5 p LEFT JOIN s6 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k6 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n6
+),
+s7 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k6 p ON p.g = u.g GROUP BY u.g
+), n7 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k6 p LEFT JOIN s7 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k7 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n7
+),
+s8 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k7 p ON p.g = u.g GROUP BY u.g
+), n8 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k7 p LEFT JOIN s8 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k8 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n8
+),
+s9 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k8 p ON p.g = u.g GROUP BY u.g
+), n9 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k8 p LEFT JOIN s9 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k9 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n9
+),
+s10 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k9 p ON p.g = u.g GROUP BY u.g
+), n10 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k9 p LEFT JOIN s10 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k10 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n10
+),
+s11 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k10 p ON p.g = u.g GROUP BY u.g
+), n11 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k10 p LEFT JOIN s11 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k11 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n11
+),
+s12 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k11 p ON p.g = u.g GROUP BY u.g
+), n12 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k11 p LEFT JOIN s12 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k12 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n12
+),
+s13 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k12 p ON p.g = u.g GROUP BY u.g
+), n13 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k12 p LEFT JOIN s13 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k13 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n13
+),
+s14 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k13 p ON p.g = u.g GROUP BY u.g
+), n14 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k13 p LEFT JOIN s14 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k14 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n14
+),
+s15 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k14 p ON p.g = u.g GROUP BY u.g
+), n15 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k14 p LEFT JOIN s15 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k15 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n15
+),
+s16 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k15 p ON p.g = u.g GROUP BY u.g
+), n16 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k15 p LEFT JOIN s16 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k16 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n16
+),
+s17 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k16 p ON p.g = u.g GROUP BY u.g
+), n17 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k16 p LEFT JOIN s17 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k17 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n17
+),
+s18 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k17 p ON p.g = u.g GROUP BY u.g
+), n18 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k17 p LEFT JOIN s18 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k18 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n18
+),
+s19 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k18 p ON p.g = u.g GROUP BY u.g
+), n19 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k18 p LEFT JOIN s19 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k19 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n19
+),
+s20 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k19 p ON p.g = u.g GROUP BY u.g
+), n20 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k19 p LEFT JOIN s20 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k20 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n20
+),
+s21 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k20 p ON p.g = u.g GROUP BY u.g
+), n21 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k20 p LEFT JOIN s21 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k21 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n21
+),
+s22 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k21 p ON p.g = u.g GROUP BY u.g
+), n22 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k21 p LEFT JOIN s22 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k22 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n22
+),
+s23 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k22 p ON p.g = u.g GROUP BY u.g
+), n23 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k22 p LEFT JOIN s23 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k23 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n23
+),
+s24 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k23 p ON p.g = u.g GROUP BY u.g
+), n24 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k23 p LEFT JOIN s24 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k24 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n24
+),
+s25 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k24 p ON p.g = u.g GROUP BY u.g
+), n25 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k24 p LEFT JOIN s25 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k25 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n25
+),
+s26 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k25 p ON p.g = u.g GROUP BY u.g
+), n26 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k25 p LEFT JOIN s26 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k26 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n26
+),
+s27 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k26 p ON p.g = u.g GROUP BY u.g
+), n27 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k26 p LEFT JOIN s27 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k27 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n27
+),
+s28 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k27 p ON p.g = u.g GROUP BY u.g
+), n28 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k27 p LEFT JOIN s28 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k28 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n28
+),
+s29 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k28 p ON p.g = u.g GROUP BY u.g
+), n29 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k28 p LEFT JOIN s29 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k29 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n29
+),
+s30 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k29 p ON p.g = u.g GROUP BY u.g
+), n30 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k29 p LEFT JOIN s30 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k30 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n30
+),
+s31 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k30 p ON p.g = u.g GROUP BY u.g
+), n31 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k30 p LEFT JOIN s31 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k31 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n31
+),
+s32 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k31 p ON p.g = u.g GROUP BY u.g
+), n32 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k31 p LEFT JOIN s32 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k32 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n32
+),
+s33 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k32 p ON p.g = u.g GROUP BY u.g
+), n33 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k32 p LEFT JOIN s33 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k33 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n33
+),
+s34 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k33 p ON p.g = u.g GROUP BY u.g
+), n34 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k33 p LEFT JOIN s34 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k34 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n34
+),
+s35 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k34 p ON p.g = u.g GROUP BY u.g
+), n35 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k34 p LEFT JOIN s35 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k35 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n35
+),
+s36 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k35 p ON p.g = u.g GROUP BY u.g
+), n36 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k35 p LEFT JOIN s36 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k36 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n36
+),
+s37 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k36 p ON p.g = u.g GROUP BY u.g
+), n37 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k36 p LEFT JOIN s37 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k37 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n37
+),
+s38 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k37 p ON p.g = u.g GROUP BY u.g
+), n38 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k37 p LEFT JOIN s38 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k38 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n38
+),
+s39 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k38 p ON p.g = u.g GROUP BY u.g
+), n39 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k38 p LEFT JOIN s39 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k39 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n39
+),
+s40 AS (
+  SELECT u.g, sum(exp(p.k * u.u)) AS s0, sum(u.u * exp(p.k * u.u)) AS s1,
+         sum(u.u * u.u * exp(p.k * u.u)) AS s2
+  FROM wu u JOIN k39 p ON p.g = u.g GROUP BY u.g
+), n40 AS (
+  SELECT p.g, p.k, p.done,
+         p.k - (a.s1 / a.s0 - 1 / p.k - m.mu)
+             / (a.s2 / a.s0 - (a.s1 / a.s0) * (a.s1 / a.s0) + 1 / (p.k * p.k)) AS kn
+  FROM k39 p LEFT JOIN s40 a ON a.g = p.g LEFT JOIN wmu m ON m.g = p.g
+), k40 AS (
+  SELECT g,
+         CASE WHEN k IS NULL OR done THEN k
+              WHEN kn <= 0 THEN k / 2
+              ELSE kn END AS k,
+         CASE WHEN k IS NULL OR done THEN done
+              WHEN kn <= 0 THEN false
+              ELSE abs(kn - k) <= 1e-13 * k END AS done
+  FROM n40
+),
+wlam AS (
+  SELECT s.g, s.n, p.k, s.mx * pow(sum(exp(p.k * u.u)) / s.n, 1 / p.k) AS lam
+  FROM wst s JOIN k40 p ON p.g = s.g JOIN wu u ON u.g = s.g
+  GROUP BY s.g, s.n, p.k, s.mx
+), wsums AS (
+  SELECT l.g, l.n, l.k, l.lam, sum(ln(v.x)) AS slnx,
+         sum(exp(l.k * ln(v.x / l.lam))) AS sw,
+         sum(exp(l.k * ln(v.x / l.lam)) * ln(v.x / l.lam)) AS swv,
+         sum(exp(l.k * ln(v.x / l.lam)) * ln(v.x / l.lam) * ln(v.x / l.lam)) AS swvv
+  FROM wlam l JOIN wvals v ON v.g = l.g
+  GROUP BY l.g, l.n, l.k, l.lam
+), winfo AS (
+  SELECT g, n, k, lam,
+         n * ln(k) - n * k * ln(lam) + (k - 1) * slnx - sw AS loglik,
+         n / (k * k) + swvv AS ikk,
+         n / lam - sw / lam - (k / lam) * swv AS ikl,
+         -(k / (lam * lam)) * (n - (k + 1) * sw) AS ill
+  FROM wsums
+), wfit AS (
+  SELECT g, CAST(n AS BIGINT) AS n, CAST(printf('%.9g', k) AS DOUBLE) AS shape, CAST(printf('%.9g', lam) AS DOUBLE) AS scale,
+         CAST(printf('%.9g', sqrt(ill / (ikk * ill - ikl * ikl))) AS DOUBLE) AS shape_se,
+         CAST(printf('%.9g', sqrt(ikk / (ikk * ill - ikl * ikl))) AS DOUBLE) AS scale_se,
+         CAST(printf('%.9g', loglik) AS DOUBLE) AS loglik
+  FROM winfo
+),
+wks AS (
+  SELECT g, CAST(printf('%.9g', max(greatest(i / n - cdf, cdf - (i - 1) / n))) AS DOUBLE) AS ks_distance
+  FROM (
+    SELECT v.g, f.n, row_number() OVER (PARTITION BY v.g ORDER BY v.x) AS i,
+           1 - exp(-pow(v.x / f.scale, f.shape)) AS cdf
+    FROM wvals v JOIN wfit f ON f.g = v.g)
+  GROUP BY g
+)
+SELECT f.n, f.shape, f.scale, f.shape_se, f.scale_se, f.loglik, k.ks_distance
+FROM wfit f LEFT JOIN wks k ON k.g = f.g
