@@ -35,17 +35,25 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
     return list_names(spark, f"{path.rstrip('/')}/{COMMITS}")
 
 
-def publish_table(df: DataFrame, path: str, keys: Sequence[str],
-                  partitions: int | None = None) -> str:
-    """Full refresh of a keyed lookup table; returns the version written.
-
-    Rows are range-partitioned and sorted by ``keys`` so each file covers a
-    key range and Parquet statistics let a key lookup skip the others."""
+def publish_table(df: DataFrame, path: str, keys: Sequence[str] = (),
+                  partitions: int | None = None, partition_by: Sequence[str] = ()) -> str:
+    """Full refresh of a published table; returns the version written.
+
+    With ``keys`` the rows are range-partitioned and sorted by them, so each
+    file covers a key range and Parquet statistics let a key lookup skip the
+    others.  With ``partition_by`` (for large tables) the rows are written
+    into folders by those columns instead, without a global sort."""
     spark = df.sparkSession
     version = _new_version()
     base = path.rstrip("/")
-    ordered = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    ordered.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(f"{base}/v={version}")
+    target = f"{base}/v={version}"
+    if partition_by:
+        (df.repartition(*partition_by).write.mode("errorifexists")
+         .partitionBy(*partition_by).parquet(target))
+    else:
+        ordered = (df.repartitionByRange(partitions, *keys) if partitions
+                   else df.repartitionByRange(*keys))
+        ordered.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
     touch(spark, f"{base}/{COMMITS}/{version}")
     return version
 
