@@ -1,0 +1,58 @@
+"""Bounded-memory heavy hitters (Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters for the values it sees, folding in
+one Arrow batch at a time: the batch's exact counts are added to the
+counters and, when more than ``k`` remain, the (k+1)-th largest count is
+subtracted from all and non-positive counters are dropped.  A summary of a
+stream of T values undercounts every value by at most T / (k + 1).  Per-task
+summaries are then added with an ordinary grouped sum; the sum of summaries
+undercounts by at most the total T / (k + 1), so the merge needs no further
+pruning and at most (tasks x k) rows cross the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    values = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+    cut = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
+    return {key: c - cut for key, c in counts.items() if c - cut > 0}
+
+
+def _summarise(k: int, value_col: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        total = 0
+        for batch in batches:
+            col = batch[value_col].dropna()
+            total += len(col)
+            for key, c in col.value_counts().items():
+                counts[key] = counts.get(key, 0) + int(c)
+            counts = _reduce(counts, k)
+        yield pd.DataFrame({"value": list(counts.keys()),
+                            "count": np.array(list(counts.values()), dtype=np.int64),
+                            "seen": np.int64(total)})
+    return run
+
+
+def heavy_hitters(values: DataFrame, value_col: str, k: int) -> DataFrame:
+    """Estimated counts ``value, estimate`` of the values that survive the
+    per-task summaries, plus ``total`` (the number of non-null values).
+    Each estimate is at most the true count and at least the true count
+    minus total / (k + 1)."""
+    dtype = values.schema[value_col].dataType.simpleString()
+    summaries = values.select(value_col).mapInPandas(
+        _summarise(k, value_col), f"value {dtype}, count long, seen long")
+    totals = summaries.groupBy().agg(F.sum("seen").alias("total"))
+    merged = summaries.where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.sum("count").alias("estimate"))
+    return merged, totals
