@@ -51,3 +51,41 @@ CLEAN_TEXT_SCHEMA = T.StructType(
 )
 
 INGESTED_COLUMNS = ["archive_id", *CLEAN_VALUE_COLUMNS, "year"]
+
+FLIGHTS_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("flight_date", T.DateType()),
+    T.StructField("flight_num", T.IntegerType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("dest", T.StringType()),
+    T.StructField("unique_carrier", T.StringType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("crs_dep_time", T.IntegerType()),
+    T.StructField("dep_time", T.IntegerType()),
+    T.StructField("dep_delay", T.IntegerType()),
+    T.StructField("dep_delay_minutes", T.IntegerType()),
+    T.StructField("arr_time", T.IntegerType()),
+    T.StructField("arr_delay", T.IntegerType()),
+    T.StructField("arr_delay_minutes", T.IntegerType()),
+    T.StructField("cancelled", T.BooleanType()),
+    T.StructField("diverted", T.BooleanType()),
+    T.StructField("day_of_week", T.IntegerType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
+REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("x", T.StringType()),
+    T.StructField("y", T.StringType()),
+    T.StructField("z", T.StringType()),
+    T.StructField("travel_date", T.StringType()),
+    T.StructField("submitted_at", T.TimestampType()),
+])
+
+ARCHIVES_SCHEMA = T.StructType([
+    T.StructField("archive_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
