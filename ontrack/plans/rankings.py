@@ -297,8 +297,7 @@ def publish_ranking(spark: SparkSession, flights: DataFrame, name: str, n: int =
     table_path = lookup_table_path(spark, name)
     publish_table(ranked, table_path, [*keys, "rank"])
     statements = insert_statements(ranked, store, text_cols, mean_col)
-    write_load_script(statements, store, output_path(spark, "load_scripts", name),
-                      [*keys, "rank"])
+    write_load_script(statements, store, output_path(spark, "load_scripts", name))
     return read_published(spark, table_path)
 
 

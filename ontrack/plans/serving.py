@@ -98,8 +98,7 @@ def run_export_ranking_inserts(spark: SparkSession, tables_dir: str) -> DataFram
     ranked = read_result_tsv(spark, path, CARRIERS_BY_ROUTE_SCHEMA)
     statements = ranking_inserts(ranked)
     script = output_path(spark, "load_scripts", "carriers_by_route_inserts")
-    write_load_script(statements, CARRIERS_BY_ROUTE_STORE, script,
-                      ["origin", "dest", "unique_carrier"])
+    write_load_script(statements, CARRIERS_BY_ROUTE_STORE, script)
     return statements
 
 

@@ -96,19 +96,15 @@ def insert_statements(df: DataFrame, table: str, text_columns: Sequence[str],
     )
 
 
-def write_load_script(statements: DataFrame, table: str, path: str,
-                      order: Sequence[str]) -> None:
+def write_load_script(statements: DataFrame, table: str, path: str) -> None:
     """Write a load script as one text output: the truncate line, then the
-    statements.  A global sort on (section, key) puts the truncate line in
-    the first part file, and the parts are written in parallel."""
+    statements.  ``union`` keeps its inputs' partitions in order, so the
+    one-line truncate partition becomes the first part file and the
+    statements follow in parallel part files, with no sort."""
     spark = statements.sparkSession
-    head = spark.createDataFrame([(0, f"truncate {table};")], "section int, value string")
-    body = statements.select(F.lit(1).alias("section"), *order, F.col("statement").alias("value"))
-    for c in order:
-        head = head.withColumn(c, F.lit(None).cast(body.schema[c].dataType))
-    script = head.select("section", *order, "value").unionByName(body)
-    (script.orderBy("section", *order).select("value")
-     .write.mode("overwrite").text(path))
+    head = spark.createDataFrame([(f"truncate {table};",)], "value string").coalesce(1)
+    body = statements.select(F.col("statement").alias("value"))
+    head.union(body).write.mode("overwrite").text(path)
 
 
 def read_load_script(spark: SparkSession, path: str) -> DataFrame:
