@@ -38,9 +38,10 @@ def _summarise(k: int, value_col: str):
             for key, c in col.value_counts().items():
                 counts[key] = counts.get(key, 0) + int(c)
             counts = _reduce(counts, k)
-        yield pd.DataFrame({"value": list(counts.keys()),
-                            "count": np.array(list(counts.values()), dtype=np.int64),
-                            "seen": np.int64(total)})
+        # The task's value total rides on one extra row with a null value.
+        yield pd.DataFrame({"value": [*counts.keys(), None],
+                            "count": np.array([*counts.values(), 0], dtype=np.int64),
+                            "seen": np.array([0] * len(counts) + [total], dtype=np.int64)})
     return run
 
 
