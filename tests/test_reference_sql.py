@@ -25,9 +25,9 @@ def job_for(name: str):
 BATCH_JOBS = [n for n in reference_sql_names() if job_for(n) is not None]
 
 
-def test_every_sql_file_has_a_job_or_stream():
+def test_every_sql_file_has_a_job():
     for name in reference_sql_names():
-        assert job_for(name) is not None or name.startswith(("streaming_", "stream_")), name
+        assert job_for(name) is not None, name
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
