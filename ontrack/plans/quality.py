@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontrack.functions import hhmm_is_valid, iso_weekday
+from ontrack.operators.broadcast import bounded_broadcast
 from ontrack.operators.dedupe import latest_per_key
 from ontrack.operators.traffic import airport_endpoints
 from ontrack.operators.validity import describe_on_date, validity_segments
@@ -167,8 +168,11 @@ def validate_code_descriptions(flights: DataFrame, airports: DataFrame,
 def flights_with_names(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Each flight with the airport and carrier descriptions valid on its
     flight date."""
-    airport_segs = validity_segments(airports, "airport_id")
-    carrier_segs = validity_segments(carriers, "carrier_id")
+    # Description tables change slowly and stay small: their resolved
+    # segments are broadcast when a count confirms it, so the flights are
+    # never shuffled for the three lookups.
+    airport_segs = bounded_broadcast(validity_segments(airports, "airport_id"))
+    carrier_segs = bounded_broadcast(validity_segments(carriers, "carrier_id"))
     base = flights.select("record_id", "flight_date", "origin", "dest", "unique_carrier")
     out = describe_on_date(base, airport_segs, "origin", "flight_date", "origin_description")
     out = describe_on_date(out, airport_segs, "dest", "flight_date", "dest_description")
