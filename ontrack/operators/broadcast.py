@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontrack.session import ensure_checkpoint_dir
+from ontrack.session import checkpointed
 
 # Largest number of rows shipped whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -15,8 +15,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """Materialise ``df`` once (checkpoint in the shared folder), count it,
     and mark it for broadcast only if it has at most ``max_rows`` rows;
     a larger table is returned unmarked and joins by shuffle instead."""
-    ensure_checkpoint_dir(df.sparkSession)
-    fixed = df.checkpoint()
+    fixed = checkpointed(df)
     if fixed.count() <= max_rows:
         return F.broadcast(fixed)
     return fixed

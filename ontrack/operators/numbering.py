@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontrack.session import ensure_checkpoint_dir
+from ontrack.session import checkpointed
 
 _POS_BITS = 33
 
@@ -30,13 +30,13 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | s
     tagged rows are checkpointed so the ids are fixed; per-(partition, group)
     counts - at most partitions + groups rows - give each partition's offset
     within its group; a broadcast join applies the offsets."""
-    ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
     tagged = (df.orderBy(*keys)
               .withColumn("_id", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_id", _POS_BITS))
               .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
-              .drop("_id")).checkpoint()
+              .drop("_id"))
+    tagged = checkpointed(tagged)
     counts = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"),
                                                   F.min("_pos").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(

@@ -23,7 +23,7 @@ from ontrack.operators.fits import (ks_distance, weibull_cdf, weibull_fit, weibu
 from ontrack.operators.ranking import rank_within
 from ontrack.operators.traffic import airport_traffic
 from ontrack.plans.rankings import airport_traffic_ranked
-from ontrack.session import ensure_checkpoint_dir
+from ontrack.session import checkpointed
 from ontrack.sources.tables import read_flights
 
 HEAD = 100
@@ -32,8 +32,7 @@ BINS = 10
 
 def ranked_traffic(flights: DataFrame) -> DataFrame:
     """``rank, airport, flights`` for all airports, checkpointed."""
-    ensure_checkpoint_dir(flights.sparkSession)
-    return airport_traffic_ranked(flights).checkpoint()
+    return checkpointed(airport_traffic_ranked(flights))
 
 
 def airport_rank_spectrum(ranked: DataFrame, head: int = HEAD) -> DataFrame:
@@ -133,8 +132,7 @@ def weibull_fit_by_carrier(flights: DataFrame) -> DataFrame:
     """A Weibull fit of airport traffic within each carrier's network."""
     traffic = airport_traffic(flights.where(F.col("unique_carrier").isNotNull()),
                               by=["unique_carrier"])
-    ensure_checkpoint_dir(flights.sparkSession)
-    traffic = traffic.checkpoint()
+    traffic = checkpointed(traffic)
     fit = weibull_fit(traffic.select("unique_carrier", F.col("flights").alias("x")),
                       by=["unique_carrier"])
     return fit.select("unique_carrier", F.col("n").alias("n_airports"), "shape", "scale",

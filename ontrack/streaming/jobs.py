@@ -27,7 +27,7 @@ from ontrack.plans.ingest import IngestRun, cleaned_rows, rejected_lines
 from ontrack.plans.trips import TRIP_OPTION_COLUMNS, trip_options
 from ontrack.schema import (ARCHIVES_SCHEMA, FLIGHT_COLUMNS, FLIGHTS_SCHEMA, INGESTED_COLUMNS,
                             NATURAL_KEY, REQUESTS_SCHEMA)
-from ontrack.session import ensure_checkpoint_dir
+from ontrack.session import checkpointed
 from ontrack.streaming.tables import KeyedTable, overwrite_partitions, read_partitioned
 
 
@@ -241,8 +241,6 @@ def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoi
     it touches (however old), and those partitions are replaced.  The merged
     rows are checkpointed before the write so the job never reads the files
     it replaces."""
-    ensure_checkpoint_dir(spark)
-
     def handle(df: DataFrame, bid: int) -> None:
         batch = df.withColumn("year", F.year("flight_date")).withColumn(
             "month", F.month("flight_date"))
@@ -250,7 +248,7 @@ def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoi
         current = read_partitioned(spark, target)
         rows = batch if current is None else batch.unionByName(
             current.join(months, ["year", "month"], "left_semi").select(*batch.columns))
-        merged = latest_per_key(rows, NATURAL_KEY, ["loaded_at", "record_id"]).checkpoint()
+        merged = checkpointed(latest_per_key(rows, NATURAL_KEY, ["loaded_at", "record_id"]))
         overwrite_partitions(merged, target, ["year", "month"])
 
     return _start(flight_stream(spark, landing, files_per_trigger), handle, checkpoint,
