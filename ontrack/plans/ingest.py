@@ -118,7 +118,8 @@ class IngestRun:
 
     def write(self) -> "IngestRun":
         try:
-            (cleaned_rows(self.classified).repartition("year")
+            # Rebalance lets AQE split a large year into evenly sized files.
+            (cleaned_rows(self.classified).hint("rebalance", "year")
              .write.mode("overwrite").partitionBy("year").parquet(self.flights_path))
             rejected_lines(self.classified).write.mode("overwrite").parquet(self.quarantine_path)
             self.status.write.mode("overwrite").parquet(self.status_path)

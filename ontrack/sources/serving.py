@@ -48,7 +48,7 @@ def publish_table(df: DataFrame, path: str, keys: Sequence[str] = (),
     base = path.rstrip("/")
     target = f"{base}/v={version}"
     if partition_by:
-        (df.repartition(*partition_by).write.mode("errorifexists")
+        (df.hint("rebalance", *partition_by).write.mode("errorifexists")
          .partitionBy(*partition_by).parquet(target))
     else:
         ordered = (df.repartitionByRange(partitions, *keys) if partitions

@@ -37,10 +37,12 @@ def years_filter(date_col: str, years: Iterable[int]):
 def write_flights_by_year(flights: DataFrame, path: str, date_col: str = "flight_date") -> None:
     """Store flights partitioned by calendar year, so later reads of chosen
     years open only those folders.  Rows with a null date go to the
-    ``year=__HIVE_DEFAULT_PARTITION__`` folder.  Rows are clustered by year
-    first, so each task writes few files."""
+    ``year=__HIVE_DEFAULT_PARTITION__`` folder.  A rebalance by year keeps
+    each task on few years while AQE splits a large year into evenly sized
+    files; rows are sorted by date inside each file, so date filters can
+    skip row groups."""
     with_year = flights.withColumn("year", F.year(date_col))
-    (with_year.repartition("year", date_col)
+    (with_year.hint("rebalance", "year")
      .sortWithinPartitions("year", date_col)
      .write.mode("overwrite").partitionBy("year").parquet(path))
 

@@ -67,7 +67,7 @@ class KeyedTable:
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``rows``."""
-    (rows.repartition(*partition_by).write.mode("overwrite")
+    (rows.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 

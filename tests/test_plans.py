@@ -43,11 +43,14 @@ def test_per_key_rankings_limit_before_and_after_shuffle(flights):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_trip_search_pushes_date_range_to_scan(spark, flights, small_tables):
-    plan = plan_of(trips.trip_options(flights, read_table(spark, small_tables, "trip_requests")))
-    assert "PushedFilters: [IsNotNull(arr_delay_minutes), Or(" in plan or (
-        "GreaterThanOrEqual(flight_date" in plan)
-    assert "CartesianProduct" not in plan
+def test_trip_leg_scan_pushes_date_range_and_times(spark, flights):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    legs = trips.candidate_legs(trips.restrict_to_years(flights, [2008]))
+    plan = plan_of(legs)
+    assert "GreaterThanOrEqual(flight_date,2008-01-01)" in plan
+    assert "LessThan(flight_date,2009-01-01)" in plan
+    assert "IsNotNull(arr_delay_minutes)" in plan
+    assert plan.count("Scan parquet") == 1
 
 
 def test_flights_of_years_prunes_partitions(spark, small_tables):
