@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Weekday labels by code 1..7; code 1 is Monday (ISO 8601).
 ISO_WEEKDAYS = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
-# Weekday labels by code 1..7 as the original reports print them: code 1 is Sunday.
+# Weekday labels by code 1..7 in the legacy report labelling: code 1 is Sunday.
 LEGACY_WEEKDAYS = ["SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT"]
 # Label for a code outside 1..7 or a missing code.
 INVALID_WEEKDAY = "INV"
