@@ -195,10 +195,11 @@ def start_route_rankings(spark: SparkSession, landing: str, target: str, checkpo
                          trigger_seconds: int = 60) -> StreamingQuery:
     """Destinations-by-origin lookup table kept current: route departure
     delay totals live in the state store; each batch re-ranks only the
-    origins whose routes changed and replaces their lookup partitions whole,
-    so no stale rank survives."""
+    origins whose routes changed and replaces those origins' rows as a
+    whole, so no stale rank survives.  The lookup holds at most ``n`` rows
+    per origin, so each batch commits it as one small new version."""
     routes = KeyedTable(spark, f"{target}/routes", ["origin", "dest"])
-    lookup = f"{target}/lookup"
+    lookup = KeyedTable(spark, f"{target}/lookup", ["origin"])
 
     def handle(df: DataFrame, bid: int) -> None:
         all_routes = routes.upsert(df, bid)
@@ -209,11 +210,10 @@ def start_route_rankings(spark: SparkSession, landing: str, target: str, checkpo
         ranked = top_n_per_group(means, ["origin"],
                                  [F.col("dep_delay_avg").asc(), F.col("dest").asc()], n)
         ranked = ranked.select("origin", "rank", "dest", "dep_delay_avg")
-        empty = changed.join(ranked.select("origin").distinct(), "origin", "left_anti").select(
-            "origin", F.lit(None).cast("int").alias("rank"),
-            F.lit(None).cast("string").alias("dest"),
-            F.lit(None).cast("double").alias("dep_delay_avg"))
-        overwrite_partitions(ranked.unionByName(empty), lookup, ["origin"])
+        previous = lookup.read(before=bid)
+        out = ranked if previous is None else previous.join(
+            changed, "origin", "left_anti").unionByName(ranked)
+        lookup.replace(out.coalesce(1), bid)
 
     flights = flight_stream(spark, landing, files_per_trigger).where(
         F.col("origin").isNotNull() & F.col("dest").isNotNull())
@@ -224,32 +224,37 @@ def start_route_rankings(spark: SparkSession, landing: str, target: str, checkpo
 
 
 def read_route_rankings(spark: SparkSession, target: str) -> DataFrame:
-    df = read_partitioned(spark, f"{target}/lookup")
-    return df.where(F.col("rank").isNotNull()).select(
-        "origin", F.col("rank").cast("int"), "dest", "dep_delay_avg")
+    df = KeyedTable(spark, f"{target}/lookup", ["origin"]).read()
+    return df.select("origin", F.col("rank").cast("int"), "dest", "dep_delay_avg")
 
 
 # ---------------------------------------------------------------- deduplication
 
+KEY_BUCKETS = 16
+
+
 def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         files_per_trigger: int | None = None, available_now: bool = True,
-                        trigger_seconds: int = 60) -> StreamingQuery:
+                        trigger_seconds: int = 60, buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Keep the latest loaded record of every natural key.
 
-    The target is partitioned by flight month.  Each batch is reduced to
-    its latest row per key, merged with the target partitions of the months
-    it touches (however old), and those partitions are replaced.  The merged
-    rows are checkpointed before the write so the job never reads the files
-    it replaces."""
+    The target is partitioned by flight month and by a hash bucket of the
+    natural key.  Each batch is reduced to its latest row per key, merged
+    with the target partitions its keys fall in (however old the month),
+    and only those partitions are replaced, so a late redelivery rewrites a
+    slice of its month, not the month.  The merged rows are checkpointed
+    before the write so the job never reads the files it replaces."""
+    bucket = F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(buckets)).cast("int")
+
     def handle(df: DataFrame, bid: int) -> None:
-        batch = df.withColumn("year", F.year("flight_date")).withColumn(
-            "month", F.month("flight_date"))
-        months = batch.select("year", "month").distinct()
+        batch = (df.withColumn("year", F.year("flight_date"))
+                 .withColumn("month", F.month("flight_date")).withColumn("bucket", bucket))
+        parts = batch.select("year", "month", "bucket").distinct()
         current = read_partitioned(spark, target)
         rows = batch if current is None else batch.unionByName(
-            current.join(months, ["year", "month"], "left_semi").select(*batch.columns))
+            current.join(parts, ["year", "month", "bucket"], "left_semi").select(*batch.columns))
         merged = checkpointed(latest_per_key(rows, NATURAL_KEY, ["loaded_at", "record_id"]))
-        overwrite_partitions(merged, target, ["year", "month"])
+        overwrite_partitions(merged, target, ["year", "month", "bucket"])
 
     return _start(flight_stream(spark, landing, files_per_trigger), handle, checkpoint,
                   available_now, trigger_seconds, mode="append")
