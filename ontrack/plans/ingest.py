@@ -320,10 +320,11 @@ def export_cleaned_text(flights: DataFrame) -> DataFrame:
 def write_cleaned_text(lines: DataFrame, path: str) -> list[str]:
     """Write one text output per month, ``ontime_<year>_<month>.txt``,
     replacing earlier output.  Months are written in one parallel job into
-    ``year=/month=`` folders, which are then renamed."""
+    ``year=/month=`` folders, which are then renamed.  Rows from
+    ``export_cleaned_text`` are already range-partitioned in record order,
+    so each task only sorts its own slice; part files follow record order."""
     spark = lines.sparkSession
-    (lines.repartitionByRange("year", "month", "record_no")
-     .sortWithinPartitions("year", "month", "record_no")
+    (lines.sortWithinPartitions("year", "month", "record_no")
      .select("year", "month", "line").withColumnRenamed("line", "value")
      .write.mode("overwrite").partitionBy("year", "month").text(path))
     fs, root = filesystem(spark, path)
