@@ -91,3 +91,20 @@ def test_upsert_prefers_archive_rows(spark):
     assert merged.where("from_archive").count() == 2
     counts = I.merge_counts(target, source).first()
     assert (counts.inserted_keys, counts.replaced_keys) == (1, 1)
+
+
+def test_landed_zip_files_are_listed_and_ingested(spark, scratch):
+    import os
+    from ontrack.sources.archives import list_archives
+    from tests.archive_builder import archive_rows
+    for archive_id, path, _, content in archive_rows():
+        target = os.path.join(scratch, "landing", path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(content)
+    landed = list_archives(spark, os.path.join(scratch, "landing"),
+                           exclude=["ontime_2008_12_d000.zip"])
+    names = sorted(r.path.rsplit("/", 1)[1] for r in landed.select("path").collect())
+    assert "ontime_2008_12_d000.zip" not in names and len(names) == 5
+    run = I.ingest_archives(spark, landed, f"{scratch}/out")
+    assert run.read_flights().count() == len(EXPECTED_ROWS)
