@@ -65,6 +65,11 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
+def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
+    """The committed result, or an empty one before any batch has committed."""
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its error."""
     query.awaitTermination()
@@ -90,7 +95,8 @@ def start_airport_traffic(spark: SparkSession, landing: str, target: str, checkp
 
 
 def read_airport_traffic(spark: SparkSession, target: str) -> DataFrame:
-    df = KeyedTable(spark, target, ["airport"]).read()
+    df = _or_empty(spark, KeyedTable(spark, target, ["airport"]).read(),
+                   "airport string, flights long")
     return df.select("airport", F.col("flights").cast("long"))
 
 
@@ -112,7 +118,8 @@ def start_top_airports(spark: SparkSession, landing: str, target: str, checkpoin
 
 
 def read_top_airports(spark: SparkSession, target: str) -> DataFrame:
-    df = KeyedTable(spark, f"{target}/top", ["rank"]).read()
+    df = _or_empty(spark, KeyedTable(spark, f"{target}/top", ["rank"]).read(),
+                   "rank int, airport string, flights long")
     return df.select(F.col("rank").cast("int"), "airport", F.col("flights").cast("long"))
 
 
@@ -143,7 +150,9 @@ def start_carrier_delay(spark: SparkSession, landing: str, target: str, checkpoi
 
 
 def read_carrier_delay(spark: SparkSession, target: str) -> DataFrame:
-    df = _mean(KeyedTable(spark, target, ["unique_carrier"]).read())
+    df = _mean(_or_empty(spark, KeyedTable(spark, target, ["unique_carrier"]).read(),
+                         "unique_carrier string, flights long, delay_sum long, "
+                         "delay_count long"))
     return df.select("unique_carrier", F.col("flights").cast("long"), "arrival_delay_avg")
 
 
@@ -181,7 +190,10 @@ def start_monthly_carrier_delay(spark: SparkSession, landing: str, target: str,
 
 
 def read_monthly_carrier_delay(spark: SparkSession, target: str) -> DataFrame:
-    df = KeyedTable(spark, f"{target}/result", ["year", "month", "unique_carrier"]).read()
+    df = _or_empty(spark, KeyedTable(spark, f"{target}/result",
+                                     ["year", "month", "unique_carrier"]).read(),
+                   "year int, month int, unique_carrier string, flights long, "
+                   "arrival_delay_avg double, rank int")
     return df.select(F.col("year").cast("int"), F.col("month").cast("int"), "unique_carrier",
                      F.col("flights").cast("long"), "arrival_delay_avg",
                      F.col("rank").cast("int"))
@@ -224,7 +236,8 @@ def start_route_rankings(spark: SparkSession, landing: str, target: str, checkpo
 
 
 def read_route_rankings(spark: SparkSession, target: str) -> DataFrame:
-    df = KeyedTable(spark, f"{target}/lookup", ["origin"]).read()
+    df = _or_empty(spark, KeyedTable(spark, f"{target}/lookup", ["origin"]).read(),
+                   "origin string, rank int, dest string, dep_delay_avg double")
     return df.select("origin", F.col("rank").cast("int"), "dest", "dep_delay_avg")
 
 
@@ -261,7 +274,10 @@ def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoi
 
 
 def read_flight_dedupe(spark: SparkSession, target: str) -> DataFrame:
-    return read_partitioned(spark, target).select(*FLIGHT_COLUMNS)
+    df = read_partitioned(spark, target)
+    if df is None:
+        return spark.createDataFrame([], FLIGHTS_SCHEMA)
+    return df.select(*FLIGHT_COLUMNS)
 
 
 # ---------------------------------------------------------------- trip answers
@@ -282,7 +298,9 @@ def start_trip_answers(spark: SparkSession, landing: str, flights: DataFrame, ta
 
 
 def read_trip_answers(spark: SparkSession, target: str) -> DataFrame:
-    df = read_partitioned(spark, target)
+    df = _or_empty(spark, read_partitioned(spark, target),
+                   "request_id long, leg int, rank int, flightno int, origin string, "
+                   "dest string, carrier string, date date, dep_time int, delay int")
     return df.select(*TRIP_OPTION_COLUMNS)
 
 
@@ -311,5 +329,11 @@ def start_archive_ingest(spark: SparkSession, landing: str, target: str, checkpo
 
 def read_archive_ingest(spark: SparkSession, target: str) -> DataFrame:
     df = read_partitioned(spark, f"{target}/flights")
+    if df is None:
+        return spark.createDataFrame([], ", ".join(
+            ["archive_id long", "flight_date date", "flight_num int", "origin string",
+             "dest string", "unique_carrier string", "carrier string", "arr_time int",
+             "arr_delay int", "arr_delay_minutes int", "dep_time int", "dep_delay int",
+             "dep_delay_minutes int", "day_of_week int", "year int"]))
     return (df.withColumn("archive_id", F.col("archive_id").cast("long"))
             .withColumn("year", F.col("year").cast("int")).select(*INGESTED_COLUMNS))
