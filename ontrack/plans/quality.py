@@ -15,9 +15,9 @@ from ontrack.operators.traffic import airport_endpoints
 from ontrack.operators.validity import describe_on_date, validity_segments
 from ontrack.schema import FLIGHT_COLUMNS, NATURAL_KEY
 from ontrack.session import output_path
-from ontrack.sources.files import exists, version_tag
+from ontrack.sources.files import version_tag
 from ontrack.sources.tables import (read_flights, read_table, scan_years, table_path,
-                                    write_flights_by_year)
+                                    year_partitioned_flights)
 
 LATE_AFTER_DAYS = 60
 UNTIDY_LENGTH = 120
@@ -231,13 +231,11 @@ def run_flights_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_flights_by_year(spark: SparkSession, tables_dir: str) -> str:
-    """A year-partitioned copy of the flights table, written once per input
-    version (path and modification time) and reused afterwards."""
+    """Path of the year-partitioned flights layout (written once per input
+    version)."""
+    year_partitioned_flights(spark, tables_dir, output_path(spark, "tables", "flights_by_year"))
     src = table_path(tables_dir, "ontime_flights")
-    path = output_path(spark, "tables", "flights_by_year", version_tag(spark, src))
-    if not exists(spark, f"{path}/_SUCCESS"):
-        write_flights_by_year(spark.read.parquet(src), path)
-    return path
+    return output_path(spark, "tables", "flights_by_year", version_tag(spark, src))
 
 
 def flights_of_years(spark: SparkSession, path: str, years: Sequence[int]) -> DataFrame:

@@ -20,7 +20,8 @@ from ontrack.operators.traffic import airport_traffic
 from ontrack.session import output_path
 from ontrack.sources.serving import (insert_statements, publish_table, read_published,
                                      write_load_script)
-from ontrack.sources.tables import read_flights, read_table, years_filter
+from ontrack.sources.tables import (read_flights, read_table, year_partitioned_flights,
+                                    years_filter)
 from ontrack.sources.text import read_result_tsv, write_result_tsv
 
 TOP_AIRPORTS_SCHEMA = "rank int, airport string, flights bigint"
@@ -207,7 +208,13 @@ def run_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_airport_traffic_by_year(spark: SparkSession, tables_dir: str,
                                 years: Sequence[int] | None = None) -> DataFrame:
-    return airport_traffic_by_year(read_flights(spark, tables_dir), years)
+    """Traffic per year; with ``years`` only those year partitions of the
+    year-partitioned flights layout are read."""
+    if years is None:
+        return airport_traffic_by_year(read_flights(spark, tables_dir))
+    flights = year_partitioned_flights(spark, tables_dir,
+                                       output_path(spark, "tables", "flights_by_year"))
+    return airport_traffic_by_year(flights.where(F.col("year").isin(list(years))), years)
 
 
 def run_top_airports_by_carrier(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -55,3 +55,18 @@ def scan_years(spark: SparkSession, path: str, years: Sequence[int]) -> DataFram
     if not years:
         return df.where(F.lit(False))
     return df.where(F.col("year").isin(years))
+
+
+def year_partitioned_flights(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """The flights table in its year-partitioned layout.
+
+    A table that is already stored by year is read as it is; otherwise a
+    copy partitioned by year is written once per input version (path and
+    modification time) under ``out_root`` and reused afterwards, so reads of
+    chosen years open only those folders."""
+    from ontrack.sources.files import exists, version_tag
+    src = table_path(tables_dir, "ontime_flights")
+    path = f"{out_root.rstrip('/')}/{version_tag(spark, src)}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write_flights_by_year(spark.read.parquet(src), path)
+    return spark.read.parquet(path)

@@ -80,3 +80,19 @@ def test_cleaned_text_round_trip(spark, flights, scratch):
         rows_of(flights.select(*CLEAN_VALUE_COLUMNS)))
     per_month = back.groupBy("record_no").count().where("count > 20")
     assert per_month.count() == 0
+
+
+def test_trip_legs_prune_year_folders(spark, small_tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    layout = trips.flights_by_year(spark, small_tables)
+    plan = plan_of(trips.candidate_legs(trips.restrict_to_years(layout, [2008])))
+    assert "PartitionFilters: [isnotnull(year" in plan and "2008" in plan
+
+
+def test_traffic_by_year_reads_only_listed_years(spark, small_tables):
+    got = rankings.run_airport_traffic_by_year(spark, small_tables, years=[2007])
+    assert {r.year for r in got.select("year").distinct().collect()} == {2007}
+    plan = plan_of(got)
+    assert "PartitionFilters" in plan and "year" in plan
+    full = rankings.run_airport_traffic_by_year(spark, small_tables).where("year = 2007")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
