@@ -18,6 +18,7 @@ PLAN_MODULES = ["rankings", "trips", "quality", "distribution", "ingest", "servi
 
 
 def jobs() -> dict:
+    """All ``run_<name>`` jobs of the plan modules by name."""
     found = {}
     for module in PLAN_MODULES:
         mod = importlib.import_module(f"ontrack.plans.{module}")
@@ -28,6 +29,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments and run one job."""
     parser = argparse.ArgumentParser(prog="ontrack", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")

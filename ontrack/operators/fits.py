@@ -106,10 +106,12 @@ WEIBULL_SCHEMA_FIELDS = ["n", "shape", "scale", "shape_se", "scale_se", "loglik"
 
 
 def weibull_cdf(x: Column, shape: Column, scale: Column) -> Column:
+    """Weibull distribution function."""
     return 1 - F.exp(-F.pow(x / scale, shape))
 
 
 def weibull_quantile(p: Column, shape: Column, scale: Column) -> Column:
+    """Weibull quantile function."""
     return scale * F.pow(-F.log(1 - p), 1 / shape)
 
 

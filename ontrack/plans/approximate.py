@@ -55,8 +55,10 @@ def approx_carrier_delay_sampled(flights: DataFrame, fraction: float = SAMPLE_FR
 
 
 def run_approx_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busiest airports estimated in one bounded-memory pass."""
     return approx_top_airports(read_flights(spark, tables_dir))
 
 
 def run_approx_carrier_delay_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier mean arrival delays estimated from a 2% sample of the flights."""
     return approx_carrier_delay_sampled(read_flights(spark, tables_dir))

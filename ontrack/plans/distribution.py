@@ -175,36 +175,45 @@ def popularity_distribution(ranked: DataFrame, head: int = HEAD) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def run_airport_rank_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank/frequency table of the hundred busiest airports with its totals."""
     return airport_rank_spectrum(ranked_traffic(read_flights(spark, tables_dir)))
 
 
 def run_fit_zipf_mandelbrot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best Zipf-Mandelbrot fit (and plain Zipf) of the hundred busiest airports."""
     return fit_zipf_mandelbrot(ranked_traffic(read_flights(spark, tables_dir)))
 
 
 def run_zipf_expected_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed against fitted Zipf-Mandelbrot traffic for each top-hundred airport."""
     return zipf_expected_traffic(ranked_traffic(read_flights(spark, tables_dir)))
 
 
 def run_fit_weibull_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximum-likelihood Weibull fit of all airports' traffic, with errors and KS distance."""
     return fit_weibull_traffic(ranked_traffic(read_flights(spark, tables_dir)))
 
 
 def run_weibull_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport: empirical against fitted Weibull probabilities and quantiles."""
     return weibull_diagnostics(ranked_traffic(read_flights(spark, tables_dir)))
 
 
 def run_weibull_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-width traffic bins with observed and fitted Weibull densities."""
     return weibull_histogram(ranked_traffic(read_flights(spark, tables_dir)))
 
 
 def run_weibull_fit_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Weibull fit of airport traffic within each carrier's network."""
     return weibull_fit_by_carrier(read_flights(spark, tables_dir))
 
 
 def run_zipf_fit_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Zipf-Mandelbrot fit of each flight month's airport traffic."""
     return zipf_fit_by_month(read_flights(spark, tables_dir))
 
 
 def run_popularity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row deciding which law airport popularity follows: Zipf, Zipf-Mandelbrot and Weibull fits."""
     return popularity_distribution(ranked_traffic(read_flights(spark, tables_dir)))

@@ -106,17 +106,21 @@ class IngestRun:
 
     @property
     def flights_path(self) -> str:
+        """Folder of the cleaned, year-partitioned flights."""
         return f"{self.out_dir}/flights"
 
     @property
     def quarantine_path(self) -> str:
+        """Folder of the rejected lines."""
         return f"{self.out_dir}/quarantine"
 
     @property
     def status_path(self) -> str:
+        """Folder of the per-archive status rows."""
         return f"{self.out_dir}/archive_status"
 
     def write(self) -> "IngestRun":
+        """Write flights, quarantine, status and the unreadable-archive report."""
         try:
             # Rebalance lets AQE split a large year into evenly sized files.
             (cleaned_rows(self.classified).hint("rebalance", "year")
@@ -131,13 +135,16 @@ class IngestRun:
         return self
 
     def read_flights(self) -> DataFrame:
+        """The cleaned flight rows written by this run."""
         df = self.spark.read.parquet(self.flights_path)
         return df.select(*INGESTED_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
+        """The rejected lines written by this run."""
         return self.spark.read.parquet(self.quarantine_path)
 
     def read_status(self) -> DataFrame:
+        """Readability and data line count of every opened archive."""
         return self.spark.read.parquet(self.status_path)
 
     def summary(self) -> DataFrame:
@@ -361,27 +368,32 @@ def _run_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def run_archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory of landed archives: period, expected member, readability, exclusion, lines."""
     return archive_manifest(read_table(spark, tables_dir, "monthly_archives"))
 
 
 def run_ingest_monthly_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the landed archives into the year-partitioned flights table (with quarantine)."""
     run = ingest_archives(spark, read_table(spark, tables_dir, "monthly_archives"),
                           _run_dir(spark, tables_dir, "ingest"))
     return run.read_flights()
 
 
 def run_quarantine_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive lines the ingest rejects, with line number and reason."""
     run = ingest_archives(spark, read_table(spark, tables_dir, "monthly_archives"),
                           _run_dir(spark, tables_dir, "ingest"))
     return run.read_quarantine()
 
 
 def run_archive_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every landed archive after an ingest: loaded, excluded or unreadable."""
     return archive_ingest_summary(spark, read_table(spark, tables_dir, "monthly_archives"),
                                   _run_dir(spark, tables_dir, "ingest"))
 
 
 def run_resume_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive ingest that commits archive by archive and resumes after a stop."""
     base = _run_dir(spark, tables_dir, "resumable_ingest")
     return resumable_ingest(spark, read_table(spark, tables_dir, "monthly_archives"),
                             f"{base}/flights", f"{base}/ledger")
@@ -422,6 +434,7 @@ def refresh_origins(merged: DataFrame, touched: DataFrame, table: str, n: int =
 
 
 def read_origin_lookup(spark: SparkSession, table: str) -> DataFrame:
+    """Current rows of the carriers-by-origin lookup table."""
     return (spark.read.parquet(table).where(F.col("rank").isNotNull())
             .select("origin", "rank", "unique_carrier", "dep_delay_avg"))
 

@@ -67,10 +67,12 @@ def late_record_report(flights: DataFrame, late_after_days: int = LATE_AFTER_DAY
 def record_checks(flights: DataFrame) -> dict[str, object]:
     """Row-level checks by name: a column expression true when a row fails."""
     def bad_clamp(delay, minutes):
+        """True when both values are present and the minutes are not the delay clamped at 0."""
         return (F.col(delay).isNotNull() & F.col(minutes).isNotNull()
                 & (F.col(minutes) != F.when(F.col(delay) < 0, 0).otherwise(F.col(delay))))
 
     def bad_time(c):
+        """True when a present clock time is not a valid hhmm."""
         return F.col(c).isNotNull() & ~hhmm_is_valid(c)
 
     return {
@@ -191,10 +193,12 @@ def run_dedupe_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights recorded more than once, with first and last loaded arrival delay."""
     return corrections_audit(read_flights(spark, tables_dir))
 
 
 def run_late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: how long after the flight month its rows were loaded."""
     return late_record_report(read_flights(spark, tables_dir))
 
 
@@ -225,6 +229,7 @@ def run_validate_code_descriptions(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_flights_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight with the airport and carrier names valid on its date."""
     return flights_with_names(read_flights(spark, tables_dir),
                               read_table(spark, tables_dir, "airports"),
                               read_table(spark, tables_dir, "carriers"))
@@ -247,4 +252,5 @@ def flights_of_years(spark: SparkSession, path: str, years: Sequence[int]) -> Da
 
 def run_flights_of_years(spark: SparkSession, tables_dir: str,
                          years: Sequence[int] = (2008,)) -> DataFrame:
+    """The flights of chosen years, reading only those year partitions."""
     return flights_of_years(spark, staged_flights_by_year(spark, tables_dir), years)

@@ -176,11 +176,13 @@ def with_descriptions(df: DataFrame, names: DataFrame, key: str, id_col: str) ->
 
 
 def top_airports_named(flights: DataFrame, airports: DataFrame, n: int = 10) -> DataFrame:
+    """Busiest airports with their current descriptions."""
     return with_descriptions(top_airports(flights, n), airports, "airport", "airport_id").select(
         "rank", "airport", "flights", "description")
 
 
 def top_carriers_named(flights: DataFrame, carriers: DataFrame, n: int = 10) -> DataFrame:
+    """Most punctual carriers with their current names."""
     return with_descriptions(top_carriers(flights, n), carriers, "unique_carrier",
                              "carrier_id").select(
         "rank", "unique_carrier", "arrival_delay_avg", "description")
@@ -218,6 +220,7 @@ def run_airport_traffic_by_year(spark: SparkSession, tables_dir: str,
 
 
 def run_top_airports_by_carrier(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each carrier's ten busiest airports by its own movements."""
     return top_airports_by_carrier(read_flights(spark, tables_dir), n)
 
 
@@ -228,6 +231,7 @@ def run_top_carriers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 
 
 def run_top_carriers_zero_filled(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Most punctual carriers when a missing arrival delay counts as zero."""
     return top_carriers(read_flights(spark, tables_dir), n, missing="zero")
 
 
@@ -238,39 +242,47 @@ def run_top_weekdays(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 
 
 def run_top_weekdays_legacy_labels(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Weekdays by mean arrival delay with legacy labels (1 = SUN)."""
     return top_weekdays(read_flights(spark, tables_dir), n, labels="legacy")
 
 
 def run_carrier_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's mean arrival delay and rank, month by month."""
     return carrier_delay_by_month(read_flights(spark, tables_dir))
 
 
 def run_route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, cancellations and mean delays of every directed route."""
     return route_delay_summary(read_flights(spark, tables_dir))
 
 
 def run_top_airports_named(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Busiest airports with their current descriptions."""
     return top_airports_named(read_flights(spark, tables_dir),
                               read_table(spark, tables_dir, "airports"), n)
 
 
 def run_top_carriers_named(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Most punctual carriers with their current names."""
     return top_carriers_named(read_flights(spark, tables_dir),
                               read_table(spark, tables_dir, "carriers"), n)
 
 
 def run_top_carriers_by_origin_zero_filled(spark: SparkSession, tables_dir: str,
                                            n: int = 10) -> DataFrame:
+    """Per origin, carriers by mean departure delay with missing delays as zero."""
     return top_carriers_by_origin(read_flights(spark, tables_dir), n, missing="zero")
 
 
 def run_top_destinations_by_origin_zero_filled(spark: SparkSession, tables_dir: str,
                                                n: int = 10) -> DataFrame:
+    """Per origin, destinations by mean departure delay with missing delays as zero."""
     return top_destinations_by_origin(read_flights(spark, tables_dir), n, missing="zero")
 
 
 def run_top_carriers_by_route_zero_filled(spark: SparkSession, tables_dir: str,
                                           n: int = 10) -> DataFrame:
+    """Per route, carriers by mean arrival delay with missing delays as zero."""
     return top_carriers_by_route(read_flights(spark, tables_dir), n, missing="zero")
 
 
@@ -290,6 +302,7 @@ PER_KEY_RANKINGS = {
 
 
 def lookup_table_path(spark: SparkSession, name: str) -> str:
+    """Folder of the published lookup table ``name``."""
     return output_path(spark, "lookup", name)
 
 
@@ -309,13 +322,16 @@ def publish_ranking(spark: SparkSession, flights: DataFrame, name: str, n: int =
 
 
 def run_top_carriers_by_origin(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per origin, the ten carriers with the lowest mean departure delay, published for lookup."""
     return publish_ranking(spark, read_flights(spark, tables_dir), "carriers_by_origin", n)
 
 
 def run_top_destinations_by_origin(spark: SparkSession, tables_dir: str,
                                    n: int = 10) -> DataFrame:
+    """Per origin, the ten destinations with the lowest mean departure delay, published for lookup."""
     return publish_ranking(spark, read_flights(spark, tables_dir), "destinations_by_origin", n)
 
 
 def run_top_carriers_by_route(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per route, the ten carriers with the lowest mean arrival delay, published for lookup."""
     return publish_ranking(spark, read_flights(spark, tables_dir), "carriers_by_route", n)

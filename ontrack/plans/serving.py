@@ -70,22 +70,26 @@ def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def run_lookup_carriers_for_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published carriers-by-origin rows for the requested start airports."""
     keys = request_keys(read_table(spark, tables_dir, "trip_requests"), "x", names=("origin",))
     return lookup_batch(_published(spark, tables_dir, "carriers_by_origin"), keys)
 
 
 def run_lookup_destinations_for_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published destinations-by-origin rows for the requested stopovers."""
     keys = request_keys(read_table(spark, tables_dir, "trip_requests"), "y", names=("origin",))
     return lookup_batch(_published(spark, tables_dir, "destinations_by_origin"), keys)
 
 
 def run_lookup_carriers_for_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published carriers-by-route rows for the requested first-leg routes."""
     keys = request_keys(read_table(spark, tables_dir, "trip_requests"), "x", "y",
                         names=("origin", "dest"))
     return lookup_batch(_published(spark, tables_dir, "carriers_by_route"), keys)
 
 
 def run_publish_delay_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh all three per-key lookup tables and their load scripts."""
     return publish_delay_rankings(spark, read_flights(spark, tables_dir))
 
 

@@ -12,8 +12,10 @@ _HERE = Path(__file__).resolve().parent
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL text of query ``name``."""
     return (_HERE / f"{name}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -14,6 +14,7 @@ def filesystem(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 

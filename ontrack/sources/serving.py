@@ -32,6 +32,7 @@ def _new_version() -> str:
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Committed versions of a published table, oldest first."""
     return list_names(spark, f"{path.rstrip('/')}/{COMMITS}")
 
 

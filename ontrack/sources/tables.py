@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of input table ``name``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -19,6 +20,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The historical flights table."""
     return read_table(spark, tables_dir, "ontime_flights")
 
 

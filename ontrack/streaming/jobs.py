@@ -95,6 +95,7 @@ def start_airport_traffic(spark: SparkSession, landing: str, target: str, checkp
 
 
 def read_airport_traffic(spark: SparkSession, target: str) -> DataFrame:
+    """Current movements per airport."""
     df = _or_empty(spark, KeyedTable(spark, target, ["airport"]).read(),
                    "airport string, flights long")
     return df.select("airport", F.col("flights").cast("long"))
@@ -118,6 +119,7 @@ def start_top_airports(spark: SparkSession, landing: str, target: str, checkpoin
 
 
 def read_top_airports(spark: SparkSession, target: str) -> DataFrame:
+    """Current list of the busiest airports."""
     df = _or_empty(spark, KeyedTable(spark, f"{target}/top", ["rank"]).read(),
                    "rank int, airport string, flights long")
     return df.select(F.col("rank").cast("int"), "airport", F.col("flights").cast("long"))
@@ -150,6 +152,7 @@ def start_carrier_delay(spark: SparkSession, landing: str, target: str, checkpoi
 
 
 def read_carrier_delay(spark: SparkSession, target: str) -> DataFrame:
+    """Current rows and mean arrival delay per carrier."""
     df = _mean(_or_empty(spark, KeyedTable(spark, target, ["unique_carrier"]).read(),
                          "unique_carrier string, flights long, delay_sum long, "
                          "delay_count long"))
@@ -190,6 +193,7 @@ def start_monthly_carrier_delay(spark: SparkSession, landing: str, target: str,
 
 
 def read_monthly_carrier_delay(spark: SparkSession, target: str) -> DataFrame:
+    """Current monthly carrier delays with ranks."""
     df = _or_empty(spark, KeyedTable(spark, f"{target}/result",
                                      ["year", "month", "unique_carrier"]).read(),
                    "year int, month int, unique_carrier string, flights long, "
@@ -236,6 +240,7 @@ def start_route_rankings(spark: SparkSession, landing: str, target: str, checkpo
 
 
 def read_route_rankings(spark: SparkSession, target: str) -> DataFrame:
+    """Current destinations-by-origin lookup rows."""
     df = _or_empty(spark, KeyedTable(spark, f"{target}/lookup", ["origin"]).read(),
                    "origin string, rank int, dest string, dep_delay_avg double")
     return df.select("origin", F.col("rank").cast("int"), "dest", "dep_delay_avg")
@@ -274,6 +279,7 @@ def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoi
 
 
 def read_flight_dedupe(spark: SparkSession, target: str) -> DataFrame:
+    """Current latest record of every flight."""
     df = read_partitioned(spark, target)
     if df is None:
         return spark.createDataFrame([], FLIGHTS_SCHEMA)
@@ -298,6 +304,7 @@ def start_trip_answers(spark: SparkSession, landing: str, flights: DataFrame, ta
 
 
 def read_trip_answers(spark: SparkSession, target: str) -> DataFrame:
+    """All trip answers written so far."""
     df = _or_empty(spark, read_partitioned(spark, target),
                    "request_id long, leg int, rank int, flightno int, origin string, "
                    "dest string, carrier string, date date, dep_time int, delay int")
@@ -328,6 +335,7 @@ def start_archive_ingest(spark: SparkSession, landing: str, target: str, checkpo
 
 
 def read_archive_ingest(spark: SparkSession, target: str) -> DataFrame:
+    """Cleaned rows of the archives processed so far."""
     df = read_partitioned(spark, f"{target}/flights")
     if df is None:
         return spark.createDataFrame([], ", ".join(

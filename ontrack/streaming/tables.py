@@ -36,6 +36,7 @@ class KeyedTable:
         self.keys = list(keys)
 
     def versions(self) -> list[str]:
+        """Committed version names, oldest first."""
         return list_names(self.spark, f"{self.path}/{_COMMITS}")
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -72,6 +73,7 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+    """A partitioned table, or None when nothing was written yet."""
     fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return None
@@ -79,5 +81,6 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def touched(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct non-null values of ``cols`` in ``rows``."""
     return rows.select(*cols).where(
         F.lit(True) if not cols else F.col(cols[0]).isNotNull()).distinct()
