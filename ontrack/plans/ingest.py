@@ -375,21 +375,21 @@ def run_archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_ingest_monthly_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the landed archives into the year-partitioned flights table (with quarantine)."""
     run = ingest_archives(spark, read_table(spark, tables_dir, "monthly_archives"),
-                          _run_dir(spark, tables_dir, "ingest"))
+                          _run_dir(spark, tables_dir, "ingest_monthly_archives"))
     return run.read_flights()
 
 
 def run_quarantine_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive lines the ingest rejects, with line number and reason."""
     run = ingest_archives(spark, read_table(spark, tables_dir, "monthly_archives"),
-                          _run_dir(spark, tables_dir, "ingest"))
+                          _run_dir(spark, tables_dir, "quarantine_archive_lines"))
     return run.read_quarantine()
 
 
 def run_archive_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every landed archive after an ingest: loaded, excluded or unreadable."""
     return archive_ingest_summary(spark, read_table(spark, tables_dir, "monthly_archives"),
-                                  _run_dir(spark, tables_dir, "ingest"))
+                                  _run_dir(spark, tables_dir, "archive_ingest_summary"))
 
 
 def run_resume_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def run_export_ranking_inserts(spark: SparkSession, tables_dir: str) -> DataFram
     """Insert statements for the carriers-by-route ranking, written as one
     load script (truncate line first); returns the statements."""
     ranked = top_carriers_by_route(read_flights(spark, tables_dir))
-    path = output_path(spark, "results", "carriers_by_route")
+    path = output_path(spark, "results", "carriers_by_route_for_inserts")
     write_result_tsv(ranked, path)
     ranked = read_result_tsv(spark, path, CARRIERS_BY_ROUTE_SCHEMA)
     statements = ranking_inserts(ranked)
