@@ -7,7 +7,8 @@ WITH k AS (
   FROM ontime_flights
 )
 SELECT flight_date, unique_carrier, flight_num, origin, CAST(count(*) AS BIGINT) AS copies,
-       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       min(loaded_at) AT TIME ZONE 'UTC' AS first_loaded_at,
+       max(loaded_at) AT TIME ZONE 'UTC' AS last_loaded_at,
        max(CASE WHEN first_pick = 1 THEN arr_delay END) AS first_arr_delay,
        max(CASE WHEN last_pick = 1 THEN arr_delay END) AS last_arr_delay,
        count(DISTINCT {'dest': dest, 'dep_time': dep_time, 'dep_delay': dep_delay,
