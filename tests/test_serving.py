@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from ontrack.plans.rankings import top_carriers_by_route
 from ontrack.plans.serving import ROUTE_RESULT_NAMES, ROUTE_RESULT_TYPES, ranking_inserts
