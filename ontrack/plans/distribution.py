@@ -14,6 +14,8 @@ checkpoint folder and every fit step reads that copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +37,16 @@ def ranked_traffic(flights: DataFrame) -> DataFrame:
     return checkpointed(airport_traffic_ranked(flights))
 
 
-def airport_rank_spectrum(ranked: DataFrame, head: int = HEAD) -> DataFrame:
+def airport_rank_spectrum(ranked: DataFrame, head: int = HEAD,
+                          by: Sequence[str] = ()) -> DataFrame:
     """Rank/frequency table of the ``head`` busiest airports: m = rank,
-    vm = flights, with totals V = sum(vm) and N = sum(m * vm) on every row."""
+    vm = flights, with totals V = sum(vm) and N = sum(m * vm) on every row.
+    With ``by`` (for example year and month, ranked within each) there is
+    one table per group."""
     top = ranked.where(F.col("rank") <= head)
-    w = Window.partitionBy(F.lit(0))
+    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
     return top.select(
-        F.col("rank").cast("int").alias("m"), F.col("flights").cast("long").alias("vm"),
+        *by, F.col("rank").cast("int").alias("m"), F.col("flights").cast("long").alias("vm"),
         F.sum("flights").over(w).cast("long").alias("v_total"),
         F.sum(F.col("rank") * F.col("flights")).over(w).cast("long").alias("n_total"))
 

@@ -80,3 +80,13 @@ def test_weibull_errors_and_ks_match_numpy(spark):
     expected = max(np.max(i / n - cdf), np.max(cdf - (i - 1) / n))
     got = ks_distance(df, weibull_fit(df)).first().ks_distance
     assert got == pytest.approx(expected, rel=1e-7)
+
+
+def test_rank_spectrum_per_group(spark):
+    from ontrack.plans.distribution import airport_rank_spectrum
+    ranked = spark.createDataFrame(
+        [("a", 1, "X", 10), ("a", 2, "Y", 5), ("b", 1, "X", 7)],
+        "g string, rank int, airport string, flights long")
+    rows = {(r.g, r.m): r for r in airport_rank_spectrum(ranked, by=["g"]).collect()}
+    assert rows[("a", 1)].v_total == 15 and rows[("a", 2)].n_total == 20
+    assert rows[("b", 1)].v_total == 7 and rows[("b", 1)].n_total == 7

@@ -77,3 +77,19 @@ def test_validity_segments_pick_latest_valid_row(spark):
     got = {r.id: r.name for r in out.collect()}
     assert got == {1: "Old A", 2: "New A", 3: "Old A", 4: "B one", 5: "B two", 6: None,
                    7: None}
+
+
+def test_sampled_carrier_delays_are_close_to_exact(spark):
+    import os
+    from ontrack.plans.approximate import SAMPLE_FRACTION, approx_carrier_delay_sampled
+    from ontrack.plans.rankings import top_carriers
+    flights = read_flights(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    est = {r.unique_carrier: r for r in approx_carrier_delay_sampled(flights).collect()}
+    exact = {r.unique_carrier: r.arrival_delay_avg for r in top_carriers(flights, 100).collect()}
+    values = flights.where("arr_delay_minutes IS NOT NULL AND unique_carrier IS NOT NULL").count()
+    sampled = sum(r.sampled_values for r in est.values())
+    assert SAMPLE_FRACTION >= 0.01 and sampled >= 0.01 * values
+    assert sorted(r.rank for r in est.values()) == list(range(1, len(est) + 1))
+    for carrier, r in est.items():
+        if r.sampled_values >= 500:
+            assert abs(r.arrival_delay_avg - exact[carrier]) < 3.0
