@@ -30,10 +30,19 @@ def _version_name(batch_id: int) -> str:
 
 
 class KeyedTable:
+    """A small keyed result table kept as one committed version per batch.
+
+    Versions this object wrote earlier in the same run are removed once two
+    newer ones exist, so a long-running stream keeps a bounded number of
+    copies; versions from other runs are left alone."""
+
+    KEEP = 2
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self._written: list[str] = []
 
     def versions(self) -> list[str]:
         """Committed version names, oldest first."""
@@ -55,6 +64,20 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(f"{self.path}/v={name}")
         fs, marker = filesystem(self.spark, f"{self.path}/{_COMMITS}/{name}")
         fs.create(marker, True).close()
+        if name not in self._written:
+            self._written.append(name)
+        self._prune()
+
+    def _prune(self) -> None:
+        """Remove this run's versions older than the newest ``KEEP``: the
+        commit marker first, so readers never pick a half-removed version."""
+        newest = set(self.versions()[-self.KEEP:])
+        for name in [v for v in self._written if v not in newest]:
+            fs, marker = filesystem(self.spark, f"{self.path}/{_COMMITS}/{name}")
+            fs.delete(marker, False)
+            data_fs, data = filesystem(self.spark, f"{self.path}/v={name}")
+            data_fs.delete(data, True)
+            self._written.remove(name)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> DataFrame:
         """Merge ``updates`` (absolute values per key) into the previous
