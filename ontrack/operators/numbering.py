@@ -42,8 +42,12 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | s
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = tagged.join(F.broadcast(offsets.select("_part", *groups, "_offset", "_first")),
-                           ["_part", *groups])
+    offsets = offsets.select(F.col("_part").alias("_o_part"),
+                             *[F.col(g).alias(f"_o_{g}") for g in groups], "_offset", "_first")
+    # Group values are matched null-safely, so a null group is numbered too.
+    cond = [F.col("_part") == F.col("_o_part")] + [
+        F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups]
+    numbered = tagged.join(F.broadcast(offsets), cond)
     return numbered.withColumn(
         out_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
-    ).drop("_part", "_pos", "_offset", "_first")
+    ).drop("_part", "_pos", "_offset", "_first", "_o_part", *[f"_o_{g}" for g in groups])

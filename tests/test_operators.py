@@ -18,7 +18,7 @@ from ontrack.sources.tables import read_flights
 
 def test_number_rows_matches_sorted_enumeration(spark):
     rng = random.Random(3)
-    rows = [(rng.choice(["a", "b", "c"]), rng.randint(0, 50), rng.choice([None, "x", "y"]))
+    rows = [(rng.choice(["a", "b", "c", None]), rng.randint(0, 50), rng.choice([None, "x", "y"]))
             for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, v int, s string").repartition(7)
     got = number_rows(df, ["g"], [F.col("v").asc(), F.col("s").asc_nulls_first()], "n").collect()
