@@ -109,10 +109,20 @@ def find_runs(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return edges[:-1][inside], edges[1:][inside]
 
 
+def window_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of which any window's hash can be made: it is the
+    difference of the sums at its ends, times the factor at its start."""
+    up, down = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    values = _BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data)
+    np.cumsum(values * up[:len(data)], out=total[1:])
+    return total, down
+
+
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray,
                 prefixes: tuple[int, ...] = ()) -> np.ndarray:
-    """A 64-bit hash of the bytes of each range; ranges are sorted and equal
-    bytes give equal hashes wherever they stand.  With ``prefixes``, a row for the
+    """A 64-bit hash of the bytes (or code points) of each range; ranges are
+    sorted and equal content gives equal hashes wherever it stands.  With ``prefixes``, a row for the
     whole ranges and one for their first bytes, of each number given."""
     out = np.empty((1 + len(prefixes), len(start)), np.uint64)
     i = 0
@@ -120,9 +130,7 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray,
         base = start[i]
         stop = max(int(np.searchsorted(end, base + SEGMENT_BYTES, side="right")), i + 1)
         top = int(end[i:stop].max())
-        up, down = _power_tables(top - base + 1)
-        total = np.zeros(top - base + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[base:top]] * up[:top - base], out=total[1:])
+        total, down = window_sums(data[base:top])
         a, b = start[i:stop] - base, end[i:stop] - base
         out[0, i:stop] = (total[b] - total[a]) * down[a]
         for row, size in enumerate(prefixes, 1):
@@ -139,6 +147,41 @@ def hash_words(block: Block, kinds: np.ndarray = NOT_SPACE, lower: bool = True)
     return Words(start, end, row, hash_ranges(data, start, end))
 
 
+class Lookup:
+    """Finds many 64-bit keys at once in a fixed set of distinct ones."""
+
+    def __init__(self, keys: np.ndarray):
+        self.bits = max(len(keys).bit_length() + 2, 8)
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        self.keys = np.append(keys.astype(np.uint64), np.uint64(0))
+        rest, slot = np.arange(len(keys)), self._first_slots(self.keys[:-1])
+        while len(rest):
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = rest[free]
+            lost = self.slots[slot] != rest
+            rest, slot = rest[lost], (slot[lost] + 1) & ((1 << self.bits) - 1)
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * _STEP) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key in the set, or -1."""
+        keys = keys.astype(np.uint64, copy=False)
+        slot = self._first_slots(keys)
+        out = self.slots[slot]
+        rest = np.flatnonzero((out >= 0) & (self.keys[out] != keys))
+        while len(rest):
+            slot[rest] = (slot[rest] + 1) & ((1 << self.bits) - 1)
+            out[rest] = self.slots[slot[rest]]
+            rest = rest[(out[rest] >= 0) & (self.keys[out[rest]] != keys[rest])]
+        return out
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(int(size.sum())) + np.repeat(start - (np.cumsum(size) - size), size)
+
+
 def blocks_of(texts: list[str | None]) -> Iterator[Block]:
     """The blocks of a list of texts."""
     return text_blocks(pa.array(texts, pa.string()))
