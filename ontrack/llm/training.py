@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from ontrack.llm.text_arrays import Block, text_blocks
 
+#: Only the most frequent labels, up to this number, are learned.
+MAX_LABELS = 1000
 #: Texts above this size are scored like any other but are not used for fitting.
 MAX_TRAINING_BYTES = 1 << 16
 
@@ -29,9 +31,10 @@ def is_held_out(key: Column, folds: int = 4, held: int = 2) -> Column:
 def balanced_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label (all where there are fewer),
     chosen by a hash of the key, so the same rows are chosen every time."""
-    counts = rows.groupBy(label).agg(F.count("*").alias("_rows"))
+    counts = (rows.groupBy(label).agg(F.count("*").alias("_rows"))
+              .orderBy(F.desc("_rows"), label).limit(MAX_LABELS))
     position = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) / (1 << 30)
-    return (rows.join(counts, label)
+    return (rows.join(F.broadcast(counts), label)
             .where(position < per_label / F.col("_rows")).drop("_rows"))
 
 
@@ -46,8 +49,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str,
              .groupBy("doc_id").agg(F.max(label).alias("label")))
     texts = (documents.where(F.octet_length("text") <= MAX_TRAINING_BYTES)
              .select("doc_id", "text"))
-    sample = (balanced_sample(known, "doc_id", "label", per_label)
-              .join(texts, "doc_id").orderBy("doc_id", "text").toArrow())
+    # The sample's size is bounded by per_label, so its ids can go to every task.
+    chosen = F.broadcast(balanced_sample(known, "doc_id", "label", per_label))
+    sample = texts.join(chosen, "doc_id").orderBy("doc_id", "text").toArrow()
     return sample["text"].to_pylist(), sample["label"].to_numpy().astype(np.int8)
 
 
