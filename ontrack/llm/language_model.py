@@ -28,7 +28,7 @@ from ontrack.llm.training import fold
 FREQUENT_SHARE = 1e-6
 #: Longer words are scored in stretches of this many bytes.
 LONGEST_STRETCH = 128
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 _GROUP_BYTES = 1 << 19
 _LONGEST_PIECE = 16
 

@@ -28,7 +28,7 @@ SEED = 17
 #: A word has up to this many segmentations; its place in the text picks one.
 VARIANTS = 4
 #: Bytes of text whose distinct words are segmented together.
-ENCODED_TOGETHER = 16 << 20
+ENCODED_TOGETHER = 4 << 20
 #: Longer words are segmented one by one.
 LONGEST_TOGETHER = 64
 
