@@ -47,8 +47,8 @@ def train_quality(texts: list[str], labels: np.ndarray, epochs: int = 3, alpha:
         ends = np.searchsorted(rows[order], np.arange(block.rows + 1))
         for i in range(block.rows):
             found, counts = np.unique(buckets[order[ends[i]:ends[i + 1]]], return_counts=True)
-            examples.append((np.append(found, size - 1),
-                             np.append(_SCALE * counts / max(counts.sum(), 1), 1.0)))
+            examples.append((np.append(found, size - 1).astype(np.int32),
+                             np.append(_SCALE * counts / max(counts.sum(), 1), 1).astype(np.float32)))
     z, n = np.zeros(size), np.zeros(size)
     prior = (labels.sum() + 1) / (len(labels) + 2)
 

@@ -182,9 +182,10 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(size.sum())) + np.repeat(start - (np.cumsum(size) - size), size)
 
 
-def blocks_of(texts: list[str | None]) -> Iterator[Block]:
-    """The blocks of a list of texts."""
-    return text_blocks(pa.array(texts, pa.string()))
+def blocks_of(texts: list[str | None], block_bytes: int = 1 << 18) -> Iterator[Block]:
+    """The blocks of a list of texts, small ones to spare the memory of the
+    driver, where training samples are read."""
+    return text_blocks(pa.array(texts, pa.string()), block_bytes)
 
 
 def hash_of(word: str) -> int:

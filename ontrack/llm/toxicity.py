@@ -98,7 +98,7 @@ def label_tokens(features: np.ndarray, row: np.ndarray, labels: np.ndarray) -> n
     among those (nearly) absent from clean texts.  Words that merely stand in many
     copies of one toxic text are not chosen once an insult has explained them."""
     size = 1 << BUCKET_BITS
-    pairs = np.unique(np.tile(row, len(features)) * size + features.ravel())
+    pairs = np.unique(np.concatenate([np.unique(row * size + f) for f in features]))
     pairs = np.stack([pairs // size, pairs % size])
     clean = np.bincount(pairs[1][labels[pairs[0]] == 0], minlength=size)
     texts, found = pairs[:, labels[pairs[0]] == 1]
@@ -134,15 +134,15 @@ def train_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 25,
     left = right - 1
     seen, bias_seen, moves_seen = np.full(len(weights), 1e-6), 1e-6, np.full((2, 2), 1e-6)
     for _ in range(rounds):
-        alone = weights[features].sum(axis=0) + bias
+        alone = sum((weights[f] for f in features), np.full(tokens, bias))
         ahead, behind = forward_backward(alone, chain_start, moves)
         error = truth - _chance(ahead + behind)
         gradient = sum(np.bincount(f, error, len(weights)) for f in features) - 0.01 * weights
         after = alone[right] + behind[right]
-        joint = np.stack([np.full(len(left), moves[0, 0]), moves[0, 1] + after,
-                          ahead[left] + moves[1, 0], ahead[left] + moves[1, 1] + after])
-        joint = np.exp(joint - joint.max(axis=0))
-        expected = (joint / joint.sum(axis=0)).sum(axis=1)
+        joint = [np.full(len(left), moves[0, 0]), moves[0, 1] + after,
+                 ahead[left] + moves[1, 0], ahead[left] + moves[1, 1] + after]
+        total = np.logaddexp(np.logaddexp(joint[0], joint[1]), np.logaddexp(joint[2], joint[3]))
+        expected = np.array([np.exp(j - total).sum() for j in joint])
         pairs = np.bincount(truth[left] * 2 + truth[right], minlength=4)
         moves_gradient = (pairs - expected).reshape(2, 2) - 0.01 * moves
         seen += gradient ** 2
