@@ -1,16 +1,20 @@
 """Command line: run one job over a folder of input tables.
 
     python -m ontrack list
-    python -m ontrack <job> <tables_dir> [--show N] [--out PATH]
+    python -m ontrack <job> <tables_dir> [--n N] [--show N] [--out PATH]
+    python -m ontrack trip <tables_dir> X Y Z DATE
 
 ``<job>`` is the name of a ``run_<job>`` function in ``ontrack.plans``
 (for example ``top_airports`` or ``trip_options``).  The result is printed
-(``--show``, default 20 rows) or written as Parquet to ``--out``."""
+(``--show``, default 20 rows) or written as Parquet to ``--out``.  ``--n`` sets
+the length of a ranking.  ``trip`` lists the options of one two-leg trip: start,
+stopover, end and the month/day/year of the first leg."""
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import sys
 
 PLAN_MODULES = ["rankings", "trips", "quality", "distribution", "ingest", "serving",
@@ -33,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ontrack", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
+    parser.add_argument("trip", nargs="*", help="for 'trip': X Y Z DATE")
+    parser.add_argument("--n", type=int, help="rows to keep in a ranking")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -41,11 +47,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "list":
         print("\n".join(sorted(available)))
         return 0
-    if args.job not in available or not args.tables_dir:
+    if args.job not in [*available, "trip"] or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; try 'list'")
+    if len(args.trip) != (4 if args.job == "trip" else 0):
+        parser.error("'trip' takes X Y Z DATE, other jobs take no arguments after tables_dir")
+    if args.n is not None and "n" not in inspect.signature(available.get(args.job, jobs)).parameters:
+        parser.error(f"{args.job} has no --n")
     from ontrack.session import build_session
     spark = build_session(args.master)
-    result = available[args.job](spark, args.tables_dir)
+    if args.job == "trip":
+        from ontrack.plans.trips import stored_flights, trip_options_for_arguments
+        result = trip_options_for_arguments(stored_flights(spark, args.tables_dir), *args.trip)
+    else:
+        options = {} if args.n is None else {"n": args.n}
+        result = available[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

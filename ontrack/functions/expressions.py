@@ -26,12 +26,14 @@ def parse_int(c) -> Column:
     """Trimmed text to int: ``12.00`` gives 12, ``0706`` gives 706; empty,
     ``NA`` or other text gives null."""
     text = F.trim(_col(c))
-    return text.try_cast("double").try_cast("int")
+    number = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(number, text.try_cast("double").try_cast("int"))
 
 
 def parse_flight_date(c) -> Column:
     """Strict ``yyyy-mm-dd`` text to a date; anything else is null."""
-    return F.try_to_date(_col(c), "yyyy-MM-dd")
+    text = _col(c)
+    return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_request_date(c) -> Column:
@@ -49,8 +51,9 @@ def parse_request_date(c) -> Column:
 
 
 def normalize_code(c) -> Column:
-    """Trim and upper-case a typed airport code; null or empty gives null."""
-    code = F.upper(F.trim(_col(c)))
+    """Upper-case a typed airport code without the white space around it
+    (tabs and line breaks too); null or empty gives null."""
+    code = F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
     return F.when(code != "", code)
 
 

@@ -127,7 +127,7 @@ def _params(spark, rows, key_fields, names):
 
 
 def weibull_fit(values: DataFrame, value_col: str = "x", by: Sequence[str] = (),
-                max_iter: int = 100, tol: float = 1e-13) -> DataFrame:
+                max_iter: int = 100, tol: float = 1e-12) -> DataFrame:
     """Maximum-likelihood shape and scale of a two-parameter Weibull per
     group, with standard errors from the observed information and the
     log-likelihood.
@@ -136,7 +136,8 @@ def weibull_fit(values: DataFrame, value_col: str = "x", by: Sequence[str] = (),
     solves ``S1/S0 - 1/k - mean(u) = 0``; Newton's method starts at
     ``1.2 / stddev(ln x)`` and halves k if a step would leave k <= 0.  The
     scale is ``max x * (S0 / n) ** (1/k)``.  Non-positive values are ignored;
-    fewer than two distinct values give null estimates.  Returns one row per
+    fewer than two distinct values, or a shape that has not settled after
+    ``max_iter`` steps, give null estimates.  Returns one row per
     group: ``n, shape, scale, shape_se, scale_se, loglik``."""
     spark = values.sparkSession
     grouped, keys = _grouped(values.where(F.col(value_col) > 0), by)
@@ -181,7 +182,6 @@ def weibull_fit(values: DataFrame, value_col: str = "x", by: Sequence[str] = (),
                 else:
                     nxt[key] = k_new
             active = nxt
-        shape.update(active)
         params = _params(spark, [(*key, k) for key, k in shape.items()], key_fields, ["_k"])
         summary = _weibull_summary(vals_u, params, keys).collect()
         out_fields = [*key_fields, T.StructField("n", T.LongType()),

@@ -29,7 +29,7 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | s
     ``monotonically_increasing_id`` then encodes (partition, position); the
     tagged rows are checkpointed so the ids are fixed; per-(partition, group)
     counts - at most partitions + groups rows - give each partition's offset
-    within its group; a broadcast join applies the offsets."""
+    within its group; a join applies the offsets."""
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
     tagged = (df.orderBy(*keys)
               .withColumn("_id", F.monotonically_increasing_id())
@@ -47,7 +47,7 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | s
     # Group values are matched null-safely, so a null group is numbered too.
     cond = [F.col("_part") == F.col("_o_part")] + [
         F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups]
-    numbered = tagged.join(F.broadcast(offsets), cond)
+    numbered = tagged.join(offsets, cond)
     return numbered.withColumn(
         out_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
     ).drop("_part", "_pos", "_offset", "_first", "_o_part", *[f"_o_{g}" for g in groups])

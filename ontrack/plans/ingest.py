@@ -28,7 +28,7 @@ from ontrack.plans.rankings import top_carriers_by_origin
 from ontrack.schema import (CLEAN_INT_COLUMNS, CLEAN_VALUE_COLUMNS, FLIGHT_COLUMNS,
                             INGESTED_COLUMNS, NATURAL_KEY)
 from ontrack.session import output_path
-from ontrack.sources.archives import archive_lines, split_archives, with_period
+from ontrack.sources.archives import LINES_SCHEMA, archive_lines, split_archives, with_period
 from ontrack.sources.files import exists, filesystem, version_tag
 from ontrack.sources.serving import publish_table, read_published
 from ontrack.sources.tables import read_flights, read_table, table_path
@@ -136,12 +136,14 @@ class IngestRun:
 
     def read_flights(self) -> DataFrame:
         """The cleaned flight rows written by this run."""
-        df = self.spark.read.parquet(self.flights_path)
+        # The schema is given because a run without a good line writes no file.
+        df = self.spark.read.schema(cleaned_rows(self.classified).schema).parquet(self.flights_path)
         return df.select(*INGESTED_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
         """The rejected lines written by this run."""
-        return self.spark.read.parquet(self.quarantine_path)
+        return self.spark.read.schema(rejected_lines(self.classified).schema).parquet(
+            self.quarantine_path)
 
     def read_status(self) -> DataFrame:
         """Readability and data line count of every opened archive."""
@@ -200,16 +202,17 @@ def archive_ingest_summary(spark: SparkSession, archives: DataFrame, out_dir: st
 # ---------------------------------------------------------------- resumable ingest
 
 def _committed_ids(spark: SparkSession, ledger: str) -> DataFrame | None:
-    if not exists(spark, f"{ledger}/_SUCCESS") and not exists(spark, ledger):
-        return None
-    try:
-        return spark.read.parquet(ledger).select("archive_id")
-    except Exception:
+    """Ids in the ledger, or None before its first entry.  A ledger that is
+    there but cannot be read raises: taking it for an empty one would ingest every
+    archive again."""
+    if not exists(spark, f"{ledger}/_SUCCESS"):
         return None
+    return spark.read.schema("archive_id long, committed_at timestamp").parquet(ledger).select(
+        "archive_id")
 
 
 def resumable_ingest(spark: SparkSession, archives: DataFrame, table: str, ledger: str,
-                     batch_size: int = 8, max_batches: int | None = None) -> DataFrame:
+                     batch_size: int = 1, max_batches: int | None = None) -> DataFrame:
     """Ingest archive by archive with a ledger of committed archive ids.
 
     Pending archives (counted, not in the ledger) are processed in batches
@@ -261,7 +264,8 @@ def read_committed(spark: SparkSession, table: str, ledger: str) -> DataFrame:
             ["archive_id long", "flight_date date"]
             + [f"{c} {'int' if c in CLEAN_INT_COLUMNS else 'string'}"
                for c in CLEAN_VALUE_COLUMNS if c != "flight_date"] + ["year int"]))
-    df = spark.read.parquet(table).withColumn("archive_id", F.col("archive_id").cast("long"))
+    schema = cleaned_rows(classify_lines(spark.createDataFrame([], LINES_SCHEMA))).schema
+    df = spark.read.schema(schema).parquet(table).withColumn("archive_id", F.col("archive_id").cast("long"))
     df = df.withColumn("year", F.col("year").cast("int"))
     return df.join(committed.distinct(), "archive_id", "left_semi").select(*INGESTED_COLUMNS)
 

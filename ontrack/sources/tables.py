@@ -29,10 +29,8 @@ def years_filter(date_col: str, years: Iterable[int]):
     ranges so Parquet min/max statistics can skip row groups."""
     cond = F.lit(False)
     for y in sorted(set(int(v) for v in years)):
-        cond = cond | (
-            (F.col(date_col) >= F.lit(dt.date(y, 1, 1)))
-            & (F.col(date_col) < F.lit(dt.date(y + 1, 1, 1)))
-        )
+        if dt.MINYEAR <= y <= dt.MAXYEAR:
+            cond = cond | F.col(date_col).between(F.lit(dt.date(y, 1, 1)), F.lit(dt.date(y, 12, 31)))
     return cond
 
 

@@ -10,18 +10,24 @@ from ontrack.functions import parse_flight_date, parse_int
 from ontrack.schema import CLEAN_INT_COLUMNS, CLEAN_TEXT_SCHEMA, CLEAN_VALUE_COLUMNS
 
 
+# Codes keep the spaces around them; the CSV reader and writer would trim them.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_result_tsv(df: DataFrame, path: str) -> None:
     """Replace a result folder with headerless tab-separated rows.
 
     Doubles are written in Java's shortest round-trip form, so reading the
     file back gives the same values."""
-    df.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+    df.write.mode("overwrite").option("sep", "\t").option("header", "false")\
+        .options(**_KEEP_SPACES).csv(path)
 
 
 def read_result_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read every part file of a tab-separated result, naming and typing the
     columns from ``schema``."""
-    return spark.read.schema(schema).option("sep", "\t").option("header", "false").csv(path)
+    return (spark.read.schema(schema).option("sep", "\t").option("header", "false")
+            .options(**_KEEP_SPACES).csv(path))
 
 
 def parse_result_lines(lines: DataFrame, names: list[str], types: dict[str, str],

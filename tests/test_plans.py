@@ -48,7 +48,7 @@ def test_trip_leg_scan_pushes_date_range_and_times(spark, flights):
     legs = trips.candidate_legs(trips.restrict_to_years(flights, [2008]))
     plan = plan_of(legs)
     assert "GreaterThanOrEqual(flight_date,2008-01-01)" in plan
-    assert "LessThan(flight_date,2009-01-01)" in plan
+    assert "LessThanOrEqual(flight_date,2008-12-31)" in plan
     assert "IsNotNull(arr_delay_minutes)" in plan
     assert plan.count("Scan parquet") == 1
 
@@ -82,11 +82,12 @@ def test_cleaned_text_round_trip(spark, flights, scratch):
     assert per_month.count() == 0
 
 
-def test_trip_legs_prune_year_folders(spark, small_tables):
+def test_trip_search_pushes_its_dates_to_the_stored_flights(spark, small_tables):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    layout = trips.flights_by_year(spark, small_tables)
-    plan = plan_of(trips.candidate_legs(trips.restrict_to_years(layout, [2008])))
-    assert "PartitionFilters: [isnotnull(year" in plan and "2008" in plan
+    flights = trips.stored_flights(spark, small_tables)
+    assert flights.inputFiles()[0].endswith("ontime_flights.parquet")
+    plan = plan_of(trips.candidate_legs(trips.restrict_to_years(flights, [2008])))
+    assert "GreaterThanOrEqual(flight_date,2008-01-01)" in plan
 
 
 def test_traffic_by_year_reads_only_listed_years(spark, small_tables):
