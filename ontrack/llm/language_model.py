@@ -5,6 +5,10 @@ over all of them, found by a forward recursion in log space.  Piece weights star
 from the vocabulary's own scores and are fitted to the corpus' distinct words;
 words seen in the corpus are also arcs of their own, with discounted counts.
 
+A word's probability is then mixed with how often it follows the word before it in
+the corpus, and with how often the text itself has used it so far.  Both mixtures
+share out exactly what they hold back, so the probabilities of all texts sum to one.
+
 The counts of rare words are far too many for one machine, so they meet the texts
 in a join; only words that make up a fixed share of the corpus are broadcast."""
 
@@ -26,6 +30,11 @@ from ontrack.llm.training import fold
 
 #: Words with at least this share of all tokens are broadcast: a million at most.
 FREQUENT_SHARE = 1e-6
+#: Pairs of such words with at least this share are broadcast: four million at most.
+PAIR_SHARE = 2.5e-7
+PAIR_DISCOUNT = 0.75
+#: The text's own words get up to this weight, half of it after so many words.
+OWN_WEIGHT, OWN_WORDS = 0.2, 100
 #: Longer words are scored in stretches of this many bytes.
 LONGEST_STRETCH = 128
 BLOCK_BYTES = 6 << 20
@@ -224,6 +233,63 @@ class WordModel(NamedTuple):
     counts: np.ndarray
 
 
+class Pairs(NamedTuple):
+    """Frequent pairs of frequent words (see ``pair_codes``): the discounted
+    share each has among what follows its first word, and for every first word
+    the share that is left to the words' own probabilities."""
+
+    codes: np.ndarray
+    shares: np.ndarray
+    left: np.ndarray
+
+
+def pair_codes(at: np.ndarray, row: np.ndarray, rows: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every token of a block the token before it, or -1 if that is rare,
+    and a number for the two, or -1 if either is rare.  ``at`` has each word's place
+    among the ``frequent`` words.  A text's end is a token, which also stands before
+    its start: token i of text r is at ``i + r`` of the result."""
+    tokens = np.full(len(at) + rows, frequent, np.int64)
+    tokens[np.arange(len(at)) + row] = at
+    before = np.concatenate([[frequent], tokens[:-1]])[:len(tokens)]
+    return before, np.where((before >= 0) & (tokens >= 0), before * (frequent + 1) + tokens, -1)
+
+
+def fit_pairs(rows: DataFrame, model: WordModel, text: str = "text") -> Pairs:
+    """The pairs that make up a fixed share of the tokens of the texts that the
+    ``model`` was fitted to."""
+    frequent = len(model.hashes)
+    shared = rows.sparkSession.sparkContext.broadcast(model.hashes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Lookup(shared.value)
+        for batch in batches:
+            for block in text_blocks(batch.column(0), BLOCK_BYTES):
+                words = hash_words(block)
+                _, codes = pair_codes(known.find(words.hash), words.row, block.rows, frequent)
+                codes, counts = np.unique(codes[codes >= 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["pair", "count"])
+
+    found = (rows.select(text).mapInArrow(count, "pair long, count long")
+             .groupBy("pair").agg(F.sum("count").alias("count"))
+             .where(F.col("count") >= max(model.tokens * PAIR_SHARE, 2)).toArrow())
+    codes, first = found["pair"].to_numpy(), found["pair"].to_numpy() // (frequent + 1)
+    times = np.append(model.counts, model.ends).astype(np.float64)
+    shares = (found["count"].to_numpy() - PAIR_DISCOUNT) / times[first]
+    return Pairs(codes, shares, 1 - np.bincount(first, shares, frequent + 1))
+
+
+def own_shares(which: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of a block its place in its text, and the share that
+    the same word has among the words before it."""
+    every = np.arange(len(row))
+    place = every - np.searchsorted(row, row)
+    same = row * (int(which.max(initial=0)) + 1) + which
+    order = np.argsort(same, kind="stable")
+    earlier = np.empty(len(row), np.int64)
+    earlier[order] = every - np.searchsorted(same[order], same[order])
+    return place, earlier / np.maximum(place, 1)
+
+
 def fit_words(words: DataFrame, texts: int, pieces: Pieces) -> WordModel:
     """A model of the counted ``words`` of ``texts`` texts."""
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v"),
@@ -238,13 +304,14 @@ def fit_words(words: DataFrame, texts: int, pieces: Pieces) -> WordModel:
                      frequent["count"].to_numpy())
 
 
-def text_log_probabilities(rows: DataFrame, words: DataFrame, model: WordModel,
+def text_log_probabilities(rows: DataFrame, words: DataFrame, model: WordModel, pairs: Pairs,
                            key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its integer ``key``, ``n_tokens`` (the text's end is one),
     ``n_known`` (tokens seen in training), ``base_score`` (unigrams with half a
     count added) and ``score`` (this model), both log10.  A null text is empty."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast((model, pairs))
     schema = pa.schema([("place", pa.int64()), ("key", pa.int64()), ("hash", pa.int64()), ("letters", pa.float64()),
+                        ("scale", pa.float32()), ("own", pa.float32()),
                         ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
                         ("model", pa.float64())])
     n, v = max(model.tokens, 1), model.distinct
@@ -252,11 +319,12 @@ def text_log_probabilities(rows: DataFrame, words: DataFrame, model: WordModel,
     share = max(model.discount * max(v - 1, 0), 1e-3) / n
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        lattice, known = Lattice(m.pieces), Lookup(m.hashes)
+        m, p = shared.value
+        lattice, known, paired = Lattice(m.pieces), Lookup(m.hashes), Lookup(p.codes)
+        pair_shares, left = np.append(p.shares, 0), np.append(p.left, 1)
         counts = np.append(m.counts, 0).astype(np.float64)
         end_base = np.log10((m.ends + 0.5) / below)
-        end_model = np.log10(max(m.ends, 0.5) / n)
+        end_model = max(m.ends, 0.5) / n
         for batch in batches:
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 here = slice(block.first_row, block.first_row + block.rows)
@@ -266,9 +334,20 @@ def text_log_probabilities(rows: DataFrame, words: DataFrame, model: WordModel,
                 at = known.find(hashes)
                 count = counts[at]
                 base = np.where(at >= 0, np.log10((count + 0.5) / below), 0.0)
-                whole = np.maximum(count - m.discount, 0) / n
-                mixed = np.where(at >= 0, np.logaddexp(np.log(np.maximum(whole, 1e-300)),
-                                                       np.log(share) + letters) / np.log(10), 0.0)
+                alone = np.logaddexp(np.log(np.maximum((count - m.discount) / n, 1e-300)),
+                                     np.log(share) + letters)
+                before, codes = pair_codes(at[which], words.row, block.rows, len(m.hashes))
+                follows, rest = pair_shares[paired.find(codes)], left[before]
+                is_end = np.cumsum(np.bincount(words.row, minlength=block.rows) + 1) - 1
+                ends = np.log10(follows[is_end] + rest[is_end] * end_model)
+                token = np.arange(len(which)) + words.row
+                place_in_text, own = own_shares(which, words.row)
+                weight = OWN_WEIGHT * place_in_text / (place_in_text + OWN_WORDS)
+                scale, own = (1 - weight) * rest[token], weight * own
+                with np.errstate(divide="ignore"):
+                    mixed = np.logaddexp(np.log(own + (1 - weight) * follows[token]),
+                                         np.log(scale) + alone[which]) / np.log(10)
+                mixed[(at < 0)[which]] = 0
                 tokens = np.bincount(words.row, minlength=block.rows)
                 frequent = np.bincount(words.row, (at >= 0)[which], block.rows).astype(np.int64)
                 rare = np.flatnonzero((at < 0)[which])
@@ -280,21 +359,27 @@ def text_log_probabilities(rows: DataFrame, words: DataFrame, model: WordModel,
                     *map(pa.array, (
                     np.concatenate([mix(place.view(np.uint64)), hashes[which[rare]]]).view(np.int64),
                     np.concatenate([np.full(block.rows, np.nan), letters[which[rare]]]),
+                    np.concatenate([np.ones(block.rows), scale[rare]]).astype(np.float32),
+                    np.concatenate([np.zeros(block.rows), own[rare]]).astype(np.float32),
                     np.concatenate([tokens + 1, none.astype(np.int64)]),
                     np.concatenate([frequent + (m.ends > 0), none.astype(np.int64)]),
                     np.concatenate([np.bincount(words.row, base[which], block.rows) + end_base, none]),
-                    np.concatenate([np.bincount(words.row, mixed[which], block.rows) + end_model, none]),
+                    np.concatenate([np.bincount(words.row, mixed, block.rows) + ends, none]),
                 ))], schema=schema)
 
     parts = (rows.select(F.monotonically_increasing_id(), F.col(text), F.col(key))
-             .mapInArrow(score, "place long, key long, hash long, letters double, n_tokens long, "
-                                "n_known long, base double, model double"))
+             .mapInArrow(score, "place long, key long, hash long, letters double, scale float, "
+                                "own float, n_tokens long, n_known long, base double, model double"))
     count = F.coalesce("count", F.lit(0)).cast("double")
     is_word = ~F.isnan("letters")
     whole = F.greatest(count - model.discount, F.lit(1e-300)) / n
     letters = F.col("letters") + float(np.log(share))
     top = F.greatest(F.log(whole), letters)
-    mixed = top + F.log(F.exp(F.log(whole) - top) + F.exp(letters - top))
+    alone = (top + F.log(F.exp(F.log(whole) - top) + F.exp(letters - top))
+             + F.log(F.col("scale").cast("double")))
+    own = F.log(F.greatest(F.col("own").cast("double"), F.lit(1e-300)))
+    mixed = F.when(F.col("own") > 0, F.greatest(alone, own) + F.log1p(F.exp(-F.abs(alone - own)))
+                   ).otherwise(alone)
     return (parts.join(words.select("hash", "count"), "hash", "left")
             .groupBy("place")
             .agg(F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"),
@@ -314,6 +399,6 @@ def run_text_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     training = documents.where(~held_out)
     words = saved(word_counts(training), "words")
     model = fit_words(words, training.count(), initial_pieces(read_vocabulary()))
-    scores = text_log_probabilities(documents, words, model)
+    scores = text_log_probabilities(documents, words, model, fit_pairs(training, model))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
