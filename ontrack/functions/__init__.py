@@ -13,7 +13,6 @@ from ontrack.functions.expressions import (
     parse_flight_date,
     parse_int,
     parse_request_date,
-    round_sig,
     sql_quote,
     weekday_label,
 )

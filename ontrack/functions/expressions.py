@@ -114,14 +114,3 @@ def caption_heading(origin, dest) -> Column:
 def sql_quote(c) -> Column:
     """A string as a single-quoted SQL literal, inner quotes doubled."""
     return F.concat(F.lit("'"), F.replace(_col(c), F.lit("'"), F.lit("''")), F.lit("'"))
-
-
-# Significant digits kept for fitted quantities (logs, powers, iterative
-# estimates), well inside their numerical accuracy.
-FIT_DIGITS = 9
-
-
-def round_sig(c, digits: int = FIT_DIGITS) -> Column:
-    """A double rounded to ``digits`` significant digits; null stays null."""
-    x = _col(c)
-    return F.when(x.isNotNull(), F.format_string(f"%.{digits}g", x).try_cast("double"))

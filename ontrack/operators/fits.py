@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ontrack.functions import round_sig
-
 MAX_SHIFT = 200
 MIN_ZIPF_POINTS = 3
 
@@ -71,7 +69,7 @@ def zipf_mandelbrot_fit(points: DataFrame, rank_col: str = "rank", value_col: st
     enough = F.col("points") >= min_points
 
     def fit(c: Column) -> Column:
-        return F.when(enough, round_sig(c))
+        return F.when(enough, c)
 
     return best.select(
         *by, F.col("points").cast("int").alias("points"),
@@ -95,8 +93,8 @@ def zipf_expected(points: DataFrame, fit: DataFrame, rank_col: str = "rank",
                       F.col("coefficient").alias("_c"))
     joined = pts.join(f, keys, "left")
     expected = F.col("_c") * F.pow(F.col(rank_col) + F.col("_b"), -F.col("_s"))
-    return (joined.withColumn("expected", round_sig(expected))
-            .withColumn("ratio", round_sig(F.col(value_col) / expected))
+    return (joined.withColumn("expected", expected)
+            .withColumn("ratio", F.col(value_col) / expected)
             .drop("_b", "_s", "_c", _ONE))
 
 
@@ -120,21 +118,22 @@ def _key(row, by):
 
 
 def _params(spark, rows, key_fields, names):
-    """A parameter table built on the driver, one row per group.  Its size
-    is the number of groups, so it is broadcast to the tasks."""
+    """A parameter table built on the driver, one row per group.  Spark
+    decides by its size how to join it."""
     schema = T.StructType([*key_fields, *[T.StructField(n, T.DoubleType()) for n in names]])
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def weibull_fit(values: DataFrame, value_col: str = "x", by: Sequence[str] = (),
-                max_iter: int = 100, tol: float = 1e-12) -> DataFrame:
+                max_iter: int = 100, tol: float = 1e-10) -> DataFrame:
     """Maximum-likelihood shape and scale of a two-parameter Weibull per
     group, with standard errors from the observed information and the
     log-likelihood.
 
     With ``u = ln(x / max x)`` and ``S_j = sum(u**j * exp(k*u))``, the shape
     solves ``S1/S0 - 1/k - mean(u) = 0``; Newton's method starts at
-    ``1.2 / stddev(ln x)`` and halves k if a step would leave k <= 0.  The
+    ``1.2 / stddev(ln x)`` and halves k if a step would leave k <= 0.  Each step
+    squares the error, so a step below ``tol`` leaves none that counts.  The
     scale is ``max x * (S0 / n) ** (1/k)``.  Non-positive values are ignored;
     fewer than two distinct values, or a shape that has not settled after
     ``max_iter`` steps, give null estimates.  Returns one row per
@@ -213,9 +212,9 @@ def _weibull_summary(vals_u: DataFrame, params: DataFrame, keys: list[str]) -> D
     i_ll = -(kk / (lam * lam)) * (n - (kk + 1) * F.col("_sw"))
     det = i_kk * i_ll - i_kl * i_kl
     return sums.select(
-        *keys, n.cast("long").alias("n"), round_sig(kk).alias("shape"),
-        round_sig(lam).alias("scale"), round_sig(F.sqrt(i_ll / det)).alias("shape_se"),
-        round_sig(F.sqrt(i_kk / det)).alias("scale_se"), round_sig(loglik).alias("loglik"))
+        *keys, n.cast("long").alias("n"), kk.alias("shape"),
+        lam.alias("scale"), F.sqrt(i_ll / det).alias("shape_se"),
+        F.sqrt(i_kk / det).alias("scale_se"), loglik.alias("loglik"))
 
 
 def ks_distance(values: DataFrame, fit: DataFrame, value_col: str = "x",
@@ -233,4 +232,4 @@ def ks_distance(values: DataFrame, fit: DataFrame, value_col: str = "x",
     i = F.row_number().over(w)
     gaps = joined.select(*keys, F.greatest(i / F.col("n") - cdf, cdf - (i - 1) / F.col("n"))
                          .alias("_gap"))
-    return _ungrouped(gaps.groupBy(*keys).agg(round_sig(F.max("_gap")).alias("ks_distance")))
+    return _ungrouped(gaps.groupBy(*keys).agg(F.max("_gap").alias("ks_distance")))

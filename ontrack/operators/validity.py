@@ -38,9 +38,8 @@ def describe_on_date(facts: DataFrame, segments: DataFrame, code_col: str, date_
                      out_col: str) -> DataFrame:
     """Add the description of ``code_col`` valid on ``date_col``; null when
     none applies.  An equi-join on the code with the date range as a join
-    filter; pass segments marked for broadcast (see ``bounded_broadcast``)
-    to keep the facts unshuffled, otherwise the join sort-merges on the code
-    and AQE splits a hot code."""
+    filter.  Spark broadcasts segments below its size threshold; larger ones
+    are joined by a shuffle on the code, and AQE splits a hot code."""
     s = segments.select(F.col("code").alias(f"_{out_col}_code"),
                         F.col("seg_from").alias(f"_{out_col}_from"),
                         F.col("seg_to").alias(f"_{out_col}_to"),

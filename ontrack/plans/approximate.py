@@ -1,8 +1,7 @@
 """Quick, approximate answers at a fraction of the cost of the exact jobs.
 
-* ``approx_top_airports`` - busiest airports from bounded-memory
-  heavy-hitter summaries: every estimate is within ``error`` x all
-  movements of the true count.
+* ``approx_top_airports`` - busiest airports from a bounded-memory sketch: every
+  estimate is within ``error`` x all movements of the true count.
 * ``approx_carrier_delay_sampled`` - carrier mean arrival delays from a
   uniform random sample of the flights.
 """
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack.operators.ranking import rank_within, top_n
-from ontrack.operators.sketches import heavy_hitters
 from ontrack.operators.traffic import airport_endpoints
 from ontrack.sources.tables import read_flights
 
@@ -27,14 +25,17 @@ SAMPLE_SEED = 20080101
 def approx_top_airports(flights: DataFrame, n: int = 10,
                         error: float = ERROR_SHARE) -> DataFrame:
     """The ``n`` busiest airports by estimated movements, ties by code
-    descending.  Summaries keep ``ceil(1/error)`` counters per task, so each
-    estimate lies within ``error`` x all movements of the truth (below it,
-    never above)."""
-    k = math.ceil(1 / error)
-    estimates, _ = heavy_hitters(airport_endpoints(flights), "airport", k)
-    est = estimates.select(F.col("value").alias("airport"),
-                           F.col("estimate").alias("flights"))
-    return top_n(est, [F.col("flights").desc(), F.col("airport").desc()], n).select(
+    descending.
+
+    Spark's frequent-items sketch with a map of M slots, three quarters of them
+    used, is off by at most 3.5 / M of all values, so ``error`` sets its size.
+    All items it kept are ranked, not only its first ``n``, to order ties."""
+    tracked = max(n, math.ceil(0.75 * 3.5 / error))
+    kept = (airport_endpoints(flights).where(F.col("airport").isNotNull())
+            .agg(F.expr(f"approx_top_k(airport, {tracked}, {tracked})").alias("items"))
+            .select(F.inline("items"))
+            .select(F.col("item").alias("airport"), F.col("count").alias("flights")))
+    return top_n(kept, [F.col("flights").desc(), F.col("airport").desc()], n).select(
         "rank", "airport", "flights")
 
 

@@ -5,7 +5,6 @@ busiest are fitted with Zipf (``flights ~ rank ** -s``) and Zipf-Mandelbrot
 (``flights ~ (rank + b) ** -s``) laws by least squares on logs; the traffic
 of all airports is fitted with a two-parameter Weibull distribution by
 maximum likelihood, with the Kolmogorov-Smirnov distance as fit measure.
-Fitted quantities are reported to 9 significant digits.
 
 The per-airport traffic table is small (one row per airport) but costs a
 full scan of the flights; it is therefore checkpointed once into the shared
@@ -19,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ontrack.functions import round_sig
 from ontrack.operators.fits import (ks_distance, weibull_cdf, weibull_fit, weibull_quantile,
                                     zipf_expected, zipf_mandelbrot_fit)
 from ontrack.operators.ranking import rank_within
@@ -53,10 +51,15 @@ def airport_rank_spectrum(ranked: DataFrame, head: int = HEAD,
 
 def fit_zipf_mandelbrot(ranked: DataFrame, head: int = HEAD) -> DataFrame:
     """Best Zipf-Mandelbrot shift over the top ``head`` ranks, with the plain
-    Zipf values (shift 0) beside it."""
+    Zipf values (shift 0) beside it.  One row, of nulls without flights."""
     fit = zipf_mandelbrot_fit(ranked.where(F.col("rank") <= head))
-    return fit.select("shift", "exponent", "coefficient", "r2", "at_boundary",
-                      "zipf_exponent", "zipf_r2")
+    return _one_row(fit, "shift", "exponent", "coefficient", "r2", "at_boundary",
+                    "zipf_exponent", "zipf_r2")
+
+
+def _one_row(fit: DataFrame, *columns: str) -> DataFrame:
+    """The only row of ``fit``, or a row of nulls where there is none."""
+    return fit.agg(*[F.first(c).alias(c) for c in columns])
 
 
 def zipf_expected_traffic(ranked: DataFrame, head: int = HEAD) -> DataFrame:
@@ -67,18 +70,14 @@ def zipf_expected_traffic(ranked: DataFrame, head: int = HEAD) -> DataFrame:
 
 
 def fit_weibull_traffic(ranked: DataFrame) -> DataFrame:
-    """Weibull fit of all airports' traffic with the KS distance."""
+    """Weibull fit of all airports' traffic with the KS distance.  One row;
+    without flights ``n`` is 0 and the rest null."""
     values = ranked.select(F.col("flights").alias("x"))
     fit = weibull_fit(values)
-    ks = ks_distance(values, fit)
-    return _one_row(fit, ks)
-
-
-def _one_row(fit: DataFrame, ks: DataFrame) -> DataFrame:
-    """Attach the KS distance to a one-row fit without a join."""
-    d = ks.first()
-    return fit.select("n", "shape", "scale", "shape_se", "scale_se", "loglik",
-                      F.lit(d["ks_distance"] if d else None).cast("double").alias("ks_distance"))
+    distance = ks_distance(values, fit).first()
+    row = _one_row(fit, "n", "shape", "scale", "shape_se", "scale_se", "loglik")
+    return row.withColumn("n", F.coalesce("n", F.lit(0))).withColumn(
+        "ks_distance", F.lit(distance["ks_distance"] if distance else None).cast("double"))
 
 
 def weibull_diagnostics(ranked: DataFrame) -> DataFrame:
@@ -93,8 +92,8 @@ def weibull_diagnostics(ranked: DataFrame) -> DataFrame:
     return pos.select(
         "airport", "flights", "i", p.alias("p"),
         (F.count(F.lit(1)).over(at_most) / F.lit(n)).alias("empirical_cdf"),
-        round_sig(weibull_cdf(F.col("flights"), shape, scale)).alias("fitted_cdf"),
-        round_sig(weibull_quantile(p, shape, scale)).alias("fitted_quantile"))
+        weibull_cdf(F.col("flights"), shape, scale).alias("fitted_cdf"),
+        weibull_quantile(p, shape, scale).alias("fitted_quantile"))
 
 
 def weibull_histogram(ranked: DataFrame, bins: int = BINS) -> DataFrame:
@@ -126,9 +125,9 @@ def weibull_histogram(ranked: DataFrame, bins: int = BINS) -> DataFrame:
     out = edges.join(counts, "bin", "left").withColumn(
         "bin_count", F.coalesce("bin_count", F.lit(0)).cast("long"))
     dens = F.when(F.col("width") > 0, F.col("bin_count") / (F.col("n") * F.col("width")))
-    fitted = F.when(F.col("width") > 0, round_sig(
+    fitted = F.when(F.col("width") > 0,
         (weibull_cdf(F.col("upper"), shape, scale) - weibull_cdf(F.col("lower"), shape, scale))
-        / F.col("width")))
+        / F.col("width"))
     return out.select(F.col("bin").cast("int"), "lower", "upper", "bin_count",
                       dens.alias("density"), fitted.alias("fitted_density"))
 

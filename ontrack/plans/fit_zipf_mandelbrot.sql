@@ -26,12 +26,12 @@ shifts AS (
 ), best AS (
   SELECT CAST(points AS INTEGER) AS points,
          CASE WHEN points >= 3 THEN shift END AS shift,
-         CASE WHEN points >= 3 THEN CAST(printf('%.9g', -slope) AS DOUBLE) END AS exponent,
-         CASE WHEN points >= 3 THEN CAST(printf('%.9g', exp(intercept)) AS DOUBLE) END AS coefficient,
-         CASE WHEN points >= 3 THEN CAST(printf('%.9g', r2) AS DOUBLE) END AS r2,
+         CASE WHEN points >= 3 THEN -slope END AS exponent,
+         CASE WHEN points >= 3 THEN exp(intercept) END AS coefficient,
+         CASE WHEN points >= 3 THEN r2 END AS r2,
          CASE WHEN points >= 3 THEN shift = 200 END AS at_boundary,
-         CASE WHEN points >= 3 THEN CAST(printf('%.9g', -zipf_slope) AS DOUBLE) END AS zipf_exponent,
-         CASE WHEN points >= 3 THEN CAST(printf('%.9g', zipf_r2_raw) AS DOUBLE) END AS zipf_r2
+         CASE WHEN points >= 3 THEN -zipf_slope END AS zipf_exponent,
+         CASE WHEN points >= 3 THEN zipf_r2_raw END AS zipf_r2
   FROM scored WHERE pick = 1
 )
 SELECT shift, exponent, coefficient, r2, at_boundary, zipf_exponent, zipf_r2 FROM best

@@ -9,7 +9,6 @@ import random
 from pyspark.sql import functions as F
 
 from ontrack.operators.numbering import number_rows
-from ontrack.operators.sketches import heavy_hitters
 from ontrack.operators.validity import describe_on_date, validity_segments
 from ontrack.plans.approximate import approx_top_airports
 from ontrack.plans.rankings import top_airports
@@ -32,21 +31,6 @@ def test_number_rows_matches_sorted_enumeration(spark):
         assert keys == sorted(keys)
 
 
-def test_heavy_hitters_error_bound(spark):
-    rng = random.Random(5)
-    values = [f"k{int(rng.paretovariate(1.2))}" for _ in range(20000)]
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(4)
-    k = 20
-    estimates, totals = heavy_hitters(df, "v", k)
-    total = totals.first().total
-    truth = collections.Counter(values)
-    assert total == len(values)
-    for r in estimates.collect():
-        assert truth[r.value] - total / (k + 1) <= r.estimate <= truth[r.value]
-    heavy = {v for v, c in truth.items() if c > total / (k + 1)}
-    assert heavy <= {r.value for r in estimates.collect()}
-
-
 def test_approx_top_airports_within_bound(spark, small_tables):
     flights = read_flights(spark, small_tables)
     exact = {r.airport: r.flights for r in top_airports(flights, 400).collect()}

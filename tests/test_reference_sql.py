@@ -1,4 +1,5 @@
-"""Every job that has reference SQL returns exactly the SQL's rows."""
+"""Every job that has reference SQL returns the SQL's rows; numbers that went
+through logarithms may differ by a billionth."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import importlib
 import pytest
 
 from ontrack.plans.sql import reference_sql, reference_sql_names
-from tests.helpers import canon, rows_of
+from tests.helpers import assert_same_rows, rows_of
 
 PLAN_MODULES = ["rankings", "trips", "quality", "distribution", "ingest", "serving",
                 "approximate"]
@@ -36,4 +37,4 @@ def test_job_matches_reference_sql(spark, duck, small_tables, name):
     expected = duck.execute(reference_sql(name)).fetchall()
     columns = [d[0] for d in duck.description]
     assert result.columns == columns
-    assert canon(rows_of(result)) == canon(expected)
+    assert_same_rows(rows_of(result), expected)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from ontrack.operators.broadcast import bounded_broadcast
 from ontrack.sources.tables import scan_years, write_flights_by_year
 from ontrack.sources.text import read_cleaned_text
 from tests.flight_rows import edge_flights
@@ -35,17 +34,3 @@ def test_year_layout_round_trip(spark, scratch):
     want = flights.where("year(flight_date) = 2008")
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(
         map(tuple, want.collect()))
-
-
-def test_broadcast_only_under_the_row_limit(spark):
-    small = spark.range(10)
-    marked = bounded_broadcast(small, max_rows=100)
-    plan = spark.range(1000).join(marked, "id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        unmarked = bounded_broadcast(small, max_rows=5)
-        plan = spark.range(1000).join(unmarked, "id")._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
