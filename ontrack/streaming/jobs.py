@@ -27,8 +27,8 @@ from ontrack.plans.ingest import IngestRun, cleaned_rows, rejected_lines
 from ontrack.plans.trips import TRIP_OPTION_COLUMNS, trip_options
 from ontrack.schema import (ARCHIVES_SCHEMA, FLIGHT_COLUMNS, FLIGHTS_SCHEMA, INGESTED_COLUMNS,
                             NATURAL_KEY, REQUESTS_SCHEMA)
-from ontrack.session import checkpointed
-from ontrack.streaming.tables import KeyedTable, overwrite_partitions, read_partitioned
+from ontrack.streaming.tables import (KeyedTable, SlicedTable, overwrite_partitions,
+                                      read_partitioned)
 
 
 # ---------------------------------------------------------------- sources
@@ -256,23 +256,20 @@ def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoi
                         trigger_seconds: int = 60, buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Keep the latest loaded record of every natural key.
 
-    The target is partitioned by flight month and by a hash bucket of the
-    natural key.  Each batch is reduced to its latest row per key, merged
-    with the target partitions its keys fall in (however old the month),
-    and only those partitions are replaced, so a late redelivery rewrites a
-    slice of its month, not the month.  The merged rows are checkpointed
-    before the write so the job never reads the files it replaces."""
-    bucket = F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(buckets)).cast("int")
+    A slice of the target is a flight month and a hash bucket of the natural
+    key.  Each batch is merged with the slices its keys fall in (however old
+    the month), and only those are replaced, so a late redelivery rewrites a
+    slice of its month, not the month."""
+    table = SlicedTable(spark, target)
+    bucket = F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(buckets)).cast("string")
+    month = F.coalesce(F.date_format("flight_date", "yyyyMM"), F.lit("none"))
 
     def handle(df: DataFrame, bid: int) -> None:
-        batch = (df.withColumn("year", F.year("flight_date"))
-                 .withColumn("month", F.month("flight_date")).withColumn("bucket", bucket))
-        parts = batch.select("year", "month", "bucket").distinct()
-        current = read_partitioned(spark, target)
+        batch = df.withColumn("slice", F.concat(F.lit("month-"), month, F.lit("-bucket-"), bucket))
+        current = table.read(before=bid)
         rows = batch if current is None else batch.unionByName(
-            current.join(parts, ["year", "month", "bucket"], "left_semi").select(*batch.columns))
-        merged = checkpointed(latest_per_key(rows, NATURAL_KEY, ["loaded_at", "record_id"]))
-        overwrite_partitions(merged, target, ["year", "month", "bucket"])
+            current.join(batch.select("slice").distinct(), "slice", "left_semi"))
+        table.replace(latest_per_key(rows, NATURAL_KEY, ["loaded_at", "record_id"]), bid)
 
     return _start(flight_stream(spark, landing, files_per_trigger), handle, checkpoint,
                   available_now, trigger_seconds, mode="append")
@@ -280,7 +277,7 @@ def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoi
 
 def read_flight_dedupe(spark: SparkSession, target: str) -> DataFrame:
     """Current latest record of every flight."""
-    df = read_partitioned(spark, target)
+    df = SlicedTable(spark, target).read()
     if df is None:
         return spark.createDataFrame([], FLIGHTS_SCHEMA)
     return df.select(*FLIGHT_COLUMNS)

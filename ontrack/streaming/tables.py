@@ -8,13 +8,15 @@ idempotent per batch id:
   batch's rows into the newest version written by an earlier batch and
   writes version ``batch_id``; replaying a batch rewrites the same version
   from the same inputs.  Readers take the newest committed version.
-* partition overwrites - large tables are partitioned, and a batch rewrites
-  only the partitions it touches (dynamic partition overwrite), so a replay
-  replaces rather than appends.
+* ``SlicedTable`` - a large table of which a batch replaces only some slices,
+  each merged with what earlier batches left there.
+* partition overwrites - partitions that belong to one batch or one archive
+  alone are overwritten, so a replay replaces rather than appends.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +61,11 @@ class KeyedTable:
         return self.spark.read.parquet(f"{self.path}/v={names[-1]}")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Write ``rows`` as version ``batch_id`` and commit it."""
+        """Write ``rows`` as version ``batch_id`` and commit it.  A batch that is
+        replayed after its commit changes nothing, so readers keep their files."""
         name = _version_name(batch_id)
+        if name in self.versions():
+            return
         rows.write.mode("overwrite").parquet(f"{self.path}/v={name}")
         fs, marker = filesystem(self.spark, f"{self.path}/{_COMMITS}/{name}")
         fs.create(marker, True).close()
@@ -89,6 +94,39 @@ class KeyedTable:
         return self.read()
 
 
+class SlicedTable:
+    """A large table of which each batch replaces whole slices.
+
+    Rows have a text column ``slice``.  A batch writes its slices into a folder
+    of its own; then one small keyed table, committed at once, says which folder
+    holds each slice.  Nothing is replaced in place, so a stop at any point loses
+    no row, and the files of replaced slices stay for readers that are still open."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.current = KeyedTable(spark, f"{self.path}/current", ["slice"])
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The rows of all slices (as they were before batch ``before``), or None."""
+        current = self.current.read(before)
+        if current is None:
+            return None
+        rows = self.spark.read.parquet(f"{self.path}/rows")
+        return rows.join(current, ["written", "slice"], "left_semi").drop("written")
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace exactly the slices present in ``rows``."""
+        written = f"{_version_name(batch_id)}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/rows/written={written}"
+        rows.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+        slices = [name.removeprefix("slice=") for name in list_names(self.spark, folder)
+                  if name.startswith("slice=")]
+        if slices:
+            self.current.upsert(self.spark.createDataFrame(
+                [(s, written) for s in slices], "slice string, written string"), batch_id)
+
+
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``rows``."""
     (rows.hint("rebalance", *partition_by).write.mode("overwrite")
