@@ -30,7 +30,7 @@ from ontrack.schema import (CLEAN_INT_COLUMNS, CLEAN_VALUE_COLUMNS, FLIGHT_COLUM
 from ontrack.session import output_path
 from ontrack.sources.archives import LINES_SCHEMA, archive_lines, split_archives, with_period
 from ontrack.sources.files import exists, filesystem, version_tag
-from ontrack.sources.serving import publish_table, read_published
+from ontrack.sources.serving import committed_versions, publish_table, read_published
 from ontrack.sources.tables import read_flights, read_table, table_path
 from ontrack.sources.text import cleaned_line, read_cleaned_text
 
@@ -212,7 +212,7 @@ def _committed_ids(spark: SparkSession, ledger: str) -> DataFrame | None:
 
 
 def resumable_ingest(spark: SparkSession, archives: DataFrame, table: str, ledger: str,
-                     batch_size: int = 1, max_batches: int | None = None) -> DataFrame:
+                     batch_size: int = 1) -> DataFrame:
     """Ingest archive by archive with a ledger of committed archive ids.
 
     Pending archives (counted, not in the ledger) are processed in batches
@@ -220,8 +220,7 @@ def resumable_ingest(spark: SparkSession, archives: DataFrame, table: str, ledge
     partitions with dynamic partition overwrite, then its ids are appended to
     the ledger.  A stop before the ledger append leaves the batch pending:
     the next run rewrites those archives' partitions from the start.  A run
-    with nothing pending writes nothing.  ``max_batches`` bounds the work of
-    one run.  Returns the committed rows."""
+    with nothing pending writes nothing.  Returns the committed rows."""
     meta = with_period(archives)
     counted = meta.where(~F.col("excluded"))
     committed = _committed_ids(spark, ledger)
@@ -229,8 +228,6 @@ def resumable_ingest(spark: SparkSession, archives: DataFrame, table: str, ledge
     ids = [r.archive_id for r in pending.select("archive_id", "modified_at")
            .orderBy("modified_at", "archive_id").collect()]
     batches = [ids[i:i + batch_size] for i in range(0, len(ids), batch_size)]
-    if max_batches is not None:
-        batches = batches[:max_batches]
     for batch in batches:
         todo = counted.where(F.col("archive_id").isin(batch))
         rows = archive_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
@@ -420,47 +417,35 @@ def run_upsert_archive_corrections(spark: SparkSession, tables_dir: str) -> Data
     return read_published(spark, path).select(*CLEAN_VALUE_COLUMNS, "year", "from_archive")
 
 
-def refresh_origins(merged: DataFrame, touched: DataFrame, table: str, n: int = 10) -> None:
-    """Rewrite the carriers-by-origin lookup rows of the ``touched`` origins
-    only.  The table is partitioned by origin and written with dynamic
-    partition overwrite, so untouched origins are not rewritten and a failed
-    run leaves every origin at its old or its new ranking.  An origin whose
-    ranking became empty gets a marker row with a null rank."""
-    subset = merged.join(touched, "origin", "left_semi")
-    ranked = top_carriers_by_origin(subset, n)
-    empty = touched.join(ranked.select("origin").distinct(), "origin", "left_anti")
-    markers = empty.select("origin", F.lit(None).cast("int").alias("rank"),
-                           F.lit(None).cast("string").alias("unique_carrier"),
-                           F.lit(None).cast("double").alias("dep_delay_avg"))
-    (ranked.unionByName(markers).repartition("origin").sortWithinPartitions("origin", "rank")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("origin").parquet(table))
-
-
-def read_origin_lookup(spark: SparkSession, table: str) -> DataFrame:
-    """Current rows of the carriers-by-origin lookup table."""
-    return (spark.read.parquet(table).where(F.col("rank").isNotNull())
-            .select("origin", "rank", "unique_carrier", "dep_delay_avg"))
+def refresh_origins(flights: DataFrame, touched: DataFrame, table: str, n: int = 10) -> None:
+    """Publish the carriers-by-origin lookup table with the ``touched`` origins
+    ranked anew and all others as they were.  ``flights`` holds all flights of
+    the touched origins and no others.  The table has at most ``n`` rows an
+    origin, so it is written whole as one new version: readers see the old or
+    the new ranking of every origin, also if the run stops half way."""
+    spark = flights.sparkSession
+    kept = read_published(spark, table).join(touched, "origin", "left_anti")
+    publish_table(kept.unionByName(top_carriers_by_origin(flights, n)), table, ["origin", "rank"])
 
 
 def run_refresh_rankings_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the ranking of the current flights once, merge the archive
-    corrections, then rewrite only the origins the merge touched."""
+    corrections, then rank only the origins that the merge touched."""
     flights = read_flights(spark, tables_dir)
     source = archive_source_rows(spark, read_table(spark, tables_dir, "monthly_archives"))
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    table = f"{_run_dir(spark, tables_dir, 'refresh_lookup')}/carriers_by_origin"
+    table = f"{_run_dir(spark, tables_dir, 'refreshed_lookup')}/carriers_by_origin"
     try:
-        if not exists(spark, f"{table}/_SUCCESS"):
+        if not committed_versions(spark, table):
             before = latest_per_key(flights, NATURAL_KEY, ["loaded_at", "record_id"])
-            refresh_origins(before, before.select("origin").where(F.col("origin").isNotNull())
-                            .distinct(), table)
-        merged = upsert_corrections(flights, source)
+            publish_table(top_carriers_by_origin(before), table, ["origin", "rank"])
         touched = source.select("origin").where(F.col("origin").isNotNull()).distinct()
+        # The origin is part of the key, so no other origin's flights can be replaced.
+        merged = upsert_corrections(flights.join(touched, "origin", "left_semi"), source)
         refresh_origins(merged, touched, table)
     finally:
         source.unpersist()
-    return read_origin_lookup(spark, table)
+    return read_published(spark, table)
 
 
 def run_export_cleaned_text(spark: SparkSession, tables_dir: str) -> DataFrame:

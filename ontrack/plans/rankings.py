@@ -18,17 +18,16 @@ from ontrack.operators.aggregates import mean_delay, mean_of
 from ontrack.operators.ranking import largest_n, rank_within, smallest_n, top_n_per_group
 from ontrack.operators.traffic import airport_traffic
 from ontrack.session import output_path
-from ontrack.sources.serving import (insert_statements, publish_table, read_published,
-                                     write_load_script)
-from ontrack.sources.tables import (read_flights, read_table, year_partitioned_flights,
-                                    years_filter)
+from ontrack.sources.files import version_tag
+from ontrack.sources.serving import (committed_versions, insert_statements, publish_table,
+                                     read_published, write_load_script)
+from ontrack.sources.tables import (read_flights, read_table, table_path,
+                                    year_partitioned_flights, years_filter)
 from ontrack.sources.text import read_result_tsv, write_result_tsv
 
 TOP_AIRPORTS_SCHEMA = "rank int, airport string, flights bigint"
 TOP_CARRIERS_SCHEMA = "rank int, unique_carrier string, arrival_delay_avg double"
 TOP_WEEKDAYS_SCHEMA = "rank int, weekday string, arrival_delay_avg double"
-CARRIERS_BY_ORIGIN_SCHEMA = "origin string, rank int, unique_carrier string, dep_delay_avg double"
-DESTINATIONS_BY_ORIGIN_SCHEMA = "origin string, rank int, dest string, dep_delay_avg double"
 CARRIERS_BY_ROUTE_SCHEMA = ("origin string, dest string, rank int, unique_carrier string, "
                             "arrival_delay_avg double")
 
@@ -190,8 +189,15 @@ def top_carriers_named(flights: DataFrame, carriers: DataFrame, n: int = 10) ->
 
 # ---------------------------------------------------------------- jobs
 
-def _write_and_read_tsv(spark: SparkSession, result: DataFrame, name: str, schema: str) -> DataFrame:
-    path = output_path(spark, "results", name)
+def flights_output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where a job over the flights writes.  Each version of the flights has its
+    own folder, so a run over other flights never replaces an earlier result."""
+    return output_path(spark, *parts, version_tag(spark, table_path(tables_dir, "ontime_flights")))
+
+
+def _write_and_read_tsv(spark: SparkSession, tables_dir: str, result: DataFrame, name: str,
+                        schema: str) -> DataFrame:
+    path = flights_output_path(spark, tables_dir, "results", name)
     write_result_tsv(result, path)
     return read_result_tsv(spark, path, schema)
 
@@ -199,13 +205,13 @@ def _write_and_read_tsv(spark: SparkSession, result: DataFrame, name: str, schem
 def run_top_airports(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Busiest airports, written as a tab-separated result."""
     result = top_airports(read_flights(spark, tables_dir), n)
-    return _write_and_read_tsv(spark, result, "top_airports", TOP_AIRPORTS_SCHEMA)
+    return _write_and_read_tsv(spark, tables_dir, result, "top_airports", TOP_AIRPORTS_SCHEMA)
 
 
 def run_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All airports by traffic, written busiest first."""
     result = airport_traffic_ranked(read_flights(spark, tables_dir)).orderBy("rank")
-    return _write_and_read_tsv(spark, result, "airport_traffic", TOP_AIRPORTS_SCHEMA)
+    return _write_and_read_tsv(spark, tables_dir, result, "airport_traffic", TOP_AIRPORTS_SCHEMA)
 
 
 def run_airport_traffic_by_year(spark: SparkSession, tables_dir: str,
@@ -227,7 +233,7 @@ def run_top_airports_by_carrier(spark: SparkSession, tables_dir: str, n: int = 1
 def run_top_carriers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Most punctual carriers, written as a tab-separated result."""
     result = top_carriers(read_flights(spark, tables_dir), n)
-    return _write_and_read_tsv(spark, result, "top_carriers", TOP_CARRIERS_SCHEMA)
+    return _write_and_read_tsv(spark, tables_dir, result, "top_carriers", TOP_CARRIERS_SCHEMA)
 
 
 def run_top_carriers_zero_filled(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -238,7 +244,7 @@ def run_top_carriers_zero_filled(spark: SparkSession, tables_dir: str, n: int =
 def run_top_weekdays(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Most punctual weekdays (ISO labels), written as a tab-separated result."""
     result = top_weekdays(read_flights(spark, tables_dir), n)
-    return _write_and_read_tsv(spark, result, "top_weekdays", TOP_WEEKDAYS_SCHEMA)
+    return _write_and_read_tsv(spark, tables_dir, result, "top_weekdays", TOP_WEEKDAYS_SCHEMA)
 
 
 def run_top_weekdays_legacy_labels(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -286,52 +292,53 @@ def run_top_carriers_by_route_zero_filled(spark: SparkSession, tables_dir: str,
     return top_carriers_by_route(read_flights(spark, tables_dir), n, missing="zero")
 
 
-# Per-key rankings: name, builder, result schema, lookup keys, store table,
-# quoted columns of the insert statement, and the mean column.
+# Per-key rankings: name, builder, lookup keys, store table, quoted columns of
+# the insert statement, and the mean column.
 PER_KEY_RANKINGS = {
-    "carriers_by_origin": (top_carriers_by_origin, CARRIERS_BY_ORIGIN_SCHEMA, ["origin"],
-                           CARRIERS_BY_ORIGIN_STORE, ["origin", "unique_carrier"],
-                           "dep_delay_avg"),
-    "destinations_by_origin": (top_destinations_by_origin, DESTINATIONS_BY_ORIGIN_SCHEMA,
-                               ["origin"], DESTINATIONS_BY_ORIGIN_STORE, ["origin", "dest"],
+    "carriers_by_origin": (top_carriers_by_origin, ["origin"], CARRIERS_BY_ORIGIN_STORE,
+                           ["origin", "unique_carrier"], "dep_delay_avg"),
+    "destinations_by_origin": (top_destinations_by_origin, ["origin"],
+                               DESTINATIONS_BY_ORIGIN_STORE, ["origin", "dest"],
                                "dep_delay_avg"),
-    "carriers_by_route": (top_carriers_by_route, CARRIERS_BY_ROUTE_SCHEMA, ["origin", "dest"],
-                          CARRIERS_BY_ROUTE_STORE, ["origin", "dest", "unique_carrier"],
-                          "arrival_delay_avg"),
+    "carriers_by_route": (top_carriers_by_route, ["origin", "dest"], CARRIERS_BY_ROUTE_STORE,
+                          ["origin", "dest", "unique_carrier"], "arrival_delay_avg"),
 }
 
 
-def lookup_table_path(spark: SparkSession, name: str) -> str:
-    """Folder of the published lookup table ``name``."""
-    return output_path(spark, "lookup", name)
-
+def publish_ranking(spark: SparkSession, tables_dir: str, name: str, n: int = 10) -> DataFrame:
+    """Rank the flights, publish the lookup table, and write it as a
+    tab-separated result and as a load script; returns the published rows.
+    The ranking is computed once: both texts are written from the table."""
+    build, keys, store, text_cols, mean_col = PER_KEY_RANKINGS[name]
+    lookup = flights_output_path(spark, tables_dir, "lookup", name)
+    publish_table(build(read_flights(spark, tables_dir), n), lookup, [*keys, "rank"])
+    published = read_published(spark, lookup)
+    write_result_tsv(published, flights_output_path(spark, tables_dir, "results", name))
+    write_load_script(insert_statements(published, store, text_cols, mean_col), store,
+                      flights_output_path(spark, tables_dir, "load_scripts", name))
+    return published
 
-def publish_ranking(spark: SparkSession, flights: DataFrame, name: str, n: int = 10) -> DataFrame:
-    """Rank, write the tab-separated result, publish the lookup table and
-    write its load script; returns the published rows.
 
-    The ranking is computed once: the result file is read back for the
-    lookup table and the script."""
-    build, schema, keys, store, text_cols, mean_col = PER_KEY_RANKINGS[name]
-    ranked = _write_and_read_tsv(spark, build(flights, n), name, schema)
-    table_path = lookup_table_path(spark, name)
-    publish_table(ranked, table_path, [*keys, "rank"])
-    statements = insert_statements(ranked, store, text_cols, mean_col)
-    write_load_script(statements, store, output_path(spark, "load_scripts", name))
-    return read_published(spark, table_path)
+def published_ranking(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The lookup table ``name`` of these flights.  It is published first if
+    these flights, as they are now, have none."""
+    lookup = flights_output_path(spark, tables_dir, "lookup", name)
+    if committed_versions(spark, lookup):
+        return read_published(spark, lookup)
+    return publish_ranking(spark, tables_dir, name)
 
 
 def run_top_carriers_by_origin(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Per origin, the ten carriers with the lowest mean departure delay, published for lookup."""
-    return publish_ranking(spark, read_flights(spark, tables_dir), "carriers_by_origin", n)
+    return publish_ranking(spark, tables_dir, "carriers_by_origin", n)
 
 
 def run_top_destinations_by_origin(spark: SparkSession, tables_dir: str,
                                    n: int = 10) -> DataFrame:
     """Per origin, the ten destinations with the lowest mean departure delay, published for lookup."""
-    return publish_ranking(spark, read_flights(spark, tables_dir), "destinations_by_origin", n)
+    return publish_ranking(spark, tables_dir, "destinations_by_origin", n)
 
 
 def run_top_carriers_by_route(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Per route, the ten carriers with the lowest mean arrival delay, published for lookup."""
-    return publish_ranking(spark, read_flights(spark, tables_dir), "carriers_by_route", n)
+    return publish_ranking(spark, tables_dir, "carriers_by_route", n)

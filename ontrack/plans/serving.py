@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ontrack.functions import normalize_code
 from ontrack.plans.rankings import (CARRIERS_BY_ROUTE_SCHEMA, CARRIERS_BY_ROUTE_STORE,
-                                    publish_ranking, top_carriers_by_route)
-from ontrack.session import output_path
+                                    PER_KEY_RANKINGS, flights_output_path, publish_ranking,
+                                    published_ranking, top_carriers_by_route)
 from ontrack.sources.serving import insert_statements, lookup_keys, write_load_script
 from ontrack.sources.tables import read_flights, read_table
 from ontrack.sources.text import parse_result_lines, read_result_tsv, write_result_tsv
@@ -34,15 +34,13 @@ def lookup_batch(published: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_keys(published, keys)
 
 
-def publish_delay_rankings(spark: SparkSession, flights: DataFrame, n: int = 10) -> DataFrame:
+def publish_delay_rankings(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Refresh all three per-key lookup tables (each sorted by its key,
     replaced atomically, with its load script) and return their rows tagged
     by table."""
-    flights = flights.select("origin", "dest", "unique_carrier", "dep_delay_minutes",
-                             "arr_delay_minutes")
-    by_origin = publish_ranking(spark, flights, "carriers_by_origin", n)
-    dest_by_origin = publish_ranking(spark, flights, "destinations_by_origin", n)
-    by_route = publish_ranking(spark, flights, "carriers_by_route", n)
+    by_origin = publish_ranking(spark, tables_dir, "carriers_by_origin", n)
+    dest_by_origin = publish_ranking(spark, tables_dir, "destinations_by_origin", n)
+    by_route = publish_ranking(spark, tables_dir, "carriers_by_route", n)
     null_s = F.lit(None).cast("string")
     return (by_origin.select(F.lit("carriers_by_origin").alias("table_name"), "origin",
                              null_s.alias("dest"), "unique_carrier", "rank",
@@ -65,43 +63,51 @@ def ranking_inserts(ranked: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return publish_ranking(spark, read_flights(spark, tables_dir), name)
+def lookup_codes(spark: SparkSession, tables_dir: str, table: str, *codes: str) -> DataFrame:
+    """The rows of one airport (``carriers_by_origin``, ``destinations_by_origin``)
+    or one route (``carriers_by_route``) in a lookup table, best first."""
+    rows = published_ranking(spark, tables_dir, table)
+    keys = PER_KEY_RANKINGS[table][1]
+    if len(codes) != len(keys):
+        raise ValueError(f"{table} is looked up by {' and '.join(keys)}")
+    for key, code in zip(keys, codes):
+        rows = rows.where(F.col(key) == normalize_code(F.lit(code)))
+    return rows.orderBy("rank")
 
 
 def run_lookup_carriers_for_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published carriers-by-origin rows for the requested start airports."""
     keys = request_keys(read_table(spark, tables_dir, "trip_requests"), "x", names=("origin",))
-    return lookup_batch(_published(spark, tables_dir, "carriers_by_origin"), keys)
+    return lookup_batch(published_ranking(spark, tables_dir, "carriers_by_origin"), keys)
 
 
 def run_lookup_destinations_for_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published destinations-by-origin rows for the requested stopovers."""
     keys = request_keys(read_table(spark, tables_dir, "trip_requests"), "y", names=("origin",))
-    return lookup_batch(_published(spark, tables_dir, "destinations_by_origin"), keys)
+    return lookup_batch(published_ranking(spark, tables_dir, "destinations_by_origin"), keys)
 
 
 def run_lookup_carriers_for_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published carriers-by-route rows for the requested first-leg routes."""
     keys = request_keys(read_table(spark, tables_dir, "trip_requests"), "x", "y",
                         names=("origin", "dest"))
-    return lookup_batch(_published(spark, tables_dir, "carriers_by_route"), keys)
+    return lookup_batch(published_ranking(spark, tables_dir, "carriers_by_route"), keys)
 
 
 def run_publish_delay_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh all three per-key lookup tables and their load scripts."""
-    return publish_delay_rankings(spark, read_flights(spark, tables_dir))
+    return publish_delay_rankings(spark, tables_dir)
 
 
 def run_export_ranking_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert statements for the carriers-by-route ranking, written as one
     load script (truncate line first); returns the statements."""
     ranked = top_carriers_by_route(read_flights(spark, tables_dir))
-    path = output_path(spark, "results", "carriers_by_route_for_inserts")
+    path = flights_output_path(spark, tables_dir, "results", "carriers_by_route_for_inserts")
     write_result_tsv(ranked, path)
     ranked = read_result_tsv(spark, path, CARRIERS_BY_ROUTE_SCHEMA)
     statements = ranking_inserts(ranked)
-    script = output_path(spark, "load_scripts", "carriers_by_route_inserts")
+    script = flights_output_path(spark, tables_dir, "load_scripts", "carriers_by_route_inserts")
     write_load_script(statements, CARRIERS_BY_ROUTE_STORE, script)
     return statements
 
@@ -109,6 +115,6 @@ def run_export_ranking_inserts(spark: SparkSession, tables_dir: str) -> DataFram
 def run_read_ranking_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the carriers-by-route ranking as tab-separated text, then read
     the text back line by line into typed rows."""
-    path = output_path(spark, "results", "carriers_by_route_text")
+    path = flights_output_path(spark, tables_dir, "results", "carriers_by_route_text")
     write_result_tsv(top_carriers_by_route(read_flights(spark, tables_dir)), path)
     return parse_result_lines(spark.read.text(path), ROUTE_RESULT_NAMES, ROUTE_RESULT_TYPES)

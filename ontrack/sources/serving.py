@@ -76,13 +76,20 @@ def lookup_keys(published: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def plain_decimal(c) -> Column:
-    """A double written as a plain decimal number that reads back as the same
-    double (no exponent for values between 1e-13 and 1e8)."""
+    """A double written as a decimal number without an exponent, whatever its
+    size, that reads back as the same double."""
     x = F.col(c) if isinstance(c, str) else c
-    exact = x.cast("string").try_cast("decimal(38,30)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), r"\.$", ".0")
-    in_range = (F.abs(x) < F.lit(1e8)) & ((F.abs(x) >= F.lit(1e-13)) | (x == 0))
-    return F.when(in_range & exact.isNotNull(), trimmed).otherwise(x.cast("string"))
+    text = F.abs(x).cast("string")
+    number = F.substring_index(text, "E", 1)
+    exponent = F.when(text.contains("E"), F.substring_index(text, "E", -1).try_cast("int")).otherwise(0)
+    whole = F.substring_index(number, ".", 1)
+    digits = F.concat(whole, F.substring_index(number, ".", -1))
+    # The decimal point goes after so many digits; zeros fill up to it on either side.
+    point = F.length(whole) + exponent
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point + 1 - F.length(digits)))
+    point = F.greatest(point, F.lit(1))
+    plain = F.concat(F.substr(padded, F.lit(1), point), F.lit("."), F.substr(padded, point + 1))
+    return F.concat(F.when(x < 0, "-").otherwise(""), F.regexp_replace(plain, r"(\.\d+?)0+$", "$1"))
 
 
 def insert_statements(df: DataFrame, table: str, text_columns: Sequence[str],

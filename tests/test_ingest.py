@@ -53,8 +53,7 @@ def test_summary_accounts_for_every_line(spark, scratch):
 
 def test_resume_after_a_stop_gives_each_archive_once(spark, scratch):
     table, ledger = f"{scratch}/flights", f"{scratch}/ledger"
-    partial = I.resumable_ingest(spark, archives(spark), table, ledger, batch_size=1,
-                                 max_batches=1)
+    partial = I.resumable_ingest(spark, archives(spark).where("archive_id = 1"), table, ledger)
     assert {r.archive_id for r in partial.collect()} == {1}
     # A write of archive 5 that stopped before its commit: rows present, id not
     # in the ledger.  Made-up duplicate rows stand in for the partial write.
@@ -108,3 +107,23 @@ def test_landed_zip_files_are_listed_and_ingested(spark, scratch):
     assert "ontime_2008_12_d000.zip" not in names and len(names) == 5
     run = I.ingest_archives(spark, landed, f"{scratch}/out")
     assert run.read_flights().count() == len(EXPECTED_ROWS)
+
+
+def test_refresh_ranks_only_touched_origins(spark, scratch):
+    from ontrack.plans.rankings import top_carriers_by_origin
+    from ontrack.sources.serving import publish_table, read_published
+    schema = "origin string, unique_carrier string, dep_delay_minutes int"
+    flights = spark.createDataFrame([("007", "C1", 5), ("AAA", "C1", 3), ("BBB", "C1", 1)], schema)
+    publish_table(top_carriers_by_origin(flights), scratch, ["origin", "rank"])
+    touched = spark.createDataFrame([("AAA",), ("BBB",)], "origin string")
+    I.refresh_origins(spark.createDataFrame([("AAA", "C2", 2)], schema), touched, scratch)
+    assert sorted(map(tuple, read_published(spark, scratch).collect())) == [
+        ("007", 1, "C1", 5.0), ("AAA", 1, "C2", 2.0)]
+
+
+def test_refresh_after_merge_equals_a_full_ranking(spark, small_tables):
+    from ontrack.plans.rankings import top_carriers_by_origin
+    merged = I.run_upsert_archive_corrections(spark, small_tables)
+    want = sorted_rows(top_carriers_by_origin(merged))
+    for _ in range(2):
+        assert sorted_rows(I.run_refresh_rankings_after_merge(spark, small_tables)) == want

@@ -7,9 +7,10 @@ import os
 
 
 from ontrack.plans.rankings import top_carriers_by_route
-from ontrack.plans.serving import ROUTE_RESULT_NAMES, ROUTE_RESULT_TYPES, ranking_inserts
-from ontrack.sources.serving import (committed_versions, lookup_keys, publish_table,
-                                     read_published, write_load_script)
+from ontrack.plans.serving import (ROUTE_RESULT_NAMES, ROUTE_RESULT_TYPES, lookup_codes,
+                                   ranking_inserts, run_lookup_carriers_for_origin)
+from ontrack.sources.serving import (committed_versions, lookup_keys, plain_decimal,
+                                     publish_table, read_published, write_load_script)
 from ontrack.sources.text import parse_result_lines, read_result_tsv, write_result_tsv
 from tests.flight_rows import edge_flights
 
@@ -60,6 +61,24 @@ def test_insert_statements_round_trip(spark, scratch):
     assert lines[0] == "truncate mykeyspace.results3;" and len(lines) == 5
 
 
+def test_numbers_are_plain_and_exact_at_every_size(spark):
+    values = [0.0, 0.1, 7.0, 12.5, 1e7, 12345678901.5, 1.7e300, 5e-324, 1e-14, -2.5e-7, -3e20]
+    df = spark.createDataFrame([(v,) for v in values], "x double").select("x", plain_decimal("x").alias("text"))
+    for r in df.collect():
+        assert "E" not in r.text and "." in r.text and float(r.text) == r.x
+
+
+def test_lookups_read_the_published_table(spark, small_tables):
+    first = run_lookup_carriers_for_origin(spark, small_tables)
+    again = run_lookup_carriers_for_origin(spark, small_tables)
+    assert not any("ontime_flights" in f for f in again.select("origin", "rank").inputFiles()
+                   if "/lookup/" not in f)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    code = first.first().origin
+    rows = lookup_codes(spark, small_tables, "carriers_by_origin", f" {code.lower()}\t").collect()
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and rows[0].origin == code
+
+
 def test_result_text_round_trip_and_bad_lines(spark, scratch):
     ranked = top_carriers_by_route(edge_flights(spark))
     path = f"{scratch}/tsv"
