@@ -3,6 +3,8 @@ any storage the cluster mounts (HDFS, object stores, local disk)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +36,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def version_tag(spark: SparkSession, path: str) -> str:
-    """A short tag that changes when ``path`` is replaced or modified."""
-    import hashlib
+    """A short tag that changes when ``path`` is replaced or modified.  Some
+    stores keep no times of folders, so the files in it count too."""
     fs, hpath = filesystem(spark, path)
-    stamp = fs.getFileStatus(hpath).getModificationTime()
+    files = [f"{s.getPath().getName()}|{s.getLen()}|{s.getModificationTime()}"
+             for s in fs.listStatus(hpath)]
     qualified = fs.makeQualified(hpath).toString()
-    return hashlib.sha1(f"{qualified}|{stamp}".encode()).hexdigest()[:16]
+    return hashlib.sha1("\n".join([qualified, *sorted(files)]).encode()).hexdigest()[:16]
