@@ -1,8 +1,9 @@
 """SentencePiece encoding with merge dropout, and decoding.
 
 Text is segmented by joining the best-scored neighbouring pieces first.  Each
-join that comes up is skipped with a small probability, decided by a keyed hash, so
-one text gets varied but repeatable segmentations that all decode to it exactly.
+join that comes up is skipped with a small probability, drawn anew for every word of
+every text by a hash of the seed, the text and the word's place in it.  Segmentations
+so vary but are repeatable, and all decode to the text exactly.
 The vocabulary is an existing model's and is never changed."""
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from ontrack.llm.training import with_fields
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
-#: A word has up to this many segmentations; its place in the text picks one.
-VARIANTS = 4
 #: Bytes of text whose distinct words are segmented together.
 ENCODED_TOGETHER = 4 << 20
 #: Longer words are segmented one by one.
 LONGEST_TOGETHER = 64
+#: So many words with skipped joins are segmented in one go.
+VARIED_TOGETHER = 1 << 15
 
 _MASK = (1 << 64) - 1
 
@@ -70,6 +71,15 @@ def is_skipped(key: int, place: int, piece: int, dropout: float) -> bool:
     return (x >> 11) < dropout * (1 << 53)
 
 
+def are_skipped(keys: np.ndarray, places: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarray:
+    """``is_skipped`` for many joins at once."""
+    x = keys ^ (places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) \
+        ^ (pieces.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
+    return (x >> np.uint64(11)) < np.uint64(dropout * (1 << 53))
+
+
 def segment(word: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
     """Piece ids of one word, best joins first; of equal ones, the leftmost.
     Characters outside the vocabulary become their bytes."""
@@ -147,21 +157,26 @@ def _priorities(joins: Joins, made: np.ndarray, place: np.ndarray, key: np.ndarr
     out = (joins.rank[made] << 20) | place
     out[made < 0] = _NONE
     if dropout:
-        x = key ^ (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) \
-            ^ (joins.piece[made].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-        x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
-        out[(x >> np.uint64(11)) < np.uint64(dropout * (1 << 53))] = _NONE
+        out[are_skipped(key, place, joins.piece[made], dropout)] = _NONE
     return out
 
 
+class Made(NamedTuple):
+    """Joins made at one step of many words: the word, the place in it, the piece."""
+
+    word: np.ndarray
+    place: np.ndarray
+    piece: np.ndarray
+
+
 def segment_all(codes: np.ndarray, lengths: np.ndarray, keys: np.ndarray, joins: Joins,
-                dropout: float) -> tuple[np.ndarray, np.ndarray]:
+                dropout: float, steps: list[Made] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Segment many words at once, exactly as ``segment`` does each.
 
     ``codes`` has the words' code points one after the other.  Every step takes
     the first join from each word's agenda.  Returns the number of symbols of each
-    word and all symbols; a character outside the vocabulary is -1 minus its code."""
+    word and all symbols; a character outside the vocabulary is -1 minus its code.
+    The joins of each step are added to ``steps``."""
     symbols = joins.character[codes].astype(np.int64)
     symbols[symbols < 0] = -1 - codes[symbols < 0].astype(np.int64)
     total = lengths.copy()
@@ -184,6 +199,8 @@ def segment_all(codes: np.ndarray, lengths: np.ndarray, keys: np.ndarray, joins:
             if not len(words):
                 break
         at = np.flatnonzero(order == np.repeat(best, lengths))
+        if steps is not None:
+            steps.append(Made(words, place[at], joins.piece[made[at]]))
         symbols[at] = made[at]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
@@ -204,15 +221,38 @@ def segment_all(codes: np.ndarray, lengths: np.ndarray, keys: np.ndarray, joins:
     return total, out
 
 
+def word_keys(hashes: np.ndarray, first: np.ndarray, row: np.ndarray, seed: int) -> np.ndarray:
+    """A key for every word from the seed, its whole text and its place there.
+    ``first`` has the first word of each text, ``row`` the text of each word."""
+    place = mix(np.arange(len(row)) - first[row])
+    text = np.add.reduceat(mix(hashes ^ place), first)
+    return mix(text[row] ^ place ^ mix(np.array([seed])))
+
+
+def with_skips(which: np.ndarray, keys: np.ndarray, distinct: int, steps: list[Made],
+               dropout: float) -> np.ndarray:
+    """The words that skip any of the joins made without dropout.  Word i is
+    number ``which[i]`` of the ``distinct`` ones that ``steps`` are of."""
+    left, skipped = np.arange(len(which)), []
+    for step in steps:
+        at = np.full(distinct, -1)
+        at[step.word] = np.arange(len(step.word))
+        at = at[which[left]]
+        left, at = left[at >= 0], at[at >= 0]
+        skips = are_skipped(keys[left], step.place[at], step.piece[at], dropout)
+        skipped.append(left[skips])
+        left = left[~skips]
+    return np.sort(np.concatenate([np.zeros(0, np.int64), *skipped]))
+
+
 class Encoder:
     """Encodes texts; the same text, seed and dropout always give the same ids.
-    Each distinct word of a block is segmented once for each variant."""
+    Each distinct word of a block is segmented once without dropout.  That holds
+    wherever none of its joins is skipped; all other words are segmented on their own."""
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED,
-                 variants: int = VARIANTS):
-        variants = variants if dropout else 1
-        self.vocabulary, self.joins, self.dropout = vocabulary, Joins(vocabulary), dropout
-        self.keys = mix(np.arange(variants, dtype=np.uint64) + np.uint64(seed * 1000 + 1))
+    def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED):
+        self.vocabulary, self.joins = vocabulary, Joins(vocabulary)
+        self.dropout, self.seed = dropout, seed
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The number of pieces of each text, and all piece ids.  A null or
@@ -229,23 +269,37 @@ class Encoder:
         start = np.flatnonzero(new)
         end = np.append(start[1:], len(codes))
         row = np.searchsorted(first, start, side="right") - 1
-        number = np.arange(len(start)) - np.searchsorted(start, first)[row]
-        variant = (mix(number.astype(np.uint64)) % np.uint64(len(self.keys))).astype(np.int64)
-        _, example, which = np.unique(hash_ranges(codes, start, end) ^ self.keys[variant],
-                                      return_index=True, return_inverse=True)
-        counts, ids = self._segmented(codes, start[example], end[example], self.keys[variant[example]])
+        hashes = hash_ranges(codes, start, end)
+        alone = (end - start > LONGEST_TOGETHER) & (self.dropout > 0)
+        shared = np.flatnonzero(~alone)
+        _, example, same = np.unique(hashes[shared], return_index=True, return_inverse=True)
+        example, steps = shared[example], []
+        found = [self._segmented(codes, start[example], end[example],
+                                 np.zeros(len(example), np.uint64), 0.0, steps)]
+        which = np.empty(len(start), np.int64)
+        which[shared] = same
+        if self.dropout:
+            keys = word_keys(hashes, np.searchsorted(start, first), row, self.seed)
+            varied = np.concatenate([np.flatnonzero(alone), shared[
+                with_skips(same, keys[shared], len(example), steps, self.dropout)]])
+            which[varied] = len(example) + np.arange(len(varied))
+            for i in range(0, len(varied), VARIED_TOGETHER):
+                some = varied[i:i + VARIED_TOGETHER]
+                found.append(self._segmented(codes, start[some], end[some], keys[some], self.dropout))
+        counts, ids = (np.concatenate(parts) for parts in zip(*found, strict=True))
         sizes_out = np.zeros(len(texts), np.int64)
         sizes_out[sizes > 0] = np.bincount(row, counts[which], len(first)).astype(np.int64)
         return sizes_out, ids[ranges((np.cumsum(counts) - counts)[which], counts[which])]
 
     def _segmented(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray,
-                   keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                   keys: np.ndarray, dropout: float,
+                   steps: list[Made] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Number of pieces of each word and all ids; very long words go
         through the agenda one by one."""
         size = end - start
         short = np.flatnonzero(size <= LONGEST_TOGETHER)
         counts, symbols = segment_all(codes[ranges(start[short], size[short])], size[short],
-                                      keys[short], self.joins, self.dropout)
+                                      keys[short], self.joins, dropout, steps)
         other = np.flatnonzero((symbols < 0) | (self.joins.piece[symbols] < 0))
         ids = self.joins.piece[symbols]
         names = self.joins.character
@@ -262,7 +316,7 @@ class Encoder:
         total[short] = sums[edges[1:]] - sums[edges[:-1]]
         long = np.flatnonzero(size > LONGEST_TOGETHER)
         found = [segment(codes[start[i]:end[i]].tobytes().decode("utf-32-le"), self.vocabulary,
-                         int(keys[i]), self.dropout) for i in long]
+                         int(keys[i]), dropout) for i in long]
         total[long] = [len(f) for f in found]
         out, first = np.empty(int(total.sum()), np.int32), np.cumsum(total) - total
         out[ranges(first[short], total[short])] = wide
