@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack.llm.components import saved
-from ontrack.llm.training import MAX_TRAINING_BYTES
 
 #: 16 or more key characters, one of them a digit or all of them capitals, with
 #: optional Base64 padding.
@@ -27,7 +26,6 @@ REPLACEMENT = "[SECRET]"
 #: Labelled findings used for training, and words in the dictionary.
 TRAINING_FINDINGS = 5000
 DICTIONARY_WORDS = 300
-DICTIONARY_TEXTS = 2000
 THRESHOLD = 0.5
 _MARK = "\u0001"
 _CONTEXT = 32
@@ -76,13 +74,10 @@ def findings_of(text: Column, dictionary: list[str]) -> Column:
         features_of(f["candidate"], f["before"], dictionary).alias("features")))
 
 
-def frequent_words(rows: DataFrame, text: str = "text", count: int = DICTIONARY_WORDS,
-                   texts: int = DICTIONARY_TEXTS) -> list[str]:
-    """The ``count`` most frequent words of four or more letters in at most
-    ``texts`` texts: the dictionary that coverage is measured with."""
-    words = (rows.where(F.octet_length(text) <= MAX_TRAINING_BYTES).select(F.col(text).alias("text"))
-             .limit(texts)
-             .select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{4,}"), 0)).alias("word"))
+def frequent_words(rows: DataFrame, text: str = "text", count: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``count`` most frequent words of four or more letters in all texts:
+    the dictionary that coverage is measured with."""
+    words = (rows.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{4,}"), 0)).alias("word"))
              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(count))
     return [row.word for row in words.collect()]
 
