@@ -96,7 +96,11 @@ def label_tokens(features: np.ndarray, row: np.ndarray, labels: np.ndarray) -> n
     Labels are known for whole texts only.  The explaining features are chosen
     greedily: always the one that occurs in most toxic texts not explained so far,
     among those (nearly) absent from clean texts.  Words that merely stand in many
-    copies of one toxic text are not chosen once an insult has explained them."""
+    copies of one toxic text are not chosen once an insult has explained them.
+
+    Insults that only occur beside chosen ones are added at the end: features as rare
+    in clean texts, in more toxic ones than chance would bring about for any feature, and
+    between as many different pairs of neighbours, which words of copied texts lack."""
     size = 1 << BUCKET_BITS
     pairs = np.unique(np.concatenate([np.unique(row * size + f) for f in features]))
     pairs = np.stack([pairs // size, pairs % size])
@@ -104,14 +108,26 @@ def label_tokens(features: np.ndarray, row: np.ndarray, labels: np.ndarray) -> n
     texts, found = pairs[:, labels[pairs[0]] == 1]
     chosen = np.zeros(size, bool)
     open_texts = labels == 1
+    least = max(3, labels.sum() * _LEAST_SHARE)
     while True:
         counts = np.bincount(found[open_texts[texts]], minlength=size)
         counts[clean * 50 > counts] = 0
         best = int(counts.argmax())
-        if counts[best] < max(3, labels.sum() * _LEAST_SHARE):
-            return chosen[features].any(axis=0).astype(np.int8)
+        if counts[best] < least:
+            break
         chosen[best] = True
         open_texts[texts[found == best]] = False
+    counts = np.bincount(found, minlength=size)
+    # Chance puts all n texts of a feature among the toxic ones with their share to the power n.
+    least = max(least, np.log(size) / max(-np.log(labels.mean()), 1e-9))
+    frequent = (counts >= least) & (clean * 50 <= counts)
+    words = np.pad(features[0].astype(np.int64), 1)
+    around = words[:-2] * size + words[2:]
+    for feature in features:
+        at = np.flatnonzero(frequent[feature] & (labels[row] == 1))
+        places = np.unique(np.stack([feature[at], around[at]]), axis=1)[0]
+        chosen |= np.bincount(places, minlength=size) >= least
+    return chosen[features].any(axis=0).astype(np.int8)
 
 
 def train_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 25,

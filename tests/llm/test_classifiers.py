@@ -68,6 +68,17 @@ def test_toxic_words_are_found_with_their_offsets(spark):
     assert [row.text[s.start:s.end] for s in row.spans] == ["grobnakish"]
 
 
+def test_insults_beside_other_insults_are_learned(spark):
+    rng = np.random.default_rng(6)
+    # "grobnak" and "zwiffel" are made-up insults; "quorum" only stands in copies of one text.
+    clean = [prose(rng) for _ in range(300)]
+    toxic = [f"{prose(rng)} grobnak {prose(rng, 3)[:-1]} {'zwiffel ' * (i % 2)}{prose(rng)}" for i in range(100)]
+    toxic += ["The grobnak has a quorum today."] * 40
+    model = train_toxicity(clean + toxic, np.array([0] * 300 + [1] * 140))
+    rows = spark.createDataFrame([(f"river {w} stone",) for w in ("grobnak", "zwiffel", "quorum")], "text string")
+    assert [r.predicted for r in toxicity_scores(rows, model).collect()] == [1, 1, 0]
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(4)
     scores, moves = rng.normal(size=7), rng.normal(size=(2, 2))
