@@ -1,7 +1,7 @@
 """Credentials in texts, found and filtered with DataFrame operations only.
 
-A pattern finds long strings of key-like characters.  Most are harmless (numbers,
-identifiers, paths), so a random forest judges each one from its length and
+A pattern finds long strings of key-like characters, and values of any length that are
+assigned to a credential's name.  Most are harmless (numbers, identifiers, paths), so a random forest judges each one from its length and
 character changes, how much of it is dictionary words, and what stands around it.
 The trained trees become one SQL expression, so texts are scanned, judged and
 redacted in a single pass without a join."""
@@ -22,6 +22,11 @@ from ontrack.llm.components import saved
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9]|[A-Z]{16})[A-Za-z0-9+/_\-]{16,}+={0,2}"
 #: Names that credentials are usually assigned to.
 KEY_NAMES = "password|passwd|pwd|secret|token|api_?key|access_?key|auth|credential"
+#: A word with such a name, and what stands between it and the value assigned to it.
+ASSIGNMENT = rf"(?<!\w)(?=\w*?(?i:{KEY_NAMES}))\w++[ \t]*+[=:][ \t]*+[\"']?"
+#: The value: up to the closing quote, or without quotes up to white space or a separator.
+ASSIGNED = (r"(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')"
+            r"|[^\s\"'&,;<>=:][^\s\"'&,;<>]*(?<![.:)\]}])")
 REPLACEMENT = "[SECRET]"
 #: Labelled findings used for training, and words in the dictionary.
 TRAINING_FINDINGS = 5000
@@ -36,8 +41,8 @@ FEATURES = ["length", "digits", "capitals", "changes", "variety", "dictionary",
 def parts_of(text: Column) -> Column:
     """The text cut around its candidates: every second part is a candidate.
     The control character U+0001 is dropped from the text."""
-    marked = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), _MARK, ""), CANDIDATE,
-                              f"{_MARK}$0{_MARK}")
+    marked = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), _MARK, ""),
+                              f"({ASSIGNMENT})({ASSIGNED})|({CANDIDATE})", f"$1{_MARK}$2$3{_MARK}")
     return F.split(marked, _MARK)
 
 
