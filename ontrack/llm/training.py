@@ -73,8 +73,8 @@ def text_scores(score: Callable[[Block], list[np.ndarray]], schema: str) -> Call
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """``rows`` with the fields of a struct column added; a column of the same
-    name is replaced."""
+    name, in upper or lower case, is replaced."""
     scored = rows.select("*", fields.alias("_scored_"))
     added = scored.schema["_scored_"].dataType.names
-    kept = [F.col(f"`{c}`") for c in rows.columns if c not in added]
+    kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in {name.lower() for name in added}]
     return scored.select(*kept, *[F.col("_scored_")[name].alias(name) for name in added])
