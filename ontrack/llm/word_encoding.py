@@ -12,109 +12,148 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
+from ontrack.llm.token_alignment import byte_characters
 from ontrack.llm.training import with_fields
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Distinct words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 19
 #: Longer texts are split into words a stretch at a time.
 STRETCH_BYTES = 1 << 20
 
 _WHITE_SPACE = re.compile(rb"[\t-\r ]")
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 
 
 class WordVocabulary(NamedTuple):
-    """Token strings by id; the ids of plain and of special tokens; the rank of each
-    merge; the mark of a word's last symbol; and the rules that clean and split text."""
+    """Token strings by id; the ids of plain and of special tokens; for each left symbol
+    the merges' ranks by right symbol; the id that each rank makes; the mark of a word's
+    last symbol; the rules that clean and split text, and the pattern that the latter use."""
 
     strings: list[str]
     ids: dict[str, int]
     special: dict[str, int]
-    ranks: dict[tuple[str, str], int]
+    ranks: list[dict[int, int]]
+    made: list[int]
     word_end: str
     normalizer: Normalizer
     splitter: PreTokenizer
+    pattern: str
 
 
 def read_word_vocabulary(path: str | None = None) -> WordVocabulary:
-    """The vocabulary of a tokenizer file.  Without a path it is looked for in the
-    folder that TOKENIZER_DIR names."""
+    """The vocabulary of a tokenizer file whose words are in lower case.  Without a
+    path it is looked for in the folder that TOKENIZER_DIR names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
     model, tokenizer = described["model"], Tokenizer.from_file(path)
-    special = {token["content"]: token["id"] for token in described["added_tokens"]}
-    strings = [""] * (1 + max([*model["vocab"].values(), *special.values()]))
-    for string, i in (model["vocab"] | special).items():
+    ids, special = model["vocab"], {token["content"]: token["id"] for token in described["added_tokens"]}
+    strings = [""] * (1 + max([*ids.values(), *special.values()]))
+    for string, i in (ids | special).items():
         strings[i] = string
-    return WordVocabulary(strings, model["vocab"], special,
-                          {tuple(pair): rank for rank, pair in enumerate(model["merges"])},
-                          model["end_of_word_suffix"] or "", tokenizer.normalizer, tokenizer.pre_tokenizer)
-
-
-def merged_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """``symbols`` after all merges, lowest rank first; of equal ones, the leftmost."""
-    symbols = list(symbols)
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    queue = [(ranks[pair], left, pair) for left, pair in enumerate(zip(symbols, symbols[1:], strict=False))
-             if pair in ranks]
+    ranks: list[dict[int, int]] = [{} for _ in strings]
+    for rank, (a, b) in enumerate(model["merges"]):
+        ranks[ids[a]][ids[b]] = rank
+    return WordVocabulary(strings, ids, special, ranks, [ids[a + b] for a, b in model["merges"]],
+                          model["end_of_word_suffix"] or "", tokenizer.normalizer, tokenizer.pre_tokenizer,
+                          described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+
+
+def merged_symbols(symbols: list[int], ranks: list[dict[int, int]], made: list[int]) -> list[int]:
+    """``symbols`` after all merges, lowest rank first; of equal ones, the leftmost.
+
+    A queue entry is a rank times the word's length, plus the place of its left symbol.
+    -1 stands in the place of merged symbols and at the end of the list, which is also
+    before its start."""
+    length, push = len(symbols), heapq.heappush
+    queue = [ranks[a][b] * length + left
+             for left, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if b in ranks[a]]
+    if not queue:
+        return symbols
     heapq.heapify(queue)
+    after, before = list(range(1, length + 2)), list(range(-1, length))
+    symbols = [*symbols, -1]
     while queue:
-        _, left, pair = heapq.heappop(queue)
+        rank, left = divmod(heapq.heappop(queue), length)
         right = after[left]
-        if right == len(symbols) or (symbols[left], symbols[right]) != pair:
+        if symbols[left] < 0 or ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        symbols[left], symbols[right] = pair[0] + pair[1], ""
-        after[left] = following = after[right]
-        if following < len(symbols):
-            before[following] = left
-        for a, b in ((before[left], left), (left, following)):
-            if a >= 0 and b < len(symbols) and (rank := ranks.get((symbols[a], symbols[b]))) is not None:
-                heapq.heappush(queue, (rank, a, (symbols[a], symbols[b])))
-    return [symbol for symbol in symbols if symbol]
+        symbol = made[rank]
+        symbols[left], symbols[right] = symbol, -1
+        after[left] = right = after[right]
+        before[right] = left
+        if (rank := ranks[symbol].get(symbols[right])) is not None:
+            push(queue, rank * length + left)
+        left = before[left]
+        if left >= 0 and (rank := ranks[symbols[left]].get(symbol)) is not None:
+            push(queue, rank * length + left)
+    return [symbol for symbol in symbols if symbol >= 0]
 
 
 class WordEncoder:
-    """Encodes texts, remembering the words it has met."""
+    """Encodes texts, remembering the words it has met: as they stand between white
+    space, and as the clean pieces that they consist of."""
 
     def __init__(self, vocabulary: WordVocabulary):
         self.vocabulary = vocabulary
         self.special = re.compile("|".join(f"({re.escape(s)})" for s in vocabulary.special) or r"(?!)")
+        self.pattern = regex.compile(vocabulary.pattern)
+        self.characters = {byte: character for character, byte in byte_characters().items()}
         self.known: dict[bytes, list[int]] = {}
+        self.pieces: dict[str, list[int]] = {}
 
     def word_ids(self, word: str) -> list[int]:
         """Token ids of one stretch of text without white space."""
-        vocabulary, ids = self.vocabulary, []
+        ids: list[int] = []
         for part in filter(None, self.special.split(word)):
-            if part in vocabulary.special:
-                ids.append(vocabulary.special[part])
+            if part in self.vocabulary.special:
+                ids = [*ids, self.vocabulary.special[part]]
                 continue
-            clean = vocabulary.normalizer.normalize_str(part)
-            for piece, _ in vocabulary.splitter.pre_tokenize_str(clean):
-                symbols = [*piece[:-1], piece[-1] + vocabulary.word_end]
-                ids += [vocabulary.ids[s] for s in merged_symbols(symbols, vocabulary.ranks)]
+            for piece in self._clean_pieces(part):
+                if piece not in self.pieces:
+                    self.pieces[piece] = self._piece_ids(piece)
+                ids = ids + self.pieces[piece] if ids else self.pieces[piece]
         return ids
 
+    def _clean_pieces(self, word: str) -> list[str]:
+        """The pieces of a word, with the vocabulary's character for each byte.  Its own
+        rules clean and split a word; for plain Western letters and symbols these only
+        lower the case and apply the pattern."""
+        vocabulary = self.vocabulary
+        if _PLAIN.fullmatch(word):
+            pieces = self.pattern.findall(word.lower())
+            return pieces if word.isascii() else [p.encode().decode("latin-1").translate(self.characters)
+                                                  for p in pieces]
+        return [piece for piece, _ in vocabulary.splitter.pre_tokenize_str(vocabulary.normalizer.normalize_str(word))]
+
+    def _piece_ids(self, piece: str) -> list[int]:
+        ids = self.vocabulary.ids
+        symbols = [ids[c] for c in piece[:-1]] + [ids[piece[-1] + self.vocabulary.word_end]]
+        return merged_symbols(symbols, self.vocabulary.ranks, self.vocabulary.made)
+
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens of each UTF-8 text, and all token ids.  A null or
         empty text has none."""
         sizes, parts = np.zeros(len(texts), np.int64), [np.zeros(0, np.int32)]
         for i, text in enumerate(texts):
             for stretch in _stretches(text or b""):
-                if len(self.known) > REMEMBERED_WORDS:
-                    self.known.clear()
+                for known in (self.known, self.pieces):
+                    if len(known) > REMEMBERED_WORDS:
+                        known.clear()
                 ids = self._stretch_ids(stretch.split())
                 sizes[i] += len(ids)
                 parts.append(ids)
@@ -124,7 +163,7 @@ class WordEncoder:
         known = self.known
         for word in set(words).difference(known):
             known[word] = self.word_ids(word.decode())
-        return np.array([i for word in words for i in known[word]], np.int32)
+        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
 
 
 def _stretches(text: bytes) -> Iterator[bytes]:

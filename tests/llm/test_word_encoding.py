@@ -49,10 +49,17 @@ def test_any_text_encodes_as_the_library_does(library, vocabulary, text):
 
 
 def test_lowest_rank_merges_first_and_stale_entries_are_skipped():
-    ranks = {("b", "c"): 0, ("a", "b"): 1, ("a", "bc"): 2, ("x", "x"): 3}
-    assert merged_symbols(list("abcab"), ranks) == ["abc", "ab"]
-    assert merged_symbols(list("xxx"), ranks) == ["xx", "x"]
-    assert merged_symbols([], ranks) == []
+    letters = {"a": 0, "b": 1, "c": 2, "x": 3, "bc": 4, "ab": 5, "abc": 6, "xx": 7}
+    merges = [("b", "c"), ("a", "b"), ("a", "bc"), ("x", "x")]
+    ranks = [{letters[b]: rank for rank, (a, b) in enumerate(merges) if a == left} for left in letters]
+    made = [letters[a + b] for a, b in merges]
+
+    def merged(word):
+        return merged_symbols([letters[c] for c in word], ranks, made)
+
+    assert merged("abcab") == [letters["abc"], letters["ab"]]
+    assert merged("xxx") == [letters["xx"], letters["x"]]
+    assert merged("") == []
 
 
 def test_job_digests_what_the_library_gives(spark, small_tables, library):
