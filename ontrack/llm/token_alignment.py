@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: The most frequent irregular pairs, up to this number, are looked up in each task; all
 #: others are joined.
 FREQUENT_PAIRS = 1 << 17
+#: Bytes of text that are aligned together.
+ALIGNED_TOGETHER = 1 << 20
 
 
 class TokenizerPair(NamedTuple):
@@ -129,38 +132,45 @@ class Aligner:
         return Aligned(a, b, ends_a, ends_b, sizes_a, sizes_b, np.diff(before))
 
 
-_LIST = pa.list_(pa.int32())
 ALIGNMENT = "tokens_a array<int>, tokens_b array<int>, groups_a array<int>, groups_b array<int>"
+LINKS = ("n_a long, n_b long, n_groups long, groups_sha256 string, regular array<int>, "
+         "irregular array<bigint>")
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def _lists(values: np.ndarray, sizes: np.ndarray, kind: type = np.int32) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                                    values.astype(np.int32))
+                                    values.astype(kind))
 
 
-def align_tokens(text: Column, pair: TokenizerPair) -> Column:
-    """A struct for each whole text: the token ids of both tokenizers, and how many
-    tokens of each every group has.  A null or empty text, and one whose bytes a
-    tokenizer changes, has none."""
+def _aligned_column(found: Callable[[Aligned], pa.StructArray], schema: str, pair: TokenizerPair,
+                    text: Column) -> Column:
+    """What ``found`` makes of the alignment of each whole text, a block of texts at a time."""
     shared = SparkSession.active().sparkContext.broadcast(pair)
 
     def align(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(shared.value)
         for column in columns:
-            parts = []
-            for block in text_blocks(column):
-                edges, data = block.offsets, block.data
-                found = aligner.align([data[i:j].tobytes() for i, j in zip(edges, edges[1:], strict=False)])
-                parts.append(pa.StructArray.from_arrays(
-                    [_lists(found.a, found.sizes_a), _lists(found.b, found.sizes_b),
-                     _lists(np.diff(found.ends_a, prepend=0), found.groups),
-                     _lists(np.diff(found.ends_b, prepend=0), found.groups)],
-                    names=["tokens_a", "tokens_b", "groups_a", "groups_b"]))
-            yield pa.concat_arrays(parts) if parts else pa.nulls(0, pa.struct(
-                [(name, _LIST) for name in ("tokens_a", "tokens_b", "groups_a", "groups_b")]))
+            parts = [found(aligner.align([block.data[i:j].tobytes() for i, j in
+                                          zip(block.offsets, block.offsets[1:], strict=False)]))
+                     for block in text_blocks(column, ALIGNED_TOGETHER)]
+            yield pa.concat_arrays(parts or [found(aligner.align([]))])
 
     align.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(align, ALIGNMENT)(text)
+    return F.arrow_udf(align, schema)(text)
+
+
+def align_tokens(text: Column, pair: TokenizerPair) -> Column:
+    """A struct for each whole text: the token ids of both tokenizers, and how many
+    tokens of each every group has.  A null or empty text, and one whose bytes a
+    tokenizer changes, has none."""
+    def groups(found: Aligned) -> pa.StructArray:
+        return pa.StructArray.from_arrays(
+            [_lists(found.a, found.sizes_a), _lists(found.b, found.sizes_b),
+             _lists(np.diff(found.ends_a, prepend=0), found.groups),
+             _lists(np.diff(found.ends_b, prepend=0), found.groups)],
+            names=["tokens_a", "tokens_b", "groups_a", "groups_b"])
+
+    return _aligned_column(groups, ALIGNMENT, pair, text)
 
 
 def aligned_tokens(rows: DataFrame, pair: TokenizerPair, text: str = "text") -> DataFrame:
@@ -169,76 +179,51 @@ def aligned_tokens(rows: DataFrame, pair: TokenizerPair, text: str = "text") ->
     return with_fields(rows, align_tokens(F.col(text), pair))
 
 
-class _Flat(NamedTuple):
-    """The arrays of a batch of ``align_tokens`` structs, put end to end."""
-
-    a: np.ndarray
-    b: np.ndarray
-    ends_a: np.ndarray
-    ends_b: np.ndarray
-    groups: np.ndarray
-
-
-def _flat(column: pa.Array) -> _Flat:
-    a, b, groups_a, groups_b = column.flatten()
-    return _Flat(a.flatten().to_numpy(), b.flatten().to_numpy(), np.cumsum(groups_a.flatten().to_numpy()),
-                 np.cumsum(groups_b.flatten().to_numpy()),
-                 pc.list_value_length(groups_a).to_numpy(zero_copy_only=False).astype(np.int64))
-
-
-def group_texts(column: pa.Array, names: pa.Array) -> pa.Array:
-    """Each alignment as text: ``a1,a2|b1;a3|b2,b3`` with the ids of every group.
-    ``names`` has each id followed by ',', then followed by '|', ';' and nothing."""
-    flat, count = _flat(column), len(names) // 4
-    sizes_a, sizes_b = np.diff(flat.ends_a, prepend=0), np.diff(flat.ends_b, prepend=0)
-    mark_a, mark_b = np.zeros(len(flat.a), np.int64), np.zeros(len(flat.b), np.int64)
-    mark_a[flat.ends_a - 1], mark_b[flat.ends_b - 1] = 1, 2
-    last = np.cumsum(flat.groups)[flat.groups > 0] - 1
-    mark_b[flat.ends_b[last] - 1] = 3
+def group_texts(found: Aligned, size: int) -> list[str]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3`` with the ids of every group, all of
+    them below ``size``."""
+    names = _marked_numbers(size)
+    sizes_a, sizes_b = np.diff(found.ends_a, prepend=0), np.diff(found.ends_b, prepend=0)
+    mark_a, mark_b = np.zeros(len(found.a), np.int64), np.zeros(len(found.b), np.int64)
+    mark_a[found.ends_a - 1], mark_b[found.ends_b - 1] = 1, 2
+    last = np.cumsum(found.groups)[found.groups > 0] - 1
+    mark_b[found.ends_b[last] - 1] = 3
     # The tokens of B in a group follow those of A.
-    which = np.empty(len(flat.a) + len(flat.b), np.int64)
-    which[np.arange(len(flat.a)) + np.repeat(flat.ends_b - sizes_b, sizes_a)] = mark_a * count + flat.a
-    which[np.arange(len(flat.b)) + np.repeat(flat.ends_a, sizes_b)] = mark_b * count + flat.b
-    ends = np.concatenate([[0], flat.ends_a + flat.ends_b])[np.concatenate([[0], np.cumsum(flat.groups)])]
+    which = np.empty(len(found.a) + len(found.b), np.int64)
+    which[np.arange(len(found.a)) + np.repeat(found.ends_b - sizes_b, sizes_a)] = mark_a * size + found.a
+    which[np.arange(len(found.b)) + np.repeat(found.ends_a, sizes_b)] = mark_b * size + found.b
+    ends = np.cumsum(np.concatenate([[0], found.sizes_a + found.sizes_b]))
     return pc.binary_join(pa.LargeListArray.from_arrays(ends, names.take(pa.array(which))),
-                          pa.scalar("", pa.large_string()))
-
+                          pa.scalar("", pa.large_string())).to_pylist()
 
-def group_digest(alignment: Column, pair: TokenizerPair) -> Column:
-    """The SHA-256 of each alignment as ``group_texts`` writes it; '' without tokens."""
-    size = max(len(pair.bytes_a), len(pair.bytes_b))
 
-    def digest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(size)], pa.large_string())
-        for column in columns:
-            yield pa.array([sha256(text.as_buffer()).hexdigest() if len(text.as_buffer()) else ""
-                            for start in range(0, len(column), 500)
-                            for text in group_texts(column[start:start + 500], names)], pa.string())
-
-    digest.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(digest, "string")(alignment)
+@lru_cache(maxsize=1)
+def _marked_numbers(size: int) -> pa.Array:
+    """Each number below ``size`` followed by ',', then each followed by '|', by ';'
+    and by nothing."""
+    return pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(size)], pa.large_string())
 
 
-def links(alignment: Column, pair: TokenizerPair) -> Column:
-    """The linked ids of each alignment: ``regular`` has A's id for each group of two
-    tokens with the same bytes, ``irregular`` has ``a << 32 | b`` for every other link."""
-    same = pair.same
+def link_tokens(text: Column, pair: TokenizerPair) -> Column:
+    """A struct for each whole text: the number of tokens and groups, the SHA-256 of
+    its groups as ``group_texts`` writes them ('' without tokens), and its links.
+    ``regular`` has A's id for each group of two tokens with the same bytes, ``irregular``
+    has ``a << 32 | b`` for every other link."""
+    same, size = pair.same, max(len(pair.bytes_a), len(pair.bytes_b))
 
-    def link(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            flat = _flat(column)
-            a, b = flat.a[flat.ends_a - 1].astype(np.int64), flat.b[flat.ends_b - 1].astype(np.int64)
-            regular = same[a] == b
-            row = np.repeat(np.arange(len(column)), flat.groups)
-            pairs = (a << 32) | b
-            yield pa.StructArray.from_arrays(
-                [_lists(a[regular], np.bincount(row[regular], minlength=len(column))),
-                 pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(np.bincount(
-                     row[~regular], minlength=len(column)))]).astype(np.int32), pairs[~regular])],
-                names=["regular", "irregular"])
+    def links(found: Aligned) -> pa.StructArray:
+        a, b = found.a[found.ends_a - 1], found.b[found.ends_b - 1]
+        regular, texts = same[a] == b, len(found.groups)
+        row = np.repeat(np.arange(texts), found.groups)
+        digests = [sha256(t.encode()).hexdigest() if t else "" for t in group_texts(found, size)]
+        return pa.StructArray.from_arrays(
+            [pa.array(found.sizes_a), pa.array(found.sizes_b), pa.array(found.groups),
+             pa.array(digests, pa.string()),
+             _lists(a[regular], np.bincount(row[regular], minlength=texts)),
+             _lists(((a << 32) | b)[~regular], np.bincount(row[~regular], minlength=texts), np.int64)],
+            names=["n_a", "n_b", "n_groups", "groups_sha256", "regular", "irregular"])
 
-    link.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(link, "regular array<int>, irregular array<bigint>")(alignment)
+    return _aligned_column(links, LINKS, pair, text)
 
 
 class LinkCounts(NamedTuple):
@@ -255,7 +240,7 @@ class LinkCounts(NamedTuple):
 
 
 def count_links(linked: DataFrame, pair: TokenizerPair, frequent: int = FREQUENT_PAIRS) -> LinkCounts:
-    """Counts over all rows of ``linked`` (``regular`` and ``irregular`` as ``links``
+    """Counts over all rows of ``linked`` (``regular`` and ``irregular`` as ``link_tokens``
     returns them)."""
     size = len(pair.bytes_a)
 
@@ -344,13 +329,9 @@ def run_token_alignment(spark: SparkSession, tables: str) -> DataFrame:
     links are over all documents, and a digest of its groups."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     pair = read_tokenizers()
-    aligned = documents.select("doc_id", align_tokens(F.col("text"), pair).alias("aligned"))
-    linked = saved(aligned.select(
-        "doc_id", F.monotonically_increasing_id().alias("place"),
-        F.size("aligned.tokens_a").cast("long").alias("n_a"), F.size("aligned.tokens_b").cast("long").alias("n_b"),
-        F.size("aligned.groups_a").cast("long").alias("n_groups"),
-        group_digest(F.col("aligned"), pair).alias("groups_sha256"),
-        links(F.col("aligned"), pair).alias("links")).select("*", "links.*").drop("links"), "links")
+    linked = saved(documents.select("doc_id", F.monotonically_increasing_id().alias("place"),
+                                    link_tokens(F.col("text"), pair).alias("links"))
+                   .select("doc_id", "place", "links.*"), "links")
     sums = link_sums(linked, count_links(linked, pair), "place")
     return linked.join(sums, "place").select(
         "doc_id", "n_a", "n_b", "n_groups",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ontrack.llm.token_alignment import (BYTE_VOCABULARY_FILE, PIECE_MODEL_FILE, aligned_tokens, byte_characters,
-                                         count_links, link_sums, links, align_tokens, read_tokenizers,
+                                         count_links, link_sums, link_tokens, read_tokenizers,
                                          run_token_alignment)
 
 TEXTS = ["The quick brown fox", "", None, "naïve café 漢字", "a ▁ b", "<|endoftext|> </s> x",
@@ -92,7 +92,7 @@ def test_whole_table_equals_a_direct_computation(spark, small_tables):
 
 def test_rare_pairs_are_joined_with_the_same_result(spark, pair):
     linked = (spark.createDataFrame(list(enumerate(TEXTS)), "place long, text string")
-              .select("place", links(align_tokens(F.col("text"), pair), pair).alias("l")).select("place", "l.*"))
+              .select("place", link_tokens(F.col("text"), pair).alias("l")).select("place", "l.*"))
     wanted = [(i, row[5], row[4]) for i, row in enumerate(Direct().rows(TEXTS))]
     for frequent in (0, 3, 1000):
         sums = link_sums(linked, count_links(linked, pair, frequent), "place")
@@ -103,3 +103,5 @@ def test_columns_of_the_same_name_are_replaced_and_no_rows_give_none(spark, pair
     rows = spark.createDataFrame([("a b", 1, 2)], "text string, Tokens_A int, other int")
     assert aligned_tokens(rows, pair).columns == ["text", "other", "tokens_a", "tokens_b", "groups_a", "groups_b"]
     assert aligned_tokens(rows.limit(0), pair).count() == 0
+    row = aligned_tokens(rows, pair).first()
+    assert sum(row.groups_a) == len(row.tokens_a) and sum(row.groups_b) == len(row.tokens_b)
