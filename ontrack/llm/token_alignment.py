@@ -333,7 +333,6 @@ def run_token_alignment(spark: SparkSession, tables: str) -> DataFrame:
                                     link_tokens(F.col("text"), pair).alias("links"))
                    .select("doc_id", "place", "links.*"), "links")
     sums = link_sums(linked, count_links(linked, pair), "place")
-    return linked.join(sums, "place").select(
-        "doc_id", "n_a", "n_b", "n_groups",
-        (F.size("regular") + F.size("irregular")).cast("long").alias("n_links"), "n_best", "count_sum",
-        "groups_sha256")
+    sizes = linked.select("*", (F.size("regular") + F.size("irregular")).cast("long").alias("n_links"))
+    return sizes.drop("regular", "irregular").join(sums, "place").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
