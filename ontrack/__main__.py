@@ -24,7 +24,7 @@ import inspect
 import sys
 
 PLAN_MODULES = ["rankings", "trips", "quality", "distribution", "ingest", "serving",
-                "approximate"]
+                "approximate", "prediction", "corrections"]
 
 
 # Commands that take values after the folder: how many, and which.

@@ -90,9 +90,10 @@ def archive_member(path_col) -> Column:
 
 
 def archive_period(path_col) -> tuple[Column, Column]:
-    """Year and month from a file name ``ontime_<year>_<month>_...``."""
+    """Year and month from a file name ``ontime_<year>_<month>_...`` or
+    ``On_Time_On_Time_Performance_<year>_<month>``, as the publisher names its files."""
     name = F.substring_index(_col(path_col), "/", -1)
-    pattern = r"^ontime_(\d+)_(\d+)"
+    pattern = r"^(?:ontime|On_Time_On_Time_Performance)_(\d+)_(\d+)"
     year = F.regexp_extract(name, pattern, 1).try_cast("int")
     month = F.regexp_extract(name, pattern, 2).try_cast("int")
     return year, month

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ontrack.operators.candidates import distances, distribution_fits
 from ontrack.operators.fits import (ks_distance, weibull_cdf, weibull_fit, weibull_quantile,
                                     zipf_expected, zipf_mandelbrot_fit)
 from ontrack.operators.ranking import rank_within
@@ -176,6 +177,17 @@ def popularity_distribution(ranked: DataFrame, head: int = HEAD) -> DataFrame:
         "ks_distance double")
 
 
+def compare_traffic_distributions(ranked: DataFrame) -> DataFrame:
+    """Exponential, gamma, lognormal, Pareto and Weibull fits of all airports'
+    traffic, the best one by AIC first; nulls with fewer than two distinct values."""
+    values = ranked.select(F.col("flights").alias("x"))
+    fits = distribution_fits(values)
+    order = Window.orderBy(F.asc_nulls_last("aic"), "distribution")
+    return fits.join(distances(values, fits), "distribution", "left").select(
+        "distribution", "shape", "scale", "loglik", "aic", "ks_distance",
+        F.when(F.col("aic").isNotNull(), F.row_number().over(order)).cast("int").alias("rank"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_airport_rank_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,3 +233,8 @@ def run_zipf_fit_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_popularity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row deciding which law airport popularity follows: Zipf, Zipf-Mandelbrot and Weibull fits."""
     return popularity_distribution(ranked_traffic(read_flights(spark, tables_dir)))
+
+
+def run_compare_traffic_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of five distributions all airports' traffic follows best."""
+    return compare_traffic_distributions(ranked_traffic(read_flights(spark, tables_dir)))

@@ -16,6 +16,7 @@ text is null); they never reject a line.  Repeated lines stay repeated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,17 @@ from ontrack.operators.numbering import number_rows
 from ontrack.plans.rankings import top_carriers_by_origin
 from ontrack.schema import (CLEAN_INT_COLUMNS, CLEAN_VALUE_COLUMNS, FLIGHT_COLUMNS,
                             INGESTED_COLUMNS, NATURAL_KEY)
-from ontrack.session import output_path
-from ontrack.sources.archives import LINES_SCHEMA, archive_lines, split_archives, with_period
-from ontrack.sources.files import exists, filesystem, version_tag
+from ontrack.session import output_path, stored
+from ontrack.sources.archives import (EXCLUDED_PERIODS, LINES_SCHEMA, archive_lines, list_archives,
+                                      split_archives, split_lines, with_period)
+from ontrack.sources.files import exists, filesystem, location_tag, version_tag
 from ontrack.sources.serving import committed_versions, publish_table, read_published
 from ontrack.sources.tables import read_flights, read_table, table_path
 from ontrack.sources.text import cleaned_line, read_cleaned_text
 
+#: Years and months to leave out.
+Periods = Sequence[tuple[int, int]]
+
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_DATE = "bad_date"
 
@@ -89,10 +94,11 @@ class IngestRun:
     quarantine and the status of every archive are written from that single
     pass, kept on executors (memory, spilling to disk) between the writes."""
 
-    def __init__(self, spark: SparkSession, archives: DataFrame, out_dir: str):
+    def __init__(self, spark: SparkSession, archives: DataFrame, out_dir: str,
+                 excluded: Periods = EXCLUDED_PERIODS):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
-        meta = with_period(archives)
+        meta = with_period(archives, excluded)
         self.meta = meta.drop("content")
         counted = meta.where(~F.col("excluded"))
         self.rows = archive_lines(counted).persist(StorageLevel.MEMORY_AND_DISK)
@@ -177,10 +183,30 @@ class IngestRun:
             .alias("bad_date_lines"))
 
 
-def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> IngestRun:
+def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str,
+                    excluded: Periods = EXCLUDED_PERIODS) -> IngestRun:
     """Run a batch ingest into ``out_dir`` (flights partitioned by year,
-    quarantine, archive status, unreadable archives)."""
-    return IngestRun(spark, archives, out_dir).write()
+    quarantine, archive status, unreadable archives), without the ``excluded``
+    years and months."""
+    return IngestRun(spark, archives, out_dir, excluded).write()
+
+
+def ingest_archive_folder(spark: SparkSession, folder: str, out_dir: str,
+                          excluded: Periods = EXCLUDED_PERIODS) -> DataFrame:
+    """Clean every ``.zip`` file at any depth below ``folder`` and return its flights
+    with ``path``, the file's place below the folder.  Also written to ``out_dir``: the
+    flights by year, and with their paths the rejected lines (``quarantine_by_path``) and
+    unreadable archives.  A folder without readable archives gives no rows."""
+    landed = list_archives(spark, folder)
+    run = ingest_archives(spark, landed, out_dir, excluded)
+    root = filesystem(spark, folder)[1].toUri().getPath().rstrip("/")
+    # Listed paths may start with a scheme and host.
+    plain = F.regexp_replace("path", "^[A-Za-z0-9+.-]+:(//[^/]*)?", "")
+    paths = landed.select("archive_id", F.substr(plain, F.lit(len(root) + 1)).alias("path"))
+    (run.read_quarantine().join(paths, "archive_id").select("path", "line_no", "line", "reason")
+     .write.mode("overwrite").parquet(f"{run.out_dir}/quarantine_by_path"))
+    return run.read_flights().join(paths, "archive_id").select(
+        "path", *[c for c in INGESTED_COLUMNS if c != "archive_id"])
 
 
 def archive_ingest_summary(spark: SparkSession, archives: DataFrame, out_dir: str) -> DataFrame:
@@ -201,41 +227,41 @@ def archive_ingest_summary(spark: SparkSession, archives: DataFrame, out_dir: st
 
 # ---------------------------------------------------------------- resumable ingest
 
-def _committed_ids(spark: SparkSession, ledger: str) -> DataFrame | None:
-    """Ids in the ledger, or None before its first entry.  A ledger that is
+LEDGER_SCHEMA = "archive_id long, modified_at timestamp, committed_at timestamp"
+
+
+def _committed(spark: SparkSession, ledger: str) -> DataFrame | None:
+    """Archives in the ledger, or None before its first entry.  A ledger that is
     there but cannot be read raises: taking it for an empty one would ingest every
     archive again."""
     if not exists(spark, f"{ledger}/_SUCCESS"):
         return None
-    return spark.read.schema("archive_id long, committed_at timestamp").parquet(ledger).select(
-        "archive_id")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select("archive_id", "modified_at").distinct()
 
 
 def resumable_ingest(spark: SparkSession, archives: DataFrame, table: str, ledger: str,
-                     batch_size: int = 1) -> DataFrame:
-    """Ingest archive by archive with a ledger of committed archive ids.
-
-    Pending archives (counted, not in the ledger) are processed in batches
-    in landing order.  A batch's rows are written into per-archive
-    partitions with dynamic partition overwrite, then its ids are appended to
-    the ledger.  A stop before the ledger append leaves the batch pending:
-    the next run rewrites those archives' partitions from the start.  A run
-    with nothing pending writes nothing.  Returns the committed rows."""
+                     batch_size: int | None = None) -> DataFrame:
+    """Ingest archives with a ledger of those committed.
+
+    Pending archives (counted, not in the ledger as they landed) are processed in
+    landing order, as many side by side as the cluster has cores or ``batch_size``
+    says.  Their rows are written into per-archive partitions with dynamic
+    partition overwrite, then they are appended to the ledger.  A stop before the ledger
+    append leaves them pending: the next run rewrites their partitions from the start.  A run
+    with nothing pending writes nothing.  Returns the committed rows of ``archives``."""
+    batch_size = batch_size or spark.sparkContext.defaultParallelism
     meta = with_period(archives)
     counted = meta.where(~F.col("excluded"))
-    committed = _committed_ids(spark, ledger)
-    pending = counted if committed is None else counted.join(committed, "archive_id", "left_anti")
-    ids = [r.archive_id for r in pending.select("archive_id", "modified_at")
-           .orderBy("modified_at", "archive_id").collect()]
-    batches = [ids[i:i + batch_size] for i in range(0, len(ids), batch_size)]
-    for batch in batches:
-        todo = counted.where(F.col("archive_id").isin(batch))
+    committed = _committed(spark, ledger)
+    pending = counted if committed is None else counted.join(
+        committed, ["archive_id", "modified_at"], "left_anti")
+    landed = (pending.select("archive_id", "modified_at").orderBy("modified_at", "archive_id").collect())
+    for start in range(0, len(landed), batch_size):
+        batch = landed[start:start + batch_size]
+        todo = counted.where(F.col("archive_id").isin([r.archive_id for r in batch]))
         rows = archive_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            status = (rows.where(F.col("kind") == "status").groupBy("archive_id")
-                      .agg(F.min("readable").alias("readable")))
-            lines = rows.where(F.col("kind") == "line").join(
-                status.where(F.col("readable")).select("archive_id"), "archive_id", "left_semi")
+            _, lines = split_lines(rows)
             classified = classify_lines(lines)
             (cleaned_rows(classified).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
@@ -246,16 +272,16 @@ def resumable_ingest(spark: SparkSession, archives: DataFrame, table: str, ledge
         finally:
             rows.unpersist()
         stamp = dt.datetime.now(dt.timezone.utc)
-        (spark.createDataFrame([(int(a), stamp) for a in batch],
-                               "archive_id long, committed_at timestamp")
+        (spark.createDataFrame([(*r, stamp) for r in batch], LEDGER_SCHEMA)
          .coalesce(1).write.mode("append").parquet(ledger))
-    return read_committed(spark, table, ledger)
+    return read_committed(spark, table, ledger).join(counted.select("archive_id"), "archive_id", "left_semi").select(
+        *INGESTED_COLUMNS)
 
 
 def read_committed(spark: SparkSession, table: str, ledger: str) -> DataFrame:
     """Rows of committed archives only; partitions of an interrupted batch
     are invisible until that batch is redone and committed."""
-    committed = _committed_ids(spark, ledger)
+    committed = _committed(spark, ledger)
     if committed is None or not exists(spark, table):
         return spark.createDataFrame([], ", ".join(
             ["archive_id long", "flight_date date"]
@@ -264,34 +290,44 @@ def read_committed(spark: SparkSession, table: str, ledger: str) -> DataFrame:
     schema = cleaned_rows(classify_lines(spark.createDataFrame([], LINES_SCHEMA))).schema
     df = spark.read.schema(schema).parquet(table).withColumn("archive_id", F.col("archive_id").cast("long"))
     df = df.withColumn("year", F.col("year").cast("int"))
-    return df.join(committed.distinct(), "archive_id", "left_semi").select(*INGESTED_COLUMNS)
+    return df.join(committed, "archive_id", "left_semi").select(*INGESTED_COLUMNS)
 
 
 # ---------------------------------------------------------------- corrections merge
 
-def archive_source_rows(spark: SparkSession, archives: DataFrame) -> DataFrame:
-    """Cleaned archive rows with their line number and landing time."""
+def archive_source(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned archive rows with their line number and landing time, and the
+    ``archive_id, path`` of unreadable archives.  The lines are stored on the way, so
+    that each archive is opened once."""
     meta = with_period(archives)
-    counted = meta.where(~F.col("excluded"))
-    status, lines = split_archives(counted)
+    status, lines = split_lines(stored(archive_lines(meta.where(~F.col("excluded"))), "archive_lines"))
     rows = cleaned_rows(classify_lines(lines), keep_line_no=True)
-    return rows.join(meta.select("archive_id", "modified_at"), "archive_id")
+    unreadable = meta.join(status.where(~F.col("readable")), "archive_id", "left_semi")
+    return (rows.join(meta.select("archive_id", "modified_at"), "archive_id"),
+            unreadable.select("archive_id", "path"))
+
+
+def latest_target_rows(flights: DataFrame) -> DataFrame:
+    """One stored flight for each key: the one loaded last, then of highest record id."""
+    return latest_per_key(flights.select(*FLIGHT_COLUMNS), NATURAL_KEY, ["loaded_at", "record_id"])
+
+
+def latest_source_rows(rows: DataFrame) -> DataFrame:
+    """One archive row for each key: from the archive landed last (then of highest
+    id), its last line."""
+    return latest_per_key(rows, NATURAL_KEY, ["modified_at", "archive_id", "line_no"])
 
 
 def upsert_corrections(target_flights: DataFrame, source_rows: DataFrame) -> DataFrame:
     """Merge archive rows into the flights by natural key (nulls equal).
 
-    The target is reduced to its latest record per key; the source to one
-    row per key from the latest landed archive (then highest archive id,
-    then last line).  A source key replaces the target row
+    Both are reduced to one row per key.  A source key replaces the target row
     (``from_archive`` true); target-only keys stay (false).  Both
     reductions are keyed aggregates, and the anti-join on the key is the
     only shuffle join."""
     cols = [*CLEAN_VALUE_COLUMNS, "year"]
-    target = latest_per_key(target_flights.select(*FLIGHT_COLUMNS), NATURAL_KEY,
-                            ["loaded_at", "record_id"])
-    target = target.withColumn("year", F.year("flight_date"))
-    source = latest_per_key(source_rows, NATURAL_KEY, ["modified_at", "archive_id", "line_no"])
+    target = latest_target_rows(target_flights).withColumn("year", F.year("flight_date"))
+    source = latest_source_rows(source_rows)
     keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in NATURAL_KEY])
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in NATURAL_KEY]
     target_only = target.join(keys, cond, "left_anti")
@@ -393,27 +429,29 @@ def run_archive_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFram
                                   _run_dir(spark, tables_dir, "archive_ingest_summary"))
 
 
+def corrections_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Output folder of a job over flights and archives, for these versions of both."""
+    return f"{_run_dir(spark, tables_dir, name)}/{version_tag(spark, table_path(tables_dir, 'ontime_flights'))}"
+
+
 def run_resume_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive ingest that commits archive by archive and resumes after a stop."""
-    base = _run_dir(spark, tables_dir, "resumable_ingest")
+    """Archive ingest that keeps a ledger, resumes after a stop and reads only
+    archives that have landed since."""
+    base = output_path(spark, "resumable_ingest", location_tag(spark, table_path(tables_dir, "monthly_archives")))
     return resumable_ingest(spark, read_table(spark, tables_dir, "monthly_archives"),
                             f"{base}/flights", f"{base}/ledger")
 
 
 def run_upsert_archive_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge archive rows into the flights and publish the merged table as a
-    new version (readers see the old or the new table, never a mix)."""
+    new version (readers see the old or the new table, never a mix).  Counts of
+    inserted and replaced keys and the unreadable archives are written beside it."""
     flights = read_flights(spark, tables_dir)
-    source = archive_source_rows(spark, read_table(spark, tables_dir, "monthly_archives"))
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged = upsert_corrections(flights, source)
-        path = _run_dir(spark, tables_dir, "merged_flights")
-        publish_table(merged, path, partition_by=["year"])
-        (merge_counts(flights, source).write.mode("overwrite")
-         .parquet(_run_dir(spark, tables_dir, "merge_report")))
-    finally:
-        source.unpersist()
+    source, unreadable = archive_source(read_table(spark, tables_dir, "monthly_archives"))
+    path = corrections_path(spark, tables_dir, "merged_flights")
+    publish_table(upsert_corrections(flights, source), path, partition_by=["year"])
+    for name, report in (("merge_report", merge_counts(flights, source)), ("unreadable_archives", unreadable)):
+        report.write.mode("overwrite").parquet(corrections_path(spark, tables_dir, name))
     return read_published(spark, path).select(*CLEAN_VALUE_COLUMNS, "year", "from_archive")
 
 
@@ -430,21 +468,17 @@ def refresh_origins(flights: DataFrame, touched: DataFrame, table: str, n: int =
 
 def run_refresh_rankings_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the ranking of the current flights once, merge the archive
-    corrections, then rank only the origins that the merge touched."""
+    corrections, then rank only the origins that the merge touched.  Other flights, or
+    flights that have changed, have a ranking of their own."""
     flights = read_flights(spark, tables_dir)
-    source = archive_source_rows(spark, read_table(spark, tables_dir, "monthly_archives"))
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    table = f"{_run_dir(spark, tables_dir, 'refreshed_lookup')}/carriers_by_origin"
-    try:
-        if not committed_versions(spark, table):
-            before = latest_per_key(flights, NATURAL_KEY, ["loaded_at", "record_id"])
-            publish_table(top_carriers_by_origin(before), table, ["origin", "rank"])
-        touched = source.select("origin").where(F.col("origin").isNotNull()).distinct()
-        # The origin is part of the key, so no other origin's flights can be replaced.
-        merged = upsert_corrections(flights.join(touched, "origin", "left_semi"), source)
-        refresh_origins(merged, touched, table)
-    finally:
-        source.unpersist()
+    source, _ = archive_source(read_table(spark, tables_dir, "monthly_archives"))
+    table = corrections_path(spark, tables_dir, "carriers_by_origin_after_merge")
+    if not committed_versions(spark, table):
+        publish_table(top_carriers_by_origin(latest_target_rows(flights)), table, ["origin", "rank"])
+    touched = source.select("origin").where(F.col("origin").isNotNull()).distinct()
+    # The origin is part of the key, so no other origin's flights can be replaced.
+    merged = upsert_corrections(flights.join(touched, "origin", "left_semi"), source)
+    refresh_origins(merged, touched, table)
     return read_published(spark, table)
 
 

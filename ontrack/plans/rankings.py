@@ -157,6 +157,26 @@ def route_delay_summary(flights: DataFrame) -> DataFrame:
                  mean_of("arr_delay_minutes").alias("arr_delay_avg")))
 
 
+def carrier_delay_against_routes(flights: DataFrame) -> DataFrame:
+    """Per carrier: flights, mean arrival delay, the mean that is usual on the routes
+    it flies (over all carriers, each flight counting once), and their ratio.
+
+    Flights are added up by carrier and route first; what is usual on a route then
+    comes from at most one row for each of its carriers."""
+    counted = flights.where(F.col("arr_delay_minutes").isNotNull() & F.col("unique_carrier").isNotNull()
+                            & F.col("origin").isNotNull() & F.col("dest").isNotNull())
+    by_route = counted.groupBy("unique_carrier", "origin", "dest").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("arr_delay_minutes").alias("minutes"))
+    route = Window.partitionBy("origin", "dest")
+    usual = F.sum("minutes").over(route) / F.sum("n").over(route)
+    flown = F.sum("n")
+    means = by_route.withColumn("usual", F.col("n") * usual).groupBy("unique_carrier").agg(
+        flown.alias("flights"), (F.sum("minutes") / flown).alias("arrival_delay_avg"),
+        (F.sum("usual") / flown).alias("expected_delay_avg"))
+    expected = F.col("expected_delay_avg")
+    return means.withColumn("ratio", F.when(expected != 0, F.col("arrival_delay_avg") / expected))
+
+
 # ---------------------------------------------------------------- names
 
 def current_descriptions(names: DataFrame, id_col: str) -> DataFrame:
@@ -262,6 +282,11 @@ def run_route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_delay_summary(read_flights(spark, tables_dir))
 
 
+def run_carrier_delay_against_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's mean arrival delay against what is usual on its routes."""
+    return carrier_delay_against_routes(read_flights(spark, tables_dir))
+
+
 def run_top_airports_named(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Busiest airports with their current descriptions."""
     return top_airports_named(read_flights(spark, tables_dir),

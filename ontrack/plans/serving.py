@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ontrack.functions import normalize_code
 from ontrack.plans.rankings import (CARRIERS_BY_ROUTE_SCHEMA, CARRIERS_BY_ROUTE_STORE,
                                     PER_KEY_RANKINGS, flights_output_path, publish_ranking,
-                                    published_ranking, top_carriers_by_route)
+                                    published_ranking, top_airports, top_carriers_by_route)
 from ontrack.sources.serving import insert_statements, lookup_keys, write_load_script
 from ontrack.sources.tables import read_flights, read_table
 from ontrack.sources.text import parse_result_lines, read_result_tsv, write_result_tsv
@@ -38,9 +38,11 @@ def publish_delay_rankings(spark: SparkSession, tables_dir: str, n: int = 10) ->
     """Refresh all three per-key lookup tables (each sorted by its key,
     replaced atomically, with its load script) and return their rows tagged
     by table."""
-    by_origin = publish_ranking(spark, tables_dir, "carriers_by_origin", n)
-    dest_by_origin = publish_ranking(spark, tables_dir, "destinations_by_origin", n)
-    by_route = publish_ranking(spark, tables_dir, "carriers_by_route", n)
+    return tagged_rankings(*[publish_ranking(spark, tables_dir, name, n) for name in PER_KEY_RANKINGS])
+
+
+def tagged_rankings(by_origin: DataFrame, dest_by_origin: DataFrame, by_route: DataFrame) -> DataFrame:
+    """The rows of the three lookup tables as one, each with its table's name."""
     null_s = F.lit(None).cast("string")
     return (by_origin.select(F.lit("carriers_by_origin").alias("table_name"), "origin",
                              null_s.alias("dest"), "unique_carrier", "rank",
@@ -75,6 +77,27 @@ def lookup_codes(spark: SparkSession, tables_dir: str, table: str, *codes: str)
     return rows.orderBy("rank")
 
 
+def lookup_rankings(spark: SparkSession, tables_dir: str, origin: str, dest: str | None = None) -> DataFrame:
+    """The published rows of one airport: its carriers, its destinations and, if
+    ``dest`` is given, the carriers of that route.  Case and white space around the codes
+    don't matter; a code without rows gives none."""
+    here, there = (normalize_code(F.lit(code).cast("string")) for code in (origin, dest))
+    tables = {name: published_ranking(spark, tables_dir, name).where(F.col("origin") == here)
+              for name in PER_KEY_RANKINGS}
+    tables["carriers_by_route"] = tables["carriers_by_route"].where(F.col("dest") == there)
+    return tagged_rankings(*tables.values())
+
+
+def run_lookup_rankings_for_arguments(spark: SparkSession, tables_dir: str, origin: str | None = None,
+                                      dest: str | None = None) -> DataFrame:
+    """The published rankings of one airport or route; without arguments, of the route
+    between the two busiest airports."""
+    if origin is None:
+        busiest = [r.airport for r in top_airports(read_flights(spark, tables_dir), 2).orderBy("rank").collect()]
+        origin, dest = [*busiest, None, None][:2]
+    return lookup_rankings(spark, tables_dir, origin, dest)
+
+
 def run_lookup_carriers_for_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published carriers-by-origin rows for the requested start airports."""
     keys = request_keys(read_table(spark, tables_dir, "trip_requests"), "x", names=("origin",))

@@ -98,3 +98,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new table in the shared folder and read back, for a
+    costly result that several steps use."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -43,3 +43,9 @@ def version_tag(spark: SparkSession, path: str) -> str:
              for s in fs.listStatus(hpath)]
     qualified = fs.makeQualified(hpath).toString()
     return hashlib.sha1("\n".join([qualified, *sorted(files)]).encode()).hexdigest()[:16]
+
+
+def location_tag(spark: SparkSession, path: str) -> str:
+    """A short tag of where ``path`` lies, whatever it holds."""
+    fs, hpath = filesystem(spark, path)
+    return hashlib.sha1(fs.makeQualified(hpath).toString().encode()).hexdigest()[:16]

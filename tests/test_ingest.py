@@ -127,3 +127,73 @@ def test_refresh_after_merge_equals_a_full_ranking(spark, small_tables):
     want = sorted_rows(top_carriers_by_origin(merged))
     for _ in range(2):
         assert sorted_rows(I.run_refresh_rankings_after_merge(spark, small_tables)) == want
+
+
+def test_illegible_headers_are_reported_and_the_rest_is_loaded(spark, scratch):
+    from tests.archive_builder import JULY, archive_rows, zipped
+    # Made-up damage: bare carriage returns, and a header field beyond the csv module's limit.
+    damaged = {20: "a,b\rc,d" + JULY, 21: "x" * 200_000 + '",' + JULY}
+    rows = [*archive_rows()[:1], *[
+        (i, f"/landing/ontime_2008_7_d{i}.zip", dt.datetime(2008, 9, 1), zipped({f"ontime_2008_7_d{i}.csv": text}))
+        for i, text in damaged.items()]]
+    landed = spark.createDataFrame(rows, archives(spark).schema)
+    run = I.ingest_archives(spark, landed, scratch)
+    assert {r.archive_id for r in run.read_flights().collect()} == {1}
+    unreadable = spark.read.parquet(f"{scratch}/unreadable_archives").collect()
+    assert sorted(r.path for r in unreadable) == ["/landing/ontime_2008_7_d20.zip", "/landing/ontime_2008_7_d21.zip"]
+
+
+def test_a_landing_archive_is_the_only_one_read(spark, scratch, monkeypatch):
+    from tests.archive_builder import archive_rows
+    opened = []
+    real = I.archive_lines
+    monkeypatch.setattr(I, "archive_lines", lambda rows, *a: opened.extend(
+        r.archive_id for r in rows.select("archive_id").collect()) or real(rows, *a))
+    table = f"{scratch}/monthly_archives.parquet"
+    spark.createDataFrame(archive_rows()[:1], archives(spark).schema).write.parquet(table)
+    I.run_resume_archive_ingest(spark, scratch)
+    assert opened == [1]
+    spark.createDataFrame(archive_rows()[3:4], archives(spark).schema).write.mode("append").parquet(table)
+    assert sorted_rows(I.run_resume_archive_ingest(spark, scratch)) == sorted(EXPECTED_ROWS, key=repr)
+    assert opened == [1, 5]
+
+
+def test_folder_ingest_gives_paths_and_takes_the_excluded_months(spark, scratch):
+    import os
+    from tests.archive_builder import archive_rows
+    folder = f"{scratch}/landed"
+    for _, path, _, content in archive_rows():
+        os.makedirs(os.path.dirname(folder + path), exist_ok=True)
+        with open(folder + path, "wb") as file:
+            file.write(content)
+    with open(f"{folder}/notes.txt", "w") as file:
+        file.write("not an archive")
+    paths = {r[0]: r[1] for r in archive_rows()}
+    found = I.ingest_archive_folder(spark, folder, f"{scratch}/a")
+    assert sorted_rows(found) == sorted([(paths[r[0]], *r[1:]) for r in EXPECTED_ROWS], key=repr)
+    rejected = spark.read.parquet(f"{scratch}/a/quarantine_by_path").collect()
+    assert sorted((r.path, r.line_no, r.reason) for r in rejected) == sorted(
+        (paths[i], line, reason) for i, line, reason in EXPECTED_REJECTED)
+    found = I.ingest_archive_folder(spark, folder, f"{scratch}/b", excluded=[(2008, 7), (2008, 10)])
+    assert {r.path for r in found.collect()} == {paths[6]}
+    os.makedirs(f"{scratch}/empty")
+    assert I.ingest_archive_folder(spark, f"{scratch}/empty", f"{scratch}/c").count() == 0
+
+
+def test_months_are_read_from_both_file_names(spark):
+    from ontrack.functions import archive_period
+    names = [("/x/ontime_2008_7_d0.zip",), ("/x/On_Time_On_Time_Performance_2008_11.zip",), ("/x/other_2008_1.zip",)]
+    found = spark.createDataFrame(names, "path string").select(*archive_period("path")).collect()
+    assert [tuple(r) for r in found] == [(2008, 7), (2008, 11), (None, None)]
+
+
+def test_new_flights_reach_the_refreshed_ranking(spark, small_tables, scratch):
+    from ontrack.sources.tables import read_flights, read_table
+    read_table(spark, small_tables, "monthly_archives").write.parquet(f"{scratch}/monthly_archives.parquet")
+    flights = read_flights(spark, small_tables)
+    flights.write.parquet(f"{scratch}/ontime_flights.parquet")
+    I.run_refresh_rankings_after_merge(spark, scratch)
+    # A made-up airport that no archive mentions.
+    new = flights.where("dep_delay_minutes >= 0").limit(1).withColumn("origin", F.lit("0NEW"))
+    new.write.mode("append").parquet(f"{scratch}/ontime_flights.parquet")
+    assert I.run_refresh_rankings_after_merge(spark, scratch).where("origin = '0NEW'").count() == 1

@@ -92,3 +92,13 @@ def test_result_text_round_trip_and_bad_lines(spark, scratch):
     assert len(parsed) == ranked.count() + 3
     assert ("AAA", "BBB", 1, "XX (1)", 0.0015) in [tuple(r) for r in parsed]
     assert sum(1 for r in parsed if r.origin is None) == 2
+
+
+def test_arguments_find_one_airport_or_route(spark, small_tables):
+    from ontrack.plans.serving import run_lookup_rankings_for_arguments as look_up
+    busiest = sorted(map(tuple, look_up(spark, small_tables).collect()), key=repr)
+    origin, dest = busiest[0][1], [r[2] for r in busiest if r[0] == "carriers_by_route"]
+    assert {r[1] for r in busiest} == {origin} and len(set(dest)) <= 1
+    alone = look_up(spark, small_tables, f" {origin.lower()}\n").collect()
+    assert sorted(map(tuple, alone), key=repr) == [r for r in busiest if r[0] != "carriers_by_route"]
+    assert look_up(spark, small_tables, "???", "!!!").count() == 0
