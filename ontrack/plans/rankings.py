@@ -17,19 +17,13 @@ from ontrack.functions import weekday_label
 from ontrack.operators.aggregates import mean_delay, mean_of
 from ontrack.operators.ranking import largest_n, rank_within, smallest_n, top_n_per_group
 from ontrack.operators.traffic import airport_traffic
-from ontrack.session import output_path
+from ontrack.session import checkpointed, output_path
 from ontrack.sources.files import version_tag
 from ontrack.sources.serving import (committed_versions, insert_statements, publish_table,
                                      read_published, write_load_script)
 from ontrack.sources.tables import (read_flights, read_table, table_path,
                                     year_partitioned_flights, years_filter)
-from ontrack.sources.text import read_result_tsv, write_result_tsv
-
-TOP_AIRPORTS_SCHEMA = "rank int, airport string, flights bigint"
-TOP_CARRIERS_SCHEMA = "rank int, unique_carrier string, arrival_delay_avg double"
-TOP_WEEKDAYS_SCHEMA = "rank int, weekday string, arrival_delay_avg double"
-CARRIERS_BY_ROUTE_SCHEMA = ("origin string, dest string, rank int, unique_carrier string, "
-                            "arrival_delay_avg double")
+from ontrack.sources.text import write_result_tsv
 
 # Keyed tables of the outside store that the load scripts fill.
 CARRIERS_BY_ORIGIN_STORE = "mykeyspace.results1"
@@ -215,23 +209,23 @@ def flights_output_path(spark: SparkSession, tables_dir: str, *parts: str) -> st
     return output_path(spark, *parts, version_tag(spark, table_path(tables_dir, "ontime_flights")))
 
 
-def _write_and_read_tsv(spark: SparkSession, tables_dir: str, result: DataFrame, name: str,
-                        schema: str) -> DataFrame:
-    path = flights_output_path(spark, tables_dir, "results", name)
-    write_result_tsv(result, path)
-    return read_result_tsv(spark, path, schema)
+def with_result_text(spark: SparkSession, tables_dir: str, result: DataFrame, name: str) -> DataFrame:
+    """``result``, computed once and also written as tab-separated text."""
+    result = checkpointed(result)
+    write_result_tsv(result, flights_output_path(spark, tables_dir, "results", name))
+    return result
 
 
 def run_top_airports(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Busiest airports, written as a tab-separated result."""
     result = top_airports(read_flights(spark, tables_dir), n)
-    return _write_and_read_tsv(spark, tables_dir, result, "top_airports", TOP_AIRPORTS_SCHEMA)
+    return with_result_text(spark, tables_dir, result, "top_airports")
 
 
 def run_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All airports by traffic, written busiest first."""
     result = airport_traffic_ranked(read_flights(spark, tables_dir)).orderBy("rank")
-    return _write_and_read_tsv(spark, tables_dir, result, "airport_traffic", TOP_AIRPORTS_SCHEMA)
+    return with_result_text(spark, tables_dir, result, "airport_traffic")
 
 
 def run_airport_traffic_by_year(spark: SparkSession, tables_dir: str,
@@ -253,7 +247,7 @@ def run_top_airports_by_carrier(spark: SparkSession, tables_dir: str, n: int = 1
 def run_top_carriers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Most punctual carriers, written as a tab-separated result."""
     result = top_carriers(read_flights(spark, tables_dir), n)
-    return _write_and_read_tsv(spark, tables_dir, result, "top_carriers", TOP_CARRIERS_SCHEMA)
+    return with_result_text(spark, tables_dir, result, "top_carriers")
 
 
 def run_top_carriers_zero_filled(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -264,7 +258,7 @@ def run_top_carriers_zero_filled(spark: SparkSession, tables_dir: str, n: int =
 def run_top_weekdays(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Most punctual weekdays (ISO labels), written as a tab-separated result."""
     result = top_weekdays(read_flights(spark, tables_dir), n)
-    return _write_and_read_tsv(spark, tables_dir, result, "top_weekdays", TOP_WEEKDAYS_SCHEMA)
+    return with_result_text(spark, tables_dir, result, "top_weekdays")
 
 
 def run_top_weekdays_legacy_labels(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

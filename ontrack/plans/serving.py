@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack.functions import normalize_code
-from ontrack.plans.rankings import (CARRIERS_BY_ROUTE_SCHEMA, CARRIERS_BY_ROUTE_STORE,
+from ontrack.plans.rankings import (CARRIERS_BY_ROUTE_STORE,
                                     PER_KEY_RANKINGS, flights_output_path, publish_ranking,
-                                    published_ranking, top_airports, top_carriers_by_route)
+                                    published_ranking, top_airports, top_carriers_by_route,
+                                    with_result_text)
 from ontrack.sources.serving import insert_statements, lookup_keys, write_load_script
 from ontrack.sources.tables import read_flights, read_table
-from ontrack.sources.text import parse_result_lines, read_result_tsv, write_result_tsv
+from ontrack.sources.text import parse_result_lines, write_result_tsv
 
 ROUTE_RESULT_NAMES = ["origin", "dest", "rank", "unique_carrier", "arrival_delay_avg"]
 ROUTE_RESULT_TYPES = {"rank": "int", "arrival_delay_avg": "double"}
@@ -125,10 +126,8 @@ def run_publish_delay_rankings(spark: SparkSession, tables_dir: str) -> DataFram
 def run_export_ranking_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert statements for the carriers-by-route ranking, written as one
     load script (truncate line first); returns the statements."""
-    ranked = top_carriers_by_route(read_flights(spark, tables_dir))
-    path = flights_output_path(spark, tables_dir, "results", "carriers_by_route_for_inserts")
-    write_result_tsv(ranked, path)
-    ranked = read_result_tsv(spark, path, CARRIERS_BY_ROUTE_SCHEMA)
+    ranked = with_result_text(spark, tables_dir, top_carriers_by_route(read_flights(spark, tables_dir)),
+                              "carriers_by_route_for_inserts")
     statements = ranking_inserts(ranked)
     script = flights_output_path(spark, tables_dir, "load_scripts", "carriers_by_route_inserts")
     write_load_script(statements, CARRIERS_BY_ROUTE_STORE, script)

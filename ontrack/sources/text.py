@@ -10,24 +10,23 @@ from ontrack.functions import parse_flight_date, parse_int
 from ontrack.schema import CLEAN_INT_COLUMNS, CLEAN_TEXT_SCHEMA, CLEAN_VALUE_COLUMNS
 
 
-# Codes keep the spaces around them; the CSV reader and writer would trim them.
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
 def write_result_tsv(df: DataFrame, path: str) -> None:
     """Replace a result folder with headerless tab-separated rows.
 
+    Text is written as it is, without quotes or escapes, and null as an empty field.
     Doubles are written in Java's shortest round-trip form, so reading the
     file back gives the same values."""
-    df.write.mode("overwrite").option("sep", "\t").option("header", "false")\
-        .options(**_KEEP_SPACES).csv(path)
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_result_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read every part file of a tab-separated result, naming and typing the
-    columns from ``schema``."""
-    return (spark.read.schema(schema).option("sep", "\t").option("header", "false")
-            .options(**_KEEP_SPACES).csv(path))
+    columns from ``schema``.  An empty text field is an empty text."""
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    parts = F.split("value", "\t", -1)
+    return spark.read.text(path).select(*[
+        F.get(parts, F.lit(i)).try_cast(field.dataType).alias(field.name) for i, field in enumerate(fields)])
 
 
 def parse_result_lines(lines: DataFrame, names: list[str], types: dict[str, str],

@@ -6,6 +6,8 @@ import glob
 import os
 
 
+from pyspark.sql import functions as F
+
 from ontrack.plans.rankings import top_carriers_by_route
 from ontrack.plans.serving import (ROUTE_RESULT_NAMES, ROUTE_RESULT_TYPES, lookup_codes,
                                    ranking_inserts, run_lookup_carriers_for_origin)
@@ -102,3 +104,20 @@ def test_arguments_find_one_airport_or_route(spark, small_tables):
     alone = look_up(spark, small_tables, f" {origin.lower()}\n").collect()
     assert sorted(map(tuple, alone), key=repr) == [r for r in busiest if r[0] != "carriers_by_route"]
     assert look_up(spark, small_tables, "???", "!!!").count() == 0
+
+
+def test_codes_pass_through_result_text_unchanged(spark, scratch):
+    from ontrack.plans.rankings import run_top_airports
+    from ontrack.plans.serving import run_read_ranking_results
+    # Made-up codes: empty, with quotes and a backslash, with spaces around.
+    codes = ["", 'A"B', '"', "C\\", " D ", "NA"]
+    flights = edge_flights(spark).limit(1)
+    odd = None
+    for code in codes:
+        rows = flights.selectExpr("* except (origin, dest, unique_carrier)").select(
+            "*", *[F.lit(code).alias(c) for c in ("origin", "dest", "unique_carrier")])
+        odd = rows if odd is None else odd.unionByName(rows)
+    odd.withColumn("arr_delay_minutes", F.lit(3)).write.parquet(f"{scratch}/ontime_flights.parquet")
+    assert sorted(r.airport for r in run_top_airports(spark, scratch).collect()) == sorted(codes)
+    back = run_read_ranking_results(spark, scratch).collect()
+    assert sorted(r.origin for r in back) == sorted(r.unique_carrier for r in back) == sorted(codes)
