@@ -20,19 +20,27 @@ from ontrack.llm.components import saved
 #: 16 or more key characters, one of them a digit or all of them capitals, with
 #: optional Base64 padding.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9]|[A-Z]{16})[A-Za-z0-9+/_\-]{16,}+={0,2}"
-#: Names that credentials are usually assigned to.
-KEY_NAMES = "password|passwd|pwd|secret|token|api_?key|access_?key|auth|credential"
+#: What names of credentials end with; ``author``, ``secretary`` and ``max_tokens`` don't.
+KEY_NAMES = ("password|passwd|pwd|secret|token|api_?key|access_?key|secret_?key|private_?key|auth"
+             "|credentials?")
 #: A word with such a name, and what stands between it and the value assigned to it.
-ASSIGNMENT = rf"(?<!\w)(?=\w*?(?i:{KEY_NAMES}))\w++[ \t]*+[=:][ \t]*+[\"']?"
+ASSIGNMENT = rf"(?<!\w)(?=\w*?(?i:{KEY_NAMES})(?!\w))\w++[ \t]*+[=:][ \t]*+[\"']?"
+#: Values that stand for none.
+PLACEHOLDER = r"(?i:none|null|true|false|[0-9.,]+|x+|\*+)"
 #: The value: up to the closing quote, or without quotes up to white space or a separator.
-ASSIGNED = (r"(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')"
-            r"|[^\s\"'&,;<>=:][^\s\"'&,;<>]*(?<![.:)\]}])")
+#: Without quotes it has six or more characters, a letter, and a digit or a symbol within, so
+#: that plain words and numbers are left alone.
+ASSIGNED = (rf"(?<=\")(?!{PLACEHOLDER}\")[^\"\n]++(?=\")|(?<=')(?!{PLACEHOLDER}')[^'\n]++(?=')"
+            r"|(?=[^\s\"'&,;<>]*[A-Za-z])(?:(?=[^\s\"'&,;<>]*[0-9])|(?=\w++[^\w\s\"'&,;<>]++\w))(?!\w++://)"
+            r"[^\s\"'&,;<>=:][^\s\"'&,;<>]{5,}(?<![.:)\]}])")
 REPLACEMENT = "[SECRET]"
 #: Labelled findings used for training, and words in the dictionary.
 TRAINING_FINDINGS = 5000
 DICTIONARY_WORDS = 300
 THRESHOLD = 0.5
-_MARK = "\u0001"
+#: Stands around candidates.  The same character in a text is written as _KEPT meanwhile.
+_MARK = "\u0001\u0003"
+_CONTROL, _KEPT = "\u0001", "\u0001\u0002"
 _CONTEXT = 32
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "dictionary", "in_path",
             "assigned", "near_key_name"]
@@ -40,8 +48,8 @@ FEATURES = ["length", "digits", "capitals", "changes", "variety", "dictionary",
 
 def parts_of(text: Column) -> Column:
     """The text cut around its candidates: every second part is a candidate.
-    The control character U+0001 is dropped from the text."""
-    marked = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), _MARK, ""),
+    ``_KEPT`` in a part stands for the control character U+0001."""
+    marked = F.regexp_replace(F.replace(F.coalesce(text, F.lit("")), F.lit(_CONTROL), F.lit(_KEPT)),
                               f"({ASSIGNMENT})({ASSIGNED})|({CANDIDATE})", f"$1{_MARK}$2$3{_MARK}")
     return F.split(marked, _MARK)
 
@@ -74,7 +82,7 @@ def findings_of(text: Column, dictionary: list[str]) -> Column:
         i.alias("place"), part.alias("candidate"),
         F.when(i > 0, F.right(F.get(parts, i - 1), F.lit(_CONTEXT))).otherwise("").alias("before")))
     return F.transform(F.filter(cut, lambda f: f["place"] % 2 == 1), lambda f: F.struct(
-        ((f["place"] - 1) / 2).cast("int").alias("number"), f["candidate"].alias("candidate"),
+        ((f["place"] - 1) / 2).cast("int").alias("number"), F.replace(f["candidate"], F.lit(_KEPT), F.lit(_CONTROL)).alias("candidate"),
         f["before"].alias("before"),
         features_of(f["candidate"], f["before"], dictionary).alias("features")))
 
@@ -90,10 +98,12 @@ def frequent_words(rows: DataFrame, text: str = "text", count: int = DICTIONARY_
 def label_findings(findings: DataFrame) -> DataFrame:
     """``findings`` with ``label`` from published rules, for use where nobody has
     reviewed findings: 1 for cloud access keys by their fixed form and for values
-    assigned to a credential's name, 0 for everything else."""
+    assigned to a credential's name, unless they are a plain lower-case word; 0 for
+    everything else."""
     access_key = F.col("candidate").rlike("^(AKIA|ASIA)[A-Z0-9]{16}$")
     provider_token = F.col("candidate").rlike("^(gh[opsu]_|xox[abp]-|sk_live_)")
-    assigned = F.col("before").rlike(rf"(?i)({KEY_NAMES})\w*\s*[=:]\s*[\"']?$")
+    assigned = (F.col("before").rlike(rf"(?i)({KEY_NAMES})\s*[=:]\s*[\"']?$")
+                & ~F.col("candidate").rlike("^[A-Za-z]?[a-z]*$"))
     return findings.withColumn("label", (access_key | provider_token | assigned).cast("double"))
 
 
@@ -133,13 +143,14 @@ def without_secrets(rows: DataFrame, text: str = "text", threshold: float = THRE
     dictionary = frequent_words(rows, text)
     found = rows.select(F.explode(findings_of(F.col(text), dictionary)).alias("f")).select("f.*")
     forest = fit_secrets(saved(found, "findings"))
-    places = F.transform("_found", lambda f: f["number"] * 2 + 1)
-    judged = rows.withColumn("_found", findings_of(F.col(text), dictionary)).withColumn(
-        "_found", F.expr(f"filter(_found, f -> {forest} >= {threshold}D)"))
+    added = "_found" + "_" * max(map(len, rows.columns))
+    places = F.transform(added, lambda f: f["number"] * 2 + 1)
+    judged = rows.withColumn(added, findings_of(F.col(text), dictionary)).withColumn(
+        added, F.expr(f"filter({added}, f -> {forest} >= {threshold}D)"))
     parts = F.transform(parts_of(F.col(text)), lambda part, i: F.when(
         F.array_contains(places, i), REPLACEMENT).otherwise(part))
-    return judged.withColumn(text, F.when(F.size("_found") > 0, F.array_join(parts, ""))
-                             .otherwise(F.col(text))).drop("_found")
+    return judged.withColumn(text, F.when(F.size(added) > 0, F.replace(
+        F.array_join(parts, ""), F.lit(_KEPT), F.lit(_CONTROL))).otherwise(F.col(text))).drop(added)
 
 
 def run_secret_findings(spark: SparkSession, tables: str) -> DataFrame:
