@@ -95,33 +95,36 @@ def trie_nodes(words: DataFrame) -> DataFrame:
 
 
 def near_words(counts: DataFrame) -> DataFrame:
-    """Every pair of words (``word``, ``near``, with ``n`` and ``near_n``) that differ
-    by exactly one inserted, deleted or replaced letter, in both directions.  ``counts``
-    has distinct words and their ``n``."""
+    """For each word with near words, those that differ from it by exactly one
+    inserted, deleted or replaced letter: ``n_near``, their number, and ``best``, the one of
+    largest ``n`` (ties: the first) as ``rank`` (n below zero) and ``near``.  ``counts`` has
+    distinct words and their ``n``."""
     forward = trie_nodes(counts)
     backward = trie_nodes(counts.select(F.reverse("word").alias("word"))).select(
         F.reverse("word").alias("word"), F.reverse("nodes").alias("after"))
-    paths = counts.join(forward, "word").join(backward, "word")
     # Before the first letter and after the last one is node 0.  before[i] has i letters
     # and after[i] lacks i, so both stand at the same place of the word.
     root = F.array(F.lit(0).cast("long"))
-    paths = saved(paths.select("word", "n", F.concat(root, "nodes").alias("before"),
-                               F.concat("after", root).alias("after")), "paths")
-    places = paths.select("word", "n", "before", "after", F.posexplode("before").alias("place", "prefix"))
-    whole = places.select("word", "n", "prefix", F.expr("after[place]").alias("suffix"))
-    lacking = places.where(F.col("place") < F.length("word")).select(
-        "word", "n", "prefix", F.expr("after[place + 1]").alias("suffix"),
-        # Of equal letters in a row, leaving out any gives the same word; the first one counts.
-        F.expr("place = 0 or substr(word, place, 1) <> substr(word, place + 1, 1)").alias("first_of_run"))
-    other = lacking.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "prefix", "suffix")
-    replaced = lacking.join(other, ["prefix", "suffix"]).where("word <> near")
-    shorter = whole.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "prefix", "suffix")
-    deleted = lacking.where("first_of_run").join(shorter, ["prefix", "suffix"])
-    columns = ["word", "n", "near", "near_n"]
-    either = F.explode(F.array(F.struct(*columns), F.struct(
-        F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
-        F.col("n").alias("near_n")))).alias("pair")
-    return replaced.select(*columns).unionByName(deleted.select(either).select("pair.*"))
+    places = counts.join(forward, "word").join(backward, "word").select(
+        "word", "n", F.concat("after", root).alias("after"),
+        F.posexplode(F.concat(root, "nodes")).alias("place", "prefix"))
+    # Of equal letters in a row, leaving out any gives the same word; the first one counts.
+    lacks = F.expr("if(place = 0 or substr(word, place, 1) <> substr(word, place + 1, 1), 2, 1)")
+    entries = places.select("word", "n", "prefix", F.explode(F.array_compact(F.array(
+        F.struct(F.expr("after[place]").alias("suffix"), F.lit(0).alias("lacks")),
+        F.when(F.col("place") < F.length("word"), F.struct(
+            F.expr("after[place + 1]").alias("suffix"), lacks.alias("lacks")))))).alias("entry"))
+    # A group has at most one word for each letter of the alphabet, and the one without it.
+    groups = (entries.groupBy("prefix", "entry.suffix")
+              .agg(F.collect_list(F.struct("word", "n", "entry.lacks")).alias("words"))
+              .where(F.size("words") > 1))
+    near = groups.select("words", F.explode("words").alias("one")).select(
+        "one.word", F.expr("""transform(
+            filter(words, other -> other.word <> one.word
+                   and if(one.lacks > 0 and other.lacks > 0, true, one.lacks + other.lacks = 2)),
+            other -> struct(-other.n as rank, other.word as near))""").alias("near")).where(F.size("near") > 0)
+    return near.groupBy("word").agg(F.sum(F.size("near")).alias("n_near"),
+                                    F.min(F.array_min("near")).alias("best"))
 
 
 def variant_groups(counts: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
@@ -131,13 +134,11 @@ def variant_groups(counts: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
 
     ``ratio`` is above 1, so forms grow more frequent and never lead in a circle."""
     counts = saved(counts, "words")
-    best = near_words(counts).groupBy("word").agg(
-        F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), F.col("near"))).alias("best"))
-    is_form = -F.col("best.col1") >= ratio * F.col("n")
-    words = saved(counts.join(best, "word", "left").select(
+    is_form = -F.col("best.rank") >= ratio * F.col("n")
+    words = saved(counts.join(near_words(counts), "word", "left").select(
         "word", F.when(is_form, F.col("best.near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-        F.when(is_form, -F.col("best.col1")).alias("form_n")), "forms")
+        F.when(is_form, -F.col("best.rank")).alias("form_n")), "forms")
     roots = words.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         # Each step doubles how far a word sees.
