@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ontrack.functions import parse_flight_date, parse_int
 from ontrack.operators.dedupe import latest_per_key
 from ontrack.operators.numbering import number_rows
-from ontrack.plans.rankings import top_carriers_by_origin
+from ontrack.plans.rankings import flights_output_path, top_carriers_by_origin
 from ontrack.schema import (CLEAN_INT_COLUMNS, CLEAN_VALUE_COLUMNS, FLIGHT_COLUMNS,
                             INGESTED_COLUMNS, NATURAL_KEY)
 from ontrack.session import output_path, stored
@@ -485,7 +485,7 @@ def run_refresh_rankings_after_merge(spark: SparkSession, tables_dir: str) -> Da
 def run_export_cleaned_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the flights in the cleaned text layout, one output per month."""
     lines = export_cleaned_text(read_flights(spark, tables_dir))
-    path = output_path(spark, "exports", "cleaned_text")
+    path = flights_output_path(spark, tables_dir, "exports", "cleaned_text")
     write_cleaned_text(lines, path)
     text = spark.read.text(f"{path}/ontime_*.txt").withColumn("_file", F.input_file_name())
     parsed = text.select(
@@ -499,6 +499,6 @@ def run_export_cleaned_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_cleaned_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export, then read the text back with the fixed positional schema."""
     lines = export_cleaned_text(read_flights(spark, tables_dir))
-    path = output_path(spark, "exports", "cleaned_text_round_trip")
+    path = flights_output_path(spark, tables_dir, "exports", "cleaned_text_round_trip")
     write_cleaned_text(lines, path)
     return read_cleaned_text_output(spark, path)

@@ -12,11 +12,9 @@ from ontrack.functions import hhmm_is_valid, iso_weekday
 from ontrack.operators.dedupe import latest_per_key
 from ontrack.operators.traffic import airport_endpoints
 from ontrack.operators.validity import describe_on_date, validity_segments
+from ontrack.plans.rankings import flights_output_path
 from ontrack.schema import FLIGHT_COLUMNS, NATURAL_KEY
-from ontrack.session import output_path
-from ontrack.sources.files import version_tag
-from ontrack.sources.tables import (read_flights, read_table, scan_years, table_path,
-                                    year_partitioned_flights)
+from ontrack.sources.tables import read_flights, read_table, scan_years
 
 LATE_AFTER_DAYS = 60
 UNTIDY_LENGTH = 120
@@ -183,7 +181,7 @@ def flights_with_names(flights: DataFrame, airports: DataFrame, carriers: DataFr
 
 def run_dedupe_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated flights, written as a table."""
-    path = output_path(spark, "tables", "flights_deduplicated")
+    path = flights_output_path(spark, tables_dir, "tables", "flights_deduplicated")
     dedupe_flight_records(read_flights(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -202,10 +200,10 @@ def run_validate_flight_records(spark: SparkSession, tables_dir: str) -> DataFra
     """Quality report per source file, plus a quarantine table of failing
     record ids with their check names."""
     flights = read_flights(spark, tables_dir)
-    path = output_path(spark, "reports", "flight_quality")
+    path = flights_output_path(spark, tables_dir, "reports", "flight_quality")
     validate_flight_records(flights).write.mode("overwrite").parquet(path)
     (failing_records(flights).write.mode("overwrite")
-     .parquet(output_path(spark, "quarantine", "flight_records")))
+     .parquet(flights_output_path(spark, tables_dir, "quarantine", "flight_records")))
     return spark.read.parquet(path)
 
 
@@ -215,12 +213,12 @@ def run_validate_code_descriptions(spark: SparkSession, tables_dir: str) -> Data
     result = validate_code_descriptions(read_flights(spark, tables_dir),
                                         read_table(spark, tables_dir, "airports"),
                                         read_table(spark, tables_dir, "carriers"))
-    path = output_path(spark, "reports", "code_descriptions")
+    path = flights_output_path(spark, tables_dir, "reports", "code_descriptions")
     result.write.mode("overwrite").parquet(path)
     checked = spark.read.parquet(path)
     (checked.where((F.col("flown") > 0) & (F.col("description_rows") == 0))
      .select("kind", "code", "flown").write.mode("overwrite")
-     .parquet(output_path(spark, "review", "undescribed_codes")))
+     .parquet(flights_output_path(spark, tables_dir, "review", "undescribed_codes")))
     return checked
 
 
@@ -231,22 +229,7 @@ def run_flights_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "carriers"))
 
 
-def staged_flights_by_year(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the year-partitioned flights layout (written once per input
-    version)."""
-    year_partitioned_flights(spark, tables_dir, output_path(spark, "tables", "flights_by_year"))
-    src = table_path(tables_dir, "ontime_flights")
-    return output_path(spark, "tables", "flights_by_year", version_tag(spark, src))
-
-
-def flights_of_years(spark: SparkSession, path: str, years: Sequence[int]) -> DataFrame:
-    """Flights of the listed calendar years from a year-partitioned table;
-    only those partitions are opened."""
-    return scan_years(spark, path, years).where(F.col("flight_date").isNotNull()).select(
-        *FLIGHT_COLUMNS)
-
-
 def run_flights_of_years(spark: SparkSession, tables_dir: str,
                          years: Sequence[int] = (2008,)) -> DataFrame:
-    """The flights of chosen years, reading only those year partitions."""
-    return flights_of_years(spark, staged_flights_by_year(spark, tables_dir), years)
+    """The flights of chosen years, reading no other year's data."""
+    return scan_years(read_flights(spark, tables_dir), years).select(*FLIGHT_COLUMNS)

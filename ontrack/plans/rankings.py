@@ -21,8 +21,7 @@ from ontrack.session import checkpointed, output_path
 from ontrack.sources.files import version_tag
 from ontrack.sources.serving import (committed_versions, insert_statements, publish_table,
                                      read_published, write_load_script)
-from ontrack.sources.tables import (read_flights, read_table, table_path,
-                                    year_partitioned_flights, years_filter)
+from ontrack.sources.tables import read_flights, read_table, scan_years, table_path
 from ontrack.sources.text import write_result_tsv
 
 # Keyed tables of the outside store that the load scripts fill.
@@ -59,7 +58,7 @@ def airport_traffic_by_year(flights: DataFrame, years: Sequence[int] | None = No
     With ``years`` the date filter is pushed to the Parquet scan; on a
     year-partitioned table it prunes whole folders."""
     if years is not None:
-        flights = flights.where(years_filter("flight_date", years))
+        flights = scan_years(flights, years)
     counted = airport_traffic(flights.withColumn("year", F.year("flight_date")), by=["year"])
     counted = counted.where(F.col("year").isNotNull())
     return rank_within(counted, ["year"], _busiest()).select("year", "airport", "flights", "rank")
@@ -230,13 +229,8 @@ def run_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_airport_traffic_by_year(spark: SparkSession, tables_dir: str,
                                 years: Sequence[int] | None = None) -> DataFrame:
-    """Traffic per year; with ``years`` only those year partitions of the
-    year-partitioned flights layout are read."""
-    if years is None:
-        return airport_traffic_by_year(read_flights(spark, tables_dir))
-    flights = year_partitioned_flights(spark, tables_dir,
-                                       output_path(spark, "tables", "flights_by_year"))
-    return airport_traffic_by_year(flights.where(F.col("year").isin(list(years))), years)
+    """Traffic per year; with ``years`` only the flights of those years are read."""
+    return airport_traffic_by_year(read_flights(spark, tables_dir), years)
 
 
 def run_top_airports_by_carrier(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

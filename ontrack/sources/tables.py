@@ -47,26 +47,9 @@ def write_flights_by_year(flights: DataFrame, path: str, date_col: str = "flight
      .write.mode("overwrite").partitionBy("year").parquet(path))
 
 
-def scan_years(spark: SparkSession, path: str, years: Sequence[int]) -> DataFrame:
-    """Read only the year partitions asked for from a year-partitioned table;
-    the ``year`` filter becomes a partition filter."""
-    df = spark.read.parquet(path)
-    years = [int(y) for y in years]
-    if not years:
-        return df.where(F.lit(False))
-    return df.where(F.col("year").isin(years))
-
-
-def year_partitioned_flights(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
-    """The flights table in its year-partitioned layout.
-
-    A table that is already stored by year is read as it is; otherwise a
-    copy partitioned by year is written once per input version (path and
-    modification time) under ``out_root`` and reused afterwards, so reads of
-    chosen years open only those folders."""
-    from ontrack.sources.files import exists, version_tag
-    src = table_path(tables_dir, "ontime_flights")
-    path = f"{out_root.rstrip('/')}/{version_tag(spark, src)}"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        write_flights_by_year(spark.read.parquet(src), path)
-    return spark.read.parquet(path)
+def scan_years(flights: DataFrame, years: Sequence[int], date_col: str = "flight_date") -> DataFrame:
+    """The flights of the calendar years asked for.  The dates are filtered in the
+    Parquet scan, which skips row groups of other years; of a table that is stored by
+    ``year``, only those folders are opened."""
+    chosen = flights.where(years_filter(date_col, years))
+    return chosen.where(F.col("year").isin([int(y) for y in years])) if "year" in flights.columns else chosen

@@ -266,9 +266,9 @@ def start_flight_dedupe(spark: SparkSession, landing: str, target: str, checkpoi
 
     def handle(df: DataFrame, bid: int) -> None:
         batch = df.withColumn("slice", F.concat(F.lit("month-"), month, F.lit("-bucket-"), bucket))
-        current = table.read(before=bid)
-        rows = batch if current is None else batch.unionByName(
-            current.join(batch.select("slice").distinct(), "slice", "left_semi"))
+        touched = {row.slice for row in batch.select("slice").distinct().collect()}
+        current = table.read(before=bid, slices=touched)
+        rows = batch if current is None else batch.unionByName(current)
         table.replace(latest_per_key(rows, NATURAL_KEY, ["loaded_at", "record_id"]), bid)
 
     return _start(flight_stream(spark, landing, files_per_trigger), handle, checkpoint,

@@ -17,10 +17,9 @@ idempotent per batch id:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ontrack.sources.files import filesystem, list_names
 
@@ -107,13 +106,18 @@ class SlicedTable:
         self.path = path.rstrip("/")
         self.current = KeyedTable(spark, f"{self.path}/current", ["slice"])
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The rows of all slices (as they were before batch ``before``), or None."""
+    def read(self, before: int | None = None, slices: Collection[str] | None = None) -> DataFrame | None:
+        """The rows of all slices, or of those named, as they are now or were before
+        batch ``before``; None if there are none.  Only the folders that hold these
+        slices are opened."""
         current = self.current.read(before)
-        if current is None:
+        held = [] if current is None else current.collect()
+        folders = [f"{self.path}/rows/written={row.written}/slice={row.slice}" for row in held
+                   if slices is None or row.slice in slices]
+        if not folders:
             return None
-        rows = self.spark.read.parquet(f"{self.path}/rows")
-        return rows.join(current, ["written", "slice"], "left_semi").drop("written")
+        rows = self.spark.read.option("basePath", f"{self.path}/rows").parquet(*folders)
+        return rows.drop("written")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Replace exactly the slices present in ``rows``."""
@@ -139,9 +143,3 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
     if not fs.exists(hpath):
         return None
     return spark.read.parquet(path)
-
-
-def touched(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct non-null values of ``cols`` in ``rows``."""
-    return rows.select(*cols).where(
-        F.lit(True) if not cols else F.col(cols[0]).isNotNull()).distinct()

@@ -53,14 +53,16 @@ def test_trip_leg_scan_pushes_date_range_and_times(spark, flights):
     assert plan.count("Scan parquet") == 1
 
 
-def test_flights_of_years_prunes_partitions(spark, small_tables):
-    path = quality.staged_flights_by_year(spark, small_tables)
-    df = quality.flights_of_years(spark, path, [2008])
-    plan = plan_of(df)
-    assert "PartitionFilters: [isnotnull(year" in plan and "year#" in plan
-    assert "IN (2008)" in plan or "= 2008" in plan
-    assert {r.flight_date.year for r in df.select("flight_date").collect()} == {2008}
-    assert quality.flights_of_years(spark, path, []).count() == 0
+def test_flights_of_years_reads_only_those_years(spark, small_tables, scratch):
+    from ontrack.sources.tables import read_flights, write_flights_by_year
+    plan = plan_of(quality.run_flights_of_years(spark, small_tables))
+    assert "GreaterThanOrEqual(flight_date,2008-01-01)" in plan and "LessThanOrEqual(flight_date,2008-12-31)" in plan
+    write_flights_by_year(read_flights(spark, small_tables), f"{scratch}/ontime_flights.parquet")
+    df = quality.run_flights_of_years(spark, scratch)
+    assert "PartitionFilters: [isnotnull(year" in plan_of(df)
+    assert df.inputFiles() and {r.flight_date.year for r in df.select("flight_date").collect()} == {2008}
+    assert df.count() == quality.run_flights_of_years(spark, small_tables).count()
+    assert quality.run_flights_of_years(spark, scratch, []).count() == 0
 
 
 def test_dedupe_combines_before_the_shuffle(flights):

@@ -30,7 +30,7 @@ def test_year_layout_round_trip(spark, scratch):
     write_flights_by_year(flights, path)
     assert sorted(n for n in os.listdir(path) if n.startswith("year=")) == [
         "year=2007", "year=2008"]
-    got = scan_years(spark, path, [2008]).drop("year")
+    got = scan_years(spark.read.parquet(path), [2008]).drop("year")
     want = flights.where("year(flight_date) = 2008")
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(
         map(tuple, want.collect()))
