@@ -89,7 +89,7 @@ def train_languages(texts: list[str], labels: list[str], epochs: int = 4, rate:
     samples: dict[bool, list] = {True: [], False: []}
     for number, (text, label) in enumerate(zip(texts, labels, strict=True)):
         lines = text.split("\n")
-        for part in (text[:4000], lines[number % len(lines)]):
+        for part in (text, lines[number % len(lines)]):
             raw = np.frombuffer(part.encode(), np.uint8)
             if found := subword_buckets(raw):
                 buckets, counts = np.unique(np.concatenate(found), return_counts=True)

@@ -25,6 +25,8 @@ from ontrack.session import fresh_path
 LARGEST_GAP = 64 << 10
 #: ... up to this size.
 LARGEST_READ = 8 << 20
+#: A task reads about so many bytes, less while there are idle cores.
+BYTES_OF_A_TASK, LEAST_BYTES_OF_A_TASK = 128 << 20, 4 << 20
 COMPRESSION_LEVEL = 3
 
 _INDEX = ("record_key long, page_id long, url string, file string, offset long, length long, "
@@ -134,6 +136,14 @@ def coalesced_reads(index: DataFrame, largest_gap: int = LARGEST_GAP,
             .select("file", "start", "size", "parts"))
 
 
+def reading_tasks(index: DataFrame) -> int:
+    """How many tasks share the reading, by the bytes that ``index`` points to: the
+    index itself is far too small to tell."""
+    total = index.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    return 1 + max(total // BYTES_OF_A_TASK, min(total // LEAST_BYTES_OF_A_TASK, cores))
+
+
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of ``index`` point to, read from ``folder``."""
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
@@ -151,7 +161,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                            for p in parts]
                 yield pa.RecordBatch.from_pylist(records, schema=schema)
 
-    return coalesced_reads(index).mapInArrow(read, _RECORDS)
+    reads = coalesced_reads(index).repartition(reading_tasks(index), "file", "start")
+    return reads.mapInArrow(read, _RECORDS)
 
 
 def run_web_archive_round_trip(spark: SparkSession, tables: str) -> DataFrame:
