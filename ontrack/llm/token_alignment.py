@@ -13,6 +13,7 @@ import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -93,6 +94,17 @@ class Aligned(NamedTuple):
     groups: np.ndarray
 
 
+_NO_IDS = np.zeros(0, np.uint32)
+
+
+def _joined_equal(names: pa.Array, ids: np.ndarray, sizes: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Whether the bytes of each text's tokens, put together, are the text."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(ends, names.take(pa.array(ids))),
+                            pa.scalar(b"", pa.large_binary()))
+    return pc.equal(joined, texts).to_numpy(zero_copy_only=False)
+
+
 class Aligner:
     """Encodes texts with both tokenizers and cuts them into groups."""
 
@@ -101,26 +113,23 @@ class Aligner:
         self.a = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, special_tokens={},
                                    mergeable_ranks={token: i for i, token in enumerate(pair.bytes_a)})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pair.model_b)
-        self.lengths_a, self.lengths_b = (np.array([len(t) for t in tokens], np.int64)
-                                          for tokens in (pair.bytes_a, pair.bytes_b))
-
-    def tokens(self, text: bytes) -> tuple[list[int], list[int]]:
-        """The ids of A and B for a space and ``text``; none if the text is empty or
-        either tokenizer changes its bytes."""
-        if not text:
-            return [], []
-        a, b = self.a.encode_ordinary(" " + text.decode()), self.b.encode(text.decode(), num_threads=1)
-        spaced = b" " + text
-        if any(b"".join([names[i] for i in ids]) != spaced
-               for names, ids in ((self.pair.bytes_a, a), (self.pair.bytes_b, b))):
-            return [], []
-        return a, b
+        self.names_a, self.names_b = (pa.array(tokens, pa.large_binary()) for tokens in (pair.bytes_a, pair.bytes_b))
+        self.lengths_a, self.lengths_b = (pc.binary_length(names).to_numpy() for names in (self.names_a, self.names_b))
 
     def align(self, texts: list[bytes]) -> Aligned:
-        """The tokens and groups of each text."""
-        found = [self.tokens(text) for text in texts]
-        sizes_a, sizes_b = (np.array([len(f[side]) for f in found], np.int64) for side in (0, 1))
-        a, b = (np.array([i for f in found for i in f[side]], np.int64) for side in (0, 1))
+        """The tokens and groups of each text.  It has none if it is empty or either
+        tokenizer changes its bytes."""
+        strings = [text.decode() for text in texts]
+        ids = ([self.a.encode_to_numpy(" " + text) if text else _NO_IDS for text in strings],
+               [self.b.encode(text, num_threads=1) for text in strings])
+        sizes_a, sizes_b = (np.fromiter(map(len, of_texts), np.int64, len(texts)) for of_texts in ids)
+        a = np.concatenate([_NO_IDS, *ids[0]]).astype(np.int64)
+        b = np.fromiter(chain.from_iterable(ids[1]), np.int64, int(sizes_b.sum()))
+        spaced = pa.array([b" " + text if text else b"" for text in texts], pa.large_binary())
+        kept = (_joined_equal(self.names_a, a, sizes_a, spaced) & _joined_equal(self.names_b, b, sizes_b, spaced))
+        if not kept.all():
+            a, b = a[np.repeat(kept, sizes_a)], b[np.repeat(kept, sizes_b)]
+            sizes_a, sizes_b = sizes_a * kept, sizes_b * kept
         offsets_a, offsets_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
         # Both sides of a text have the same bytes, so its end is where a group ends.
         is_end = np.zeros(1 + (int(offsets_a[-1]) if len(a) else 0), np.int8)
