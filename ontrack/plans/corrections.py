@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ontrack.plans.ingest import (archive_source, corrections_path, latest_source_rows, latest_target_rows,
                                   run_upsert_archive_corrections)
+from ontrack.plans.quality import run_dedupe_flight_records
 from ontrack.plans.rankings import (top_airports, top_carriers, top_carriers_by_origin, top_carriers_by_route,
                                     top_destinations_by_origin, top_weekdays)
 from ontrack.schema import CLEAN_VALUE_COLUMNS, NATURAL_KEY
@@ -58,6 +59,17 @@ def all_rankings(flights: DataFrame, n: int = 10) -> DataFrame:
     return out
 
 
+def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What differs between two results of ``all_rankings``: a row for each item that only
+    one of them lists, or that has another rank or value.  Ranks and values are null where
+    the item isn't listed."""
+    both = before.withColumn("side", F.lit("old")).unionByName(after.withColumn("side", F.lit("new")))
+    figures = [F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{c}")
+               for side in ("old", "new") for c in ("rank", "value")]
+    same = F.col("old_rank").eqNullSafe(F.col("new_rank")) & F.col("old_value").eqNullSafe(F.col("new_value"))
+    return both.groupBy("question", "origin", "dest", "item").agg(*figures).where(~same)
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_archive_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +87,9 @@ def run_refresh_all_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = corrections_path(spark, tables_dir, "all_rankings")
     publish_table(all_rankings(merged), path, ["question", "origin", "dest", "rank"])
     return read_published(spark, path)
+
+
+def run_ranking_changes_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging the landed archives changes in the six published rankings."""
+    before = all_rankings(run_dedupe_flight_records(spark, tables_dir))
+    return ranking_changes(before, run_refresh_all_rankings(spark, tables_dir))

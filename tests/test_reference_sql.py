@@ -11,7 +11,7 @@ from ontrack.plans.sql import reference_sql, reference_sql_names
 from tests.helpers import assert_same_rows, rows_of
 
 PLAN_MODULES = ["rankings", "trips", "quality", "distribution", "ingest", "serving",
-                "approximate", "prediction", "corrections"]
+                "approximate", "prediction", "corrections", "network", "reliability", "planning"]
 
 
 def job_for(name: str):
