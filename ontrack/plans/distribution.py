@@ -22,6 +22,7 @@ from ontrack.operators.candidates import distances, distribution_fits
 from ontrack.operators.fits import (ks_distance, weibull_cdf, weibull_fit, weibull_quantile,
                                     zipf_expected, zipf_mandelbrot_fit)
 from ontrack.operators.ranking import rank_within
+from ontrack.operators.rare_events import fit_rare_events
 from ontrack.operators.traffic import airport_traffic
 from ontrack.plans.rankings import airport_traffic_ranked
 from ontrack.session import checkpointed
@@ -29,6 +30,8 @@ from ontrack.sources.tables import read_flights
 
 HEAD = 100
 BINS = 10
+#: Ranks that the population model is fitted to.
+SPECTRUM_LENGTH = 15
 
 
 def ranked_traffic(flights: DataFrame) -> DataFrame:
@@ -58,6 +61,19 @@ def fit_zipf_mandelbrot(ranked: DataFrame, head: int = HEAD) -> DataFrame:
                     "zipf_exponent", "zipf_r2")
 
 
+def fit_lnre_zipf_mandelbrot(spectrum: DataFrame, length: int = SPECTRUM_LENGTH) -> DataFrame:
+    """The Zipf-Mandelbrot population model of a rank table, read as a frequency spectrum:
+    ``vm`` types seen ``m`` times.  One row ``alpha, b, chi_squared, at_boundary``, of nulls with
+    fewer than two airports.  Only the first ``length`` ranks and the totals are collected."""
+    head = spectrum.where(F.col("m") <= length).orderBy("m").collect()
+    fit = (None,) * 4
+    if len(head) > 1:
+        seen = [float(r.vm) for r in head] + [0.0] * (length - len(head))
+        fit = fit_rare_events(seen, head[0].v_total, head[0].n_total)
+    return spectrum.sparkSession.createDataFrame(
+        [fit], "alpha double, b double, chi_squared double, at_boundary boolean")
+
+
 def _one_row(fit: DataFrame, *columns: str) -> DataFrame:
     """The only row of ``fit``, or a row of nulls where there is none."""
     return fit.agg(*[F.first(c).alias(c) for c in columns])
@@ -200,6 +216,11 @@ def run_fit_zipf_mandelbrot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_zipf_mandelbrot(ranked_traffic(read_flights(spark, tables_dir)))
 
 
+def run_fit_lnre_zipf_mandelbrot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Zipf-Mandelbrot population model of the hundred busiest airports."""
+    return fit_lnre_zipf_mandelbrot(run_airport_rank_spectrum(spark, tables_dir))
+
+
 def run_zipf_expected_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed against fitted Zipf-Mandelbrot traffic for each top-hundred airport."""
     return zipf_expected_traffic(ranked_traffic(read_flights(spark, tables_dir)))
