@@ -58,7 +58,16 @@ def archive_stream(spark: SparkSession, landing: str, files_per_trigger: int | N
 
 def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, trigger_seconds: int, mode: str = "update") -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(handler)
+    def keep_and_handle(batch: DataFrame, bid: int) -> None:
+        # Handlers read their totals several times; without this, each read would take
+        # the batch through the state store again.
+        kept = batch.persist()
+        try:
+            handler(kept, bid)
+        finally:
+            kept.unpersist()
+
+    writer = (df.writeStream.outputMode(mode).foreachBatch(keep_and_handle if mode == "update" else handler)
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{trigger_seconds} seconds"))
@@ -229,7 +238,7 @@ def start_route_rankings(spark: SparkSession, landing: str, target: str, checkpo
         previous = lookup.read(before=bid)
         out = ranked if previous is None else previous.join(
             changed, "origin", "left_anti").unionByName(ranked)
-        lookup.replace(out.coalesce(1), bid)
+        lookup.replace(out, bid)
 
     flights = flight_stream(spark, landing, files_per_trigger).where(
         F.col("origin").isNotNull() & F.col("dest").isNotNull())

@@ -65,7 +65,8 @@ class KeyedTable:
         name = _version_name(batch_id)
         if name in self.versions():
             return
-        rows.write.mode("overwrite").parquet(f"{self.path}/v={name}")
+        # One file: the state store's many partitions would leave as many tiny ones.
+        rows.repartition(1).write.mode("overwrite").parquet(f"{self.path}/v={name}")
         fs, marker = filesystem(self.spark, f"{self.path}/{_COMMITS}/{name}")
         fs.create(marker, True).close()
         if name not in self._written:
