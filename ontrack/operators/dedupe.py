@@ -12,9 +12,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """One row per ``keys`` value (nulls equal): the row with the greatest
     ``order`` tuple, all columns unchanged.
 
-    Written as a ``max_by`` aggregate rather than a window, so each task
-    first keeps its own best row per key and a key with very many copies
-    never lands whole in one task."""
+    Written as a ``max_by`` aggregate rather than a window.  Rows are dealt out by key
+    first: a struct aggregate sorts its input, and otherwise each task would sort
+    all rows of its input split, which may be a very large one, to drop few of them."""
     cols = df.columns
     best = F.max_by(F.struct(*cols), F.struct(*order)).alias("latest")
-    return df.groupBy(*keys).agg(best).select(*[F.col(f"latest.{c}").alias(c) for c in cols])
+    return df.repartition(*keys).groupBy(*keys).agg(best).select(*[F.col(f"latest.{c}").alias(c) for c in cols])

@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ontrack.operators.dedupe import latest_per_key
 from ontrack.operators.numbering import number_rows
 from ontrack.operators.validity import describe_on_date, validity_segments
 from ontrack.plans.approximate import approx_top_airports
@@ -77,3 +78,13 @@ def test_sampled_carrier_delays_are_close_to_exact(spark):
     for carrier, r in est.items():
         if r.sampled_values >= 500:
             assert abs(r.arrival_delay_avg - exact[carrier]) < 3.0
+
+
+def test_rows_are_dealt_by_key_before_they_are_sorted_for_the_latest(spark):
+    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), (None, 1, "x"), (None, 3, "y")],
+                                 "k string, at int, v string")
+    latest = latest_per_key(rows, ["k"], ["at"])
+    assert sorted(latest.collect(), key=repr) == [("a", 2, "new"), (None, 3, "y")]
+    before_dealing = latest._jdf.queryExecution().sparkPlan().toString()
+    before_dealing = before_dealing[before_dealing.index("Exchange"):]
+    assert "Aggregate" not in before_dealing and "Sort" not in before_dealing
