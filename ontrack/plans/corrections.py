@@ -11,6 +11,7 @@ from ontrack.plans.quality import run_dedupe_flight_records
 from ontrack.plans.rankings import (top_airports, top_carriers, top_carriers_by_origin, top_carriers_by_route,
                                     top_destinations_by_origin, top_weekdays)
 from ontrack.schema import CLEAN_VALUE_COLUMNS, NATURAL_KEY
+from ontrack.session import stored
 from ontrack.sources.serving import publish_table, read_published
 from ontrack.sources.tables import read_flights, read_table
 
@@ -91,5 +92,6 @@ def run_refresh_all_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ranking_changes_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What merging the landed archives changes in the six published rankings."""
-    before = all_rankings(run_dedupe_flight_records(spark, tables_dir))
+    # Six rankings read these flights, so they are deduplicated once and kept.
+    before = all_rankings(stored(run_dedupe_flight_records(spark, tables_dir), "flights_before_merge"))
     return ranking_changes(before, run_refresh_all_rankings(spark, tables_dir))

@@ -56,3 +56,12 @@ def test_all_rankings_rest_on_the_merged_flights_and_commit_at_once(spark, small
     assert {r.question for r in rows.select("question").distinct().collect()} == {
         "1.1", "1.2", "1.3", "2.1", "2.2", "2.3"}
     assert sorted(map(tuple, corrections.run_refresh_all_rankings(spark, small_tables).collect()), key=repr) == first
+
+
+def test_flights_are_deduplicated_once_for_all_rankings(spark, small_tables, monkeypatch):
+    ranked, all_rankings = [], corrections.all_rankings
+    monkeypatch.setattr(corrections, "all_rankings", lambda flights: ranked.append(flights) or all_rankings(flights))
+    corrections.run_ranking_changes_after_merge(spark, small_tables)
+    assert len(ranked) == 2
+    for flights in ranked:
+        assert "Aggregate" not in flights._jdf.queryExecution().optimizedPlan().toString()
