@@ -67,37 +67,34 @@ def nearest_dates_for_unserved_trips(flights: DataFrame, requests: DataFrame, ga
     can (of two equally near ones the earlier), how many days off that is, and the trip's least total
     delay.  These are null if no date will do.
 
-    Only routes that requests ask for are followed.  They are reduced to one row a day
-    before the legs are joined, and a trip's days are then searched in order, once
-    forwards and once backwards."""
+    Only routes that requests ask for are followed.  Each is reduced to the list of days on
+    which it is flown, at most one entry a day, so a request meets two short lists and never
+    a row for each day.  Delays are looked up for the chosen day alone."""
     asked = valid_requests(requests)
-    trips = asked.select("x", "y", "z").distinct()
     routes = request_leg_keys(asked, gap_days).select("leg", "origin", "dest").distinct()
     least = checkpointed(candidate_legs(flights, cutoff).join(routes, ["leg", "origin", "dest"], "left_semi")
                          .groupBy(*LEG_KEY).agg(F.min("delay").alias("delay")))
     first = least.where("leg = 1").select(
-        F.col("origin").alias("x"), F.col("dest").alias("y"), F.col("date").alias("travel_date"),
+        F.col("origin").alias("x"), F.col("dest").alias("y"), F.col("date").alias("nearest_date"),
         F.col("delay").alias("first_delay"))
     second = least.where("leg = 2").select(
-        F.col("origin").alias("y"), F.col("dest").alias("z"), F.date_sub("date", gap_days).alias("travel_date"),
+        F.col("origin").alias("y"), F.col("dest").alias("z"), F.date_sub("date", gap_days).alias("nearest_date"),
         F.col("delay").alias("second_delay"))
-    possible = trips.join(first, ["x", "y"]).join(second, ["y", "z", "travel_date"]).select(
-        "x", "y", "z", "travel_date", F.struct(
-            F.col("travel_date").alias("day"),
-            (F.col("first_delay") + F.col("second_delay")).alias("total_delay")).alias("trip"))
-    days = possible.withColumn("asked", F.lit(False)).unionByName(
-        asked.select("x", "y", "z", "travel_date").distinct().withColumn("asked", F.lit(True)),
-        allowMissingColumns=True)
-    trip = Window.partitionBy("x", "y", "z")
-    found = (days.withColumn("earlier", F.last("trip", True).over(trip.orderBy(F.col("travel_date").asc())))
-             .withColumn("later", F.last("trip", True).over(trip.orderBy(F.col("travel_date").desc())))
-             .where(F.col("asked") & ~F.col("earlier.day").eqNullSafe(F.col("travel_date"))))
-    back, ahead = F.datediff("travel_date", "earlier.day"), F.datediff("later.day", "travel_date")
-    nearest = found.select("x", "y", "z", "travel_date", F.when(
-        ahead.isNull() | (back <= ahead), F.col("earlier")).otherwise(F.col("later")).alias("nearest"))
-    return asked.join(nearest, ["x", "y", "z", "travel_date"]).select(
-        "request_id", "x", "y", "z", "travel_date", F.col("nearest.day").alias("nearest_date"),
-        F.datediff("nearest.day", "travel_date").alias("days_off"), "nearest.total_delay")
+    flown = F.collect_list(F.unix_date("nearest_date"))
+    day = F.unix_date("travel_date")
+    nearest = F.array_min(F.transform("days", lambda d: F.struct(F.abs(d - day), d.alias("day"))))
+    found = (asked.select("x", "y", "z", "travel_date").distinct()
+             .join(first.groupBy("x", "y").agg(flown.alias("first_days")), ["x", "y"], "left")
+             .join(second.groupBy("y", "z").agg(flown.alias("second_days")), ["y", "z"], "left")
+             .withColumn("days", F.array_intersect("first_days", "second_days"))
+             .where(~F.coalesce(F.array_contains("days", day), F.lit(False)))
+             .select("x", "y", "z", "travel_date", F.date_from_unix_date(nearest["day"]).alias("nearest_date")))
+    priced = (found.join(first, ["x", "y", "nearest_date"], "left")
+              .join(second, ["y", "z", "nearest_date"], "left"))
+    return asked.join(priced, ["x", "y", "z", "travel_date"]).select(
+        "request_id", "x", "y", "z", "travel_date", "nearest_date",
+        F.datediff("nearest_date", "travel_date").alias("days_off"),
+        (F.col("first_delay") + F.col("second_delay")).alias("total_delay"))
 
 
 # ---------------------------------------------------------------- jobs

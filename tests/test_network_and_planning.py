@@ -69,6 +69,8 @@ def test_nearest_date_prefers_the_earlier_of_two(spark):
     assert [(r.request_id, r.nearest_date, r.days_off, r.total_delay) for r in found.collect()] == [
         (1, dt.date(2008, 1, 7), -2, 9), (2, dt.date(2008, 1, 11), 1, 2), (4, None, None, None),
         (5, dt.date(2008, 1, 11), 1, 2)]
+    # Requests meet lists of days: nothing is sorted that has a row for each trip and day.
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_plans_ignore_what_happens_from_the_day_on(spark):
