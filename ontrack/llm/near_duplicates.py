@@ -85,7 +85,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_DIFFERING_BITS)
         part = F.shiftrightunsigned(difference, offset).bitwiseAND((1 << width) - 1)
         first = (F.when(part == 0, offset).when(F.bit_count(part) == 1, offset + F.bit_count(part - 1))
                  .otherwise(first))
-    return (a.join(b, (a["entry"] == b["entry"]) & (F.col("a") < F.col("b"))
+    # The index is 64 times as long as the fingerprints, from which Spark guesses its
+    # size; the hint keeps it from being sent whole to the driver and every executor.
+    return (a.join(b.hint("merge"), (a["entry"] == b["entry"]) & (F.col("a") < F.col("b"))
                    & (F.bit_count(difference) <= max_bits)
                    & (F.shiftright(a["entry"], 48) == first))
             .select("a", "b"))

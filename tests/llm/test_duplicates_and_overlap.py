@@ -54,6 +54,11 @@ def test_linked_fingerprints_equal_all_pairs(spark):
     assert got == want
 
 
+def test_index_of_fingerprints_is_never_broadcast(spark, capsys):
+    linked_fingerprints(spark.range(9).withColumnRenamed("id", "fp")).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 def test_groups_and_kept_rows(spark):
     base = " ".join(f"word{i}" for i in range(4000))
     rows = [(5, base), (3, base.upper()), (9, base + " more"), (1, "quite another text here"),
