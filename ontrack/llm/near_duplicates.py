@@ -104,7 +104,9 @@ def near_duplicate_groups(rows: DataFrame, key: str = "doc_id", fingerprint: str
     grouped = (least.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                .select("fp", "least", F.coalesce("root", "fp").alias("group_fp")))
     smallest = grouped.groupBy("group_fp").agg(F.min("least").alias("component_id"))
-    return grouped.join(smallest, "group_fp").select("fp", "group_fp", "component_id")
+    # Both have about a row for each text, too many for one broadcast.
+    return (grouped.join(smallest.hint("merge"), "group_fp").select("fp", "group_fp", "component_id")
+            .hint("merge"))
 
 
 def without_near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text",

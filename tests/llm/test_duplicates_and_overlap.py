@@ -59,6 +59,13 @@ def test_index_of_fingerprints_is_never_broadcast(spark, capsys):
     assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
 
 
+def test_groups_are_never_broadcast(spark, capsys):
+    marked = spark.range(9).withColumn("fp", F.col("id") * 1000)
+    groups = near_duplicate_groups(marked, "id")
+    marked.join(groups, "fp").explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out)[:2] == ["SortMergeJoin"] * 2
+
+
 def test_groups_and_kept_rows(spark):
     base = " ".join(f"word{i}" for i in range(4000))
     rows = [(5, base), (3, base.upper()), (9, base + " more"), (1, "quite another text here"),
