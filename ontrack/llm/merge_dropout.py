@@ -28,6 +28,8 @@ DROPOUT = 0.1
 SEED = 17
 #: Bytes of text whose distinct words are segmented together.
 ENCODED_TOGETHER = 4 << 20
+#: Pieces of consecutive texts that are decoded together.
+DECODED_TOGETHER = 1 << 19
 #: Longer words are segmented one by one.
 LONGEST_TOGETHER = 64
 #: So many words with skipped joins are segmented in one go.
@@ -337,16 +339,29 @@ def encode_pieces(text: Column, vocabulary: Vocabulary, dropout: float = DROPOUT
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, dropout, seed)
         for column in columns:
-            found = [encoder.encode(column[b.first_row:b.first_row + b.rows].to_pylist())
-                     for b in text_blocks(column, ENCODED_TOGETHER)]
-            sizes = np.concatenate([np.zeros(1, np.int64), *(size for size, _ in found)])
-            yield pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(
-                [np.zeros(0, np.int32), *(ids for _, ids in found)]))
+            for b in text_blocks(column, ENCODED_TOGETHER):
+                sizes, ids = encoder.encode(column[b.first_row:b.first_row + b.rows].to_pylist())
+                yield pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
 
     encode.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "array<int>")(text)
 
 
+def decoded_blocks(column: pa.ListArray, known: pa.Array) -> Iterator[pa.Array]:
+    """The texts of lists of piece ids, in blocks of about DECODED_TOGETHER pieces;
+    ``known`` has each piece's bytes."""
+    column = column.fill_null([]) if column.null_count else column
+    edges = np.append(0, np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False), dtype=np.int64))
+    row = 0
+    while row < len(column):
+        last = max(int(np.searchsorted(edges, edges[row] + DECODED_TOGETHER, side="right")) - 1, row + 1)
+        parts = known.take(column[row:last].flatten())
+        lists = pa.LargeListArray.from_arrays(edges[row:last + 1] - edges[row], parts)
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
+        yield pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
+        row = last
+
+
 def decode_pieces(pieces: Column, vocabulary: Vocabulary) -> Column:
     """The text of each array of piece ids; no pieces (or null) give ''."""
     shared = SparkSession.active().sparkContext.broadcast(vocabulary.pieces)
@@ -354,12 +369,7 @@ def decode_pieces(pieces: Column, vocabulary: Vocabulary) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = pa.array(shared.value, pa.large_binary())
         for column in columns:
-            column = column.fill_null([]) if column.null_count else column
-            sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-            parts = known.take(column.flatten())
-            lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), parts)
-            joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
-            yield pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
+            yield from decoded_blocks(column, known)
 
     decode.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(decode, "string")(pieces)
