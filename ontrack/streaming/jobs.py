@@ -9,12 +9,14 @@ where the stream stopped.
 
 Running totals use Spark's state store (one row per key; keys are
 airports, carriers, routes or months, so the state stays small) with no
-watermark: a record loaded months late still counts.
+watermark: a record loaded months late still counts.  They are kept in a few
+partitions, as every partition costs each batch a task and its own files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +58,23 @@ def archive_stream(spark: SparkSession, landing: str, files_per_trigger: int | N
     return _landing_stream(spark, landing, ARCHIVES_SCHEMA, files_per_trigger)
 
 
+#: Partitions of a stream's running totals.  A checkpoint keeps the number it began with.
+STATE_PARTITIONS = 8
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started inside have at most this many shuffle partitions; the session's own
+    setting is as before afterwards."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, trigger_seconds: int, mode: str = "update") -> StreamingQuery:
     def keep_and_handle(batch: DataFrame, bid: int) -> None:
@@ -71,7 +90,10 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{trigger_seconds} seconds"))
-    return writer.start()
+    if mode != "update":
+        return writer.start()
+    with _shuffle_partitions(df.sparkSession, STATE_PARTITIONS):
+        return writer.start()
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
