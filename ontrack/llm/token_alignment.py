@@ -37,6 +37,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 FREQUENT_PAIRS = 1 << 17
 #: Bytes of text that are aligned together.
 ALIGNED_TOGETHER = 1 << 20
+#: Texts whose links are looked up together.
+LOOKED_UP_TOGETHER = 1000
 
 
 class TokenizerPair(NamedTuple):
@@ -297,6 +299,14 @@ def count_links(linked: DataFrame, pair: TokenizerPair, frequent: int = FREQUENT
     return LinkCounts(regular, (regular > 0) & (regular == best[pair.same]), pairs, counts, is_best, rare)
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in their order, at most so many at once.  Looking up a
+    link takes many times the memory of the link itself."""
+    for batch in batches:
+        for start in range(0, len(batch), most):
+            yield batch.slice(start, most)
+
+
 def link_sums(linked: DataFrame, counts: LinkCounts, place: str) -> DataFrame:
     """``count_sum`` and ``n_best`` of every row of ``linked``, which the column
     ``place`` numbers: the counts of its links added up, and how many of them have the
@@ -306,7 +316,7 @@ def link_sums(linked: DataFrame, counts: LinkCounts, place: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in few_rows(batches, LOOKED_UP_TOGETHER):
             rows = len(batch)
             regular, irregular = batch.column(1), batch.column(2)
             row_r, row_i = (np.repeat(np.arange(rows), pc.list_value_length(c).to_numpy(zero_copy_only=False))

@@ -6,14 +6,15 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ontrack.llm.token_alignment import (BYTE_VOCABULARY_FILE, PIECE_MODEL_FILE, aligned_tokens, byte_characters,
-                                         count_links, link_sums, link_tokens, read_tokenizers,
-                                         run_token_alignment)
+                                         count_links, few_rows, link_sums, link_tokens,
+                                         read_tokenizers, run_token_alignment)
 
 TEXTS = ["The quick brown fox", "", None, "naïve café 漢字", "a ▁ b", "<|endoftext|> </s> x",
          "The quick brown fox", " two  spaces\tand\nlines ", "x" * 5000, "The end", "\x00"]
@@ -105,3 +106,12 @@ def test_columns_of_the_same_name_are_replaced_and_no_rows_give_none(spark, pair
     assert aligned_tokens(rows.limit(0), pair).count() == 0
     row = aligned_tokens(rows, pair).first()
     assert sum(row.groups_a) == len(row.tokens_a) and sum(row.groups_b) == len(row.tokens_b)
+
+
+def test_links_are_looked_up_for_few_texts_at_once():
+    schema = pa.schema([("place", pa.int64()), ("ids", pa.list_(pa.int64()))])
+    batches = [pa.record_batch([list(range(n)), [[i] * 3 for i in range(n)]], schema=schema) for n in (5, 0, 2)]
+    parts = list(few_rows(iter(batches), 2))
+    assert [len(part) for part in parts] == [2, 2, 1, 2]
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches(batches))
+    assert parts[1].column(1).flatten().to_pylist() == [2, 2, 2, 3, 3, 3]
