@@ -20,10 +20,11 @@ _POS_BITS = 33
 
 
 def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
-                out_col: str = "row_no") -> DataFrame:
+                out_col: str = "row_no", partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = 1, 2, 3 ... within each group of ``groups`` in
     ``order``.  Rows equal in every ordering column get distinct numbers in
-    an unspecified order.
+    an unspecified order.  ``partitions`` is how many tasks sort, by default as many as
+    the session uses for shuffles; rows that are known to be few need fewer.
 
     Steps: one global sort (range-partitioned, so every task sorts a slice);
     ``monotonically_increasing_id`` then encodes (partition, position); the
@@ -31,7 +32,8 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | s
     counts - at most partitions + groups rows - give each partition's offset
     within its group; a join applies the offsets."""
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
-    tagged = (df.orderBy(*keys)
+    ordered = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys) if partitions else df.orderBy(*keys)
+    tagged = (ordered
               .withColumn("_id", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_id", _POS_BITS))
               .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
