@@ -24,8 +24,12 @@ def archive_change_log(target_flights: DataFrame, source_rows: DataFrame) -> Dat
 
     Both sides are reduced to one row for each key, as the merge does it.  Null equals
     null and differs from every value; keys on one side only give no rows.  Writing
-    each ``new_value`` into the stored row gives the merged one."""
-    old = latest_target_rows(target_flights).select(
+    each ``new_value`` into the stored row gives the merged one.
+
+    The date is part of the key, so only stored flights of the archives' days are reduced."""
+    days = F.broadcast(source_rows.select(F.col("flight_date").alias("_day")).distinct())
+    same_days = target_flights.join(days, F.col("flight_date").eqNullSafe(F.col("_day")), "left_semi")
+    old = latest_target_rows(same_days).select(
         *[F.col(k).alias(f"_{k}") for k in NATURAL_KEY], F.struct(*CORRECTED_COLUMNS).alias("old"))
     new = latest_source_rows(source_rows).select(*NATURAL_KEY, "archive_id", F.struct(*CORRECTED_COLUMNS).alias("new"))
     same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in NATURAL_KEY]

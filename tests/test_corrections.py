@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ontrack.plans import corrections, rankings
 from ontrack.plans.ingest import archive_source, run_upsert_archive_corrections, upsert_corrections
 from ontrack.schema import NATURAL_KEY
@@ -28,6 +30,20 @@ def test_changed_values_are_listed_one_by_one(spark):
                      (13, "AAA", "dest", "BBB", "CCC", 8)]
 
 
+def test_only_stored_flights_of_the_archives_days_are_compared(spark):
+    landed, day = dt.datetime(2008, 9, 1), dt.date(2008, 1, 7)
+    source = spark.createDataFrame([
+        (9, 1, landed, when, 10, "AAA", "BBB", "C1", "C1", 905, None, 0, 700, -2, 0, 1, 2008)
+        for when in (day, None)], SOURCE_SCHEMA)
+    flights = edge_flights(spark)
+    undated = flights.where(F.col("flight_date") == F.lit(day)).withColumn("flight_date", F.lit(None).cast("date"))
+    log = corrections.archive_change_log(flights.unionByName(undated), source)
+    assert {r.flight_date for r in log.collect()} == {day, None}
+    # The days are picked before flights are dealt out and sorted.
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.rindex("RepartitionByExpression"):]
+
+
 def test_applying_the_log_gives_the_merged_rows(spark, small_tables):
     flights = read_flights(spark, small_tables)
     source, _ = archive_source(read_table(spark, small_tables, "monthly_archives"))
